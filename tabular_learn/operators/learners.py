@@ -143,17 +143,21 @@ def fit(train: DataFrame, s: Settings, key_col: str | None = None):
     return build_estimator(s).fit(prepare(train, s, key_col))
 
 
-def predict(model, df: DataFrame, s: Settings, votes_col: str | None = None) -> DataFrame:
-    """Add ``prediction``; forest classifiers vote one vote per tree, ties to the lowest class."""
-    scored_in = with_vector(df)
+def predict(
+    model, df: DataFrame, s: Settings, votes_col: str | None = None, prediction_col: str = "prediction"
+) -> DataFrame:
+    """Add ``prediction_col``; forest classifiers vote one vote per tree, ties to the lowest class."""
+    scored_in = df if "features_vec" in df.columns else with_vector(df)
     if isinstance(model, RandomForestClassificationModel):
-        return hard_vote(model, scored_in, num_classes=s.num_classes, votes_col=votes_col).drop(
-            "features_vec"
+        out = hard_vote(
+            model, scored_in, num_classes=s.num_classes, votes_col=votes_col, prediction_col=prediction_col
         )
-    m = model.copy()
-    m.setFeaturesCol("features_vec")
-    m.setPredictionCol("prediction")
-    for setter in ("setRawPredictionCol", "setProbabilityCol"):
-        if hasattr(m, setter):
-            getattr(m, setter)("")
-    return m.transform(scored_in).drop("features_vec")
+    else:
+        m = model.copy()
+        m.setFeaturesCol("features_vec")
+        m.setPredictionCol(prediction_col)
+        for setter in ("setRawPredictionCol", "setProbabilityCol"):
+            if hasattr(m, setter):
+                getattr(m, setter)("")
+        out = m.transform(scored_in)
+    return out if "features_vec" in df.columns else out.drop("features_vec")

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _is_class(k: int):
+    return lambda v: v == F.lit(float(k))
+
+
 def vote_counts(vote_cols: list[str], num_classes: int) -> Column:
     votes = F.array(*[F.col(c) for c in vote_cols])
-    return F.array(
-        *[F.size(F.filter(votes, lambda v, k=k: v == F.lit(float(k)))) for k in range(num_classes)]
-    )
+    return F.array(*[F.size(F.filter(votes, _is_class(k))) for k in range(num_classes)])
 
 
 def winner(counts: Column) -> Column:
