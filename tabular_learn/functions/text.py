@@ -10,6 +10,7 @@ built in an Arrow-batched pandas function. It only runs on the export path.
 from __future__ import annotations
 
 import math
+import sys
 from decimal import Decimal
 
 import pandas as pd
@@ -17,6 +18,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+try:  # ship this module's code with the function, so workers need not have the package installed
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 
 def java_double_text(x: float | None) -> str:
     """Java-style text of a double; null becomes NaN so the line still reads back."""

@@ -14,18 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _is_class(k: int):
-    return lambda v: v == F.lit(float(k))
-
-
 def vote_counts(vote_cols: list[str], num_classes: int) -> Column:
+    """Per-class vote counts, in one pass over the trees' votes (each vote referenced once)."""
     votes = F.array(*[F.col(c) for c in vote_cols])
-    return F.array(*[F.size(F.filter(votes, _is_class(k))) for k in range(num_classes)])
+    zeros = F.array_repeat(F.lit(0), num_classes)
+    return F.aggregate(
+        votes,
+        zeros,
+        lambda acc, v: F.transform(acc, lambda x, i: x + F.when(i.cast("double") == v, 1).otherwise(0)),
+    )
 
 
 def winner(counts: Column) -> Column:
-    """Index of the largest count; the first (lowest class) among equal counts."""
-    return (F.array_position(counts, F.array_max(counts)) - 1).cast("double")
+    """Index of the largest count; the first (lowest class) among equal counts.
+
+    A single fold over the counts, so the counts expression appears once in the plan.
+    """
+    start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("best_i"), F.lit(-1).alias("best"))
+    folded = F.aggregate(
+        counts,
+        start,
+        lambda acc, x: F.struct(
+            (acc["i"] + 1).alias("i"),
+            F.when(x > acc["best"], acc["i"]).otherwise(acc["best_i"]).alias("best_i"),
+            F.greatest(x, acc["best"]).alias("best"),
+        ),
+    )
+    return folded["best_i"].cast("double")
 
 
 def hard_vote(
