@@ -118,9 +118,16 @@ def settings_from(row) -> Settings:
 class ExperimentData:
     """Lazy views over the requests of ``experiments`` and the files they reference."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, parsed: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        parsed: DataFrame | None = None,
+        requests: DataFrame | None = None,
+    ):
         self.spark = spark
-        self.requests = read_table(spark, base_dir, "experiments").dropDuplicates(["experiment_id"])
+        src = read_table(spark, base_dir, "experiments") if requests is None else requests
+        self.requests = src.dropDuplicates(["experiment_id"])
         self.files = read_table(spark, base_dir, "tsv_files").select("file_id", "path")
         referenced = self.requests.select(F.col("train_file_id").alias("file_id")).union(
             self.requests.where(F.col("test_file_id").isNotNull()).select(F.col("test_file_id").alias("file_id"))
