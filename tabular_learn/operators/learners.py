@@ -19,15 +19,16 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
+    NaiveBayesModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_learn.operators.features import nominal_label, with_vector
-from tabular_learn.operators.voting import hard_vote
+from tabular_learn.operators.voting import argmax_first, hard_vote
 
 # The product's menu: display name -> (learner key, task).
 MENU = {
@@ -147,6 +148,8 @@ def predict(
     model, df: DataFrame, s: Settings, votes_col: str | None = None, prediction_col: str = "prediction"
 ) -> DataFrame:
     """Add ``prediction_col``; forest classifiers vote one vote per tree, ties to the lowest class."""
+    if isinstance(model, NaiveBayesModel):
+        return df.withColumn(prediction_col, naive_bayes_prediction(model, F.col("features")))
     scored_in = df if "features_vec" in df.columns else with_vector(df)
     if isinstance(model, RandomForestClassificationModel):
         out = hard_vote(
@@ -161,3 +164,21 @@ def predict(
                 getattr(m, setter)("")
         out = m.transform(scored_in)
     return out if "features_vec" in df.columns else out.drop("features_vec")
+
+
+def naive_bayes_prediction(model: NaiveBayesModel, features: Column) -> Column:
+    """argmax over classes of log prior + sum_j x_j * log theta_cj, ties to the lower class.
+
+    Written out as a column expression from the fitted (classes x features)
+    parameters, so rows with NaN or negative values get a class instead of
+    failing the job; a NaN score never wins.
+    """
+    pi = model.pi.toArray().tolist()
+    theta = model.theta.toArray().tolist()
+    scores = []
+    for c, prior in enumerate(pi):
+        total = F.lit(float(prior))
+        for j, w in enumerate(theta[c]):
+            total = total + F.element_at(features, j + 1) * F.lit(float(w))
+        scores.append(total)
+    return argmax_first(F.array(*scores))

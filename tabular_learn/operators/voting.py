@@ -43,6 +43,23 @@ def winner(counts: Column) -> Column:
     return folded["best_i"].cast("double")
 
 
+def argmax_first(values: Column) -> Column:
+    """Index of the largest double, the first among equals; NaN never wins, all-NaN gives 0."""
+    start = F.struct(
+        F.lit(0).alias("i"), F.lit(0).alias("best_i"), F.lit(float("-inf")).alias("best")
+    )
+    folded = F.aggregate(
+        values,
+        start,
+        lambda acc, x: F.struct(
+            (acc["i"] + 1).alias("i"),
+            F.when(x > acc["best"], acc["i"]).otherwise(acc["best_i"]).alias("best_i"),
+            F.when(x > acc["best"], x).otherwise(acc["best"]).alias("best"),
+        ),
+    )
+    return folded["best_i"].cast("double")
+
+
 def hard_vote(
     model: RandomForestClassificationModel,
     df: DataFrame,

@@ -229,6 +229,19 @@ class ExperimentData:
             F.coalesce(F.col("seed"), F.lit(DEFAULT_SEED)).alias("split_seed"),
         )
 
+    def staged(self, work_dir: str) -> tuple["ExperimentData", DataFrame]:
+        """Write the parsed rows and the validation once; return views over the written tables.
+
+        Jobs that run several actions over one experiment read these instead of
+        re-planning the validation each time, and the lineage is cut.
+        """
+        self.parsed().write.mode("overwrite").parquet(f"{work_dir}/parsed")
+        staged = ExperimentData.__new__(ExperimentData)
+        staged.__dict__.update(self.__dict__)
+        staged._parsed = self.spark.read.parquet(f"{work_dir}/parsed")
+        staged.validation().write.mode("overwrite").parquet(f"{work_dir}/validation")
+        return staged, self.spark.read.parquet(f"{work_dir}/validation")
+
     def ok(self) -> DataFrame:
         return self.validation().where(F.col("status") == "ok")
 
@@ -403,8 +416,7 @@ def _report(spark: SparkSession, o: Outcome) -> DataFrame:
 
 def split_experiment(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
     """Run one single-file experiment end to end and report counts and metrics."""
-    data = ExperimentData(spark, base_dir)
-    v = data.validation()
+    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
     eid = experiment_id if experiment_id is not None else _pick(v, data.resolved, F.col("test_file_id").isNull())
     o = run_experiment(data, eid, v)
     _record(spark, fs.fresh_dir(spark, "split_experiment"), o)
@@ -413,8 +425,7 @@ def split_experiment(spark: SparkSession, base_dir: str, experiment_id: int | No
 
 def holdout_experiment(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
     """Run one two-file experiment: train on all of one file, test on all of the other."""
-    data = ExperimentData(spark, base_dir)
-    v = data.validation()
+    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
     eid = experiment_id if experiment_id is not None else _pick(
         v, data.resolved, F.col("test_file_id").isNotNull() & F.col("test_is_labelled")
     )
@@ -427,8 +438,7 @@ def relabel_test_file(spark: SparkSession, base_dir: str, experiment_id: int | N
     """Replace each test row's label by the model's prediction and save the test set as
     labelled-point text in a folder named after the test file plus '_labelDirectory'
     (under the session's checkpoint folder)."""
-    data = ExperimentData(spark, base_dir)
-    v = data.validation()
+    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
     eid = experiment_id if experiment_id is not None else _pick(
         v, data.resolved, F.col("test_file_id").isNotNull() & F.col("algorithm").isin(*CLASSIFIERS)
     )
@@ -450,8 +460,7 @@ def relabel_test_file(spark: SparkSession, base_dir: str, experiment_id: int | N
 
 def score_unlabeled_file(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
     """Predictions for every row of an unlabelled test file, written as a table."""
-    data = ExperimentData(spark, base_dir)
-    v = data.validation()
+    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
     eid = experiment_id if experiment_id is not None else _pick(
         v, data.resolved, F.col("test_file_id").isNotNull() & ~F.col("test_is_labelled")
     )

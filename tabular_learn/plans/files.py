@@ -147,6 +147,14 @@ def default_scan_file(spark: SparkSession, base_dir: str) -> int:
     return int(row[0])
 
 
+TSV_SCAN_SQL = f"""
+WITH c AS ({CLASSIFIED_SQL}),
+f AS (SELECT min(file_id) AS file_id FROM (SELECT file_id FROM c GROUP BY file_id HAVING count(reason) = 0))
+SELECT line_no, list_transform(cells, lambda x: {_VALUE_SQL.format(c='x')}) AS "values"
+FROM c JOIN f USING (file_id)
+"""
+
+
 def tsv_scan(spark: SparkSession, base_dir: str, file_id: int | None = None) -> DataFrame:
     """One file's data lines as numeric rows; any bad line fails the whole job.
 

@@ -19,7 +19,7 @@ from tabular_learn.operators.learners import SVM, Settings, fit, predict
 from tabular_learn.operators.versions import latest_versions
 from tabular_learn.operators.voting import soft_vote
 from tabular_learn.operators.features import with_vector
-from tabular_learn.plans.sites import sites, training_rows_view, with_side
+from tabular_learn.plans.sites import TRAINING_ROWS_SQL, sites, training_rows_view, with_side
 from tabular_learn.sources import fs
 
 FOREST = Settings("Random Forest for Classification")
@@ -93,6 +93,23 @@ def linear_regression_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return _held_out(spark, base_dir, LINEAR, regression=True)
 
 
+_KEYED_TRAIN_SQL = f"""
+SELECT * FROM ({TRAINING_ROWS_SQL})
+WHERE (('0x' || substr(md5('12345:' || site_id::VARCHAR), 1, 8))::BIGINT % 10000) < 7000
+"""
+NAIVE_BAYES_FIT_SQL = f"""
+WITH t AS ({_KEYED_TRAIN_SQL}),
+k AS (SELECT count(DISTINCT label) AS k, count(*) AS n FROM t),
+e AS (SELECT label, unnest(features) AS v, generate_subscripts(features, 1) AS j FROM t),
+cj AS (SELECT label, j, sum(v) AS s FROM e GROUP BY label, j),
+c AS (SELECT label, list(s ORDER BY j) AS s FROM cj GROUP BY label),
+nc AS (SELECT label, count(*) AS nc FROM t GROUP BY label)
+SELECT c.label AS class, ln((nc.nc + 1.0) / (k.n + k.k)) AS log_prior,
+       [ln((x + 1.0) / (list_sum(c.s) + 9.0)) FOR x IN c.s] AS log_theta
+FROM c JOIN nc USING (label), k
+"""
+
+
 def naive_bayes_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class log priors ln((n_c+1)/(N+K)) and feature log weights ln((S_cj+1)/(S_c+9)).
 
@@ -275,3 +292,34 @@ def score_unlabeled_sites(spark: SparkSession, base_dir: str, out_dir: str | Non
         "overwrite"
     ).parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def site_forest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product's end-to-end run on the site table, as one report row.
+
+    Training view -> keyed 70/30 split -> default forest -> one vote per tree ->
+    n_train, n_test, test_error, precision (overall, i.e. accuracy) and AUC with
+    the predicted class as score. Scored rows are written once and every figure
+    is derived from that table.
+    """
+    split = classification_split(spark, base_dir)
+    model, scored = fit_and_score(split, FOREST)
+    out = fs.fresh_dir(spark, "site_forest_report")
+    scored.select("site_id", "label", "prediction").write.parquet(out)
+    cells = score_many_cells(spark.read.parquet(out))
+    n_train = split.where(F.col("side") == "train").count()
+    err = cls.error_counts_from_cells(cells, ["model"])
+    auc = cls.class_score_auc(cells, ["model"]).select("model", "auc")
+    error = cls.ratio(F.col("n_wrong"), F.col("n"))
+    return err.join(auc, "model", "left").select(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        F.col("n").cast("bigint").alias("n_test"),
+        error.alias("test_error"),
+        (1 - error).alias("precision"),
+        "auc",
+    )
+
+
+def score_many_cells(scored: DataFrame) -> DataFrame:
+    """Confusion cells of already-scored rows under a single model key."""
+    return cls.confusion_cells(cls.usable_pairs(scored).withColumn("model", F.lit("forest")), ["model"])

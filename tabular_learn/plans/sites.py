@@ -271,6 +271,9 @@ def write_labeled_points(spark: SparkSession, base_dir: str, out_dir: str | None
     return table
 
 
+WRITE_TSV_READBACK_SQL = f"SELECT [label] || features AS \"values\" FROM ({TRAINING_ROWS_SQL})"
+
+
 def write_tsv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training rows as a headed tab-separated folder, read back by the scan rules.
 
