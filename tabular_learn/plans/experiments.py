@@ -11,6 +11,7 @@ one row per experiment -- and fitted models reach the driver.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -368,8 +369,11 @@ def run_experiment(data: ExperimentData, experiment_id: int, validation: DataFra
         train = train_all
         test = data.test_rows(ok)
         labelled = bool(meta["test_is_labelled"])
-    n_train = train.count()
-    n_test = test.count()
+    if meta["test_file_id"] is None:
+        by_side = {r["side"]: r["n"] for r in sided.groupBy("side").agg(F.count("*").alias("n")).collect()}
+        n_train, n_test = by_side.get("train", 0), by_side.get("test", 0)
+    else:
+        n_train, n_test = train.count(), test.count()
     n_rows = n_train + n_test
     model = fit(train.select("line_no", "label", "features"), s, key_col="line_no")
     scored_dir = fs.fresh_dir(spark, "experiment_scores")
@@ -396,13 +400,17 @@ def _record(spark: SparkSession, out_dir: str, o: Outcome) -> None:
     """Write the confusion cells and the parameters used for one experiment."""
     if o.cells is not None:
         o.cells.withColumn("experiment_id", F.lit(o.experiment_id)).write.mode("append").parquet(f"{out_dir}/cells")
+    _params_row(spark, o).write.mode("append").parquet(f"{out_dir}/params")
+
+
+def _params_row(spark: SparkSession, o: Outcome) -> DataFrame:
     s = o.settings
-    spark.createDataFrame(
+    return spark.createDataFrame(
         [(o.experiment_id, s.algorithm, s.num_trees, s.num_classes, s.max_depth, s.max_bins, s.impurity,
           s.feature_subset_strategy, int(s.seed))],
         "experiment_id bigint, algorithm string, num_trees int, num_classes int, max_depth int, max_bins int, "
         "impurity string, feature_subset_strategy string, seed bigint",
-    ).write.mode("append").parquet(f"{out_dir}/params")
+    )
 
 
 def _report(spark: SparkSession, o: Outcome) -> DataFrame:
@@ -474,15 +482,30 @@ def score_unlabeled_file(spark: SparkSession, base_dir: str, experiment_id: int
 
 # --- the batch entry point ------------------------------------------------------------------------
 
-def experiment_batch(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+def _write_one(df: DataFrame, table_dir: str, key: str) -> None:
+    """Write one experiment's rows into their own folder of a table, so concurrent
+    experiments never share a job's temporary output."""
+    df.write.mode("append").parquet(f"{table_dir}/e={key}")
+
+
+def _read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    if not fs.exists(spark, table_dir) or not fs.list_dirs(spark, table_dir):
+        return None
+    return spark.read.parquet(table_dir).drop("e")
+
+
+def experiment_batch(
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, parallelism: int | None = None
+) -> DataFrame:
     """Run every submitted experiment once and record results, rejections, confusion cells,
     parameters and unlabelled predictions under ``state_dir``.
 
     Progress lives in the results table: a restart reads which experiment_ids
     already have a committed result row and skips them, so nothing is run twice.
-    The parsed rows of all referenced clean files are written once and shared by
-    every experiment. A failing experiment is recorded in ``errors`` and the
-    batch goes on.
+    The parsed rows of all referenced clean files and the validation are written
+    once and shared by every experiment. Experiments run as concurrent Spark
+    jobs, each writing into its own folders; a failing experiment is recorded in
+    ``errors`` and the batch goes on.
     """
     state = state_dir or fs.stable_dir(spark, "experiment_batch", base_dir)
     results_dir = f"{state}/results"
@@ -495,40 +518,61 @@ def experiment_batch(spark: SparkSession, base_dir: str, state_dir: str | None =
         data.validation().write.mode("overwrite").parquet(v_dir)
     validation = spark.read.parquet(v_dir)
 
+    done_table = _read_table(spark, results_dir)
     done = set()
-    if fs.exists(spark, results_dir):
-        done = {r[0] for r in spark.read.parquet(results_dir).select("experiment_id").distinct().collect()}
-    todo = validation.where(~F.col("experiment_id").isin(list(done)) if done else F.lit(True))
+    if done_table is not None:
+        done = {r[0] for r in done_table.select("experiment_id").distinct().collect()}
+    todo = validation.where(~F.col("experiment_id").isin(list(done))) if done else validation
     rejected = todo.where(F.col("status") == "rejected")
     if not rejected.isEmpty():
-        rejected.select(
-            "experiment_id", "status", "reason",
-            *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("n_train", "bigint"), ("n_test", "bigint"), ("test_error", "double"), ("precision", "double"),
-                ("auc", "double"), ("mse", "double"), ("rmse", "double"), ("mae", "double"), ("r2", "double"))]
-        ).write.mode("append").parquet(results_dir)
+        _write_one(
+            rejected.select(
+                "experiment_id", "status", "reason",
+                *[F.lit(None).cast(t).alias(c) for c, t in (
+                    ("n_train", "bigint"), ("n_test", "bigint"), ("test_error", "double"), ("precision", "double"),
+                    ("auc", "double"), ("mse", "double"), ("rmse", "double"), ("mae", "double"), ("r2", "double"))]
+            ),
+            results_dir,
+            f"rejected-{uuid.uuid4().hex[:12]}",
+        )
     # One row per request: the run list is request metadata, not data.
-    pending = [r["experiment_id"] for r in todo.where(F.col("status") == "ok").select("experiment_id").orderBy("experiment_id").collect()]
-    for eid in pending:
-        metrics = {}
+    pending = [
+        r["experiment_id"]
+        for r in todo.where(F.col("status") == "ok").select("experiment_id").orderBy("experiment_id").collect()
+    ]
+
+    def run_one(eid: int) -> None:
+        metrics: dict = {}
         n_train = n_test = None
         try:
             o = run_experiment(data, eid, validation)
-            _record(spark, state, o)
+            if o.cells is not None:
+                _write_one(o.cells.withColumn("experiment_id", F.lit(eid).cast("bigint")), f"{state}/cells", str(eid))
+            _write_one(_params_row(spark, o), f"{state}/params", str(eid))
             if o.predictions is not None and not o.metrics:
-                o.predictions.select(F.lit(eid).cast("bigint").alias("experiment_id"), "line_no", "prediction").write.mode(
-                    "append"
-                ).parquet(f"{state}/predictions")
+                _write_one(
+                    o.predictions.select(F.lit(eid).cast("bigint").alias("experiment_id"), "line_no", "prediction"),
+                    f"{state}/predictions", str(eid),
+                )
             metrics, n_train, n_test = o.metrics, o.n_train, o.n_test
         except Exception as exc:  # recorded; one failing experiment must not stop the batch
-            spark.createDataFrame([(eid, str(exc)[:2000])], "experiment_id bigint, error string").write.mode(
-                "append"
-            ).parquet(f"{state}/errors")
-        spark.createDataFrame(
-            [(eid, "ok", None, n_train, n_test, metrics.get("test_error"), metrics.get("precision"), metrics.get("auc"),
-              metrics.get("mse"), metrics.get("rmse"), metrics.get("mae"), metrics.get("r2"))],
-            RESULT_SCHEMA,
-        ).write.mode("append").parquet(results_dir)
-    return spark.read.parquet(results_dir).dropDuplicates(["experiment_id"]).select(
+            _write_one(
+                spark.createDataFrame([(eid, str(exc)[:2000])], "experiment_id bigint, error string"),
+                f"{state}/errors", str(eid),
+            )
+        _write_one(
+            spark.createDataFrame(
+                [(eid, "ok", None, n_train, n_test, metrics.get("test_error"), metrics.get("precision"),
+                  metrics.get("auc"), metrics.get("mse"), metrics.get("rmse"), metrics.get("mae"), metrics.get("r2"))],
+                RESULT_SCHEMA,
+            ),
+            results_dir, str(eid),
+        )
+
+    if parallelism is None:
+        parallelism = min(16, max(2, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(run_one, pending))
+    return _read_table(spark, results_dir).dropDuplicates(["experiment_id"]).select(
         *[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")]
     )
