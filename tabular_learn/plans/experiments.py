@@ -197,8 +197,13 @@ class ExperimentData:
             "left",
         )
         has_test = F.col("test_file_id").isNotNull()
-        no = lambda c: F.coalesce(F.col(c), F.lit(False))
-        zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+
+        def no(c: str) -> Column:
+            return F.coalesce(F.col(c), F.lit(False))
+
+        def zero(c: str) -> Column:
+            return F.coalesce(F.col(c), F.lit(0))
+
         train_bad = (zero("t_n_bad_lines") > 0) | no("t_duplicate_names") | (zero("t_n_data_lines") == 0)
         test_bad = has_test & ((zero("s_n_bad_lines") > 0) | no("s_duplicate_names"))
         expected_width = F.col("t_width") - F.when(F.col("test_is_labelled"), 0).otherwise(1)

@@ -218,7 +218,10 @@ def tsv_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     files = read_table(spark, base_dir, "tsv_files").select("file_id", "kind")
     facts = file_facts(_lines(spark, base_dir))
     j = files.join(facts, "file_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     dup = F.coalesce(F.col("duplicate_names"), F.lit(False))
     return j.select(
         "file_id", "kind", z("n_lines").alias("n_lines"), F.coalesce("width", F.lit(0)).cast("int").alias("width"),
