@@ -524,10 +524,10 @@ def experiment_batch(
     validation = spark.read.parquet(v_dir)
 
     done_table = _read_table(spark, results_dir)
-    done = set()
+    todo = validation
     if done_table is not None:
-        done = {r[0] for r in done_table.select("experiment_id").distinct().collect()}
-    todo = validation.where(~F.col("experiment_id").isin(list(done))) if done else validation
+        # Skip experiments with a committed result: an anti join, not a driver-side set.
+        todo = validation.join(done_table.select("experiment_id").distinct(), "experiment_id", "left_anti")
     rejected = todo.where(F.col("status") == "rejected")
     if not rejected.isEmpty():
         _write_one(
@@ -540,11 +540,8 @@ def experiment_batch(
             results_dir,
             f"rejected-{uuid.uuid4().hex[:12]}",
         )
-    # One row per request: the run list is request metadata, not data.
-    pending = [
-        r["experiment_id"]
-        for r in todo.where(F.col("status") == "ok").select("experiment_id").orderBy("experiment_id").collect()
-    ]
+    pending_dir = fs.fresh_dir(spark, "experiment_batch_pending")
+    todo.where(F.col("status") == "ok").select("experiment_id").write.parquet(pending_dir)
 
     def run_one(eid: int) -> None:
         metrics: dict = {}
@@ -576,8 +573,16 @@ def experiment_batch(
 
     if parallelism is None:
         parallelism = min(16, max(2, spark.sparkContext.defaultParallelism))
+    # Request ids stream to the driver a page at a time; each page runs as concurrent jobs.
+    ids = spark.read.parquet(pending_dir).orderBy("experiment_id").toLocalIterator()
+    page: list[int] = []
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run_one, pending))
+        for r in ids:
+            page.append(r["experiment_id"])
+            if len(page) >= parallelism * 8:
+                list(pool.map(run_one, page))
+                page = []
+        list(pool.map(run_one, page))
     return _read_table(spark, results_dir).dropDuplicates(["experiment_id"]).select(
         *[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")]
     )
