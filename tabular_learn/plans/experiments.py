@@ -586,3 +586,129 @@ def experiment_batch(
     return _read_table(spark, results_dir).dropDuplicates(["experiment_id"]).select(
         *[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")]
     )
+
+
+# --- reference SQL (DuckDB) for the request-level jobs ------------------------------------------
+
+def _menu_case_sql(col: str) -> str:
+    key = rf"lower(regexp_replace(regexp_replace({col}, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
+    whens = " ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in MENU)
+    return f"CASE {key} {whens} END"
+
+
+def _param_sql(name: str) -> str:
+    return f"(list_filter(params, lambda x: x.name = '{name}'))[-1].value"
+
+
+def _int_param_sql(name: str, default: int, typ: str = "INTEGER") -> str:
+    v = f"trim({_param_sql(name)})"
+    return (
+        f"CASE WHEN len(list_filter(params, lambda x: x.name = '{name}')) = 0 THEN {default}::{typ} "
+        f"WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS {typ}) END"
+    )
+
+
+def _text_param_sql(name: str, default: str) -> str:
+    v = f"trim({_param_sql(name)})"
+    return (
+        f"CASE WHEN len(list_filter(params, lambda x: x.name = '{name}')) = 0 THEN {default} "
+        f"WHEN {v} <> '' THEN {v} END"
+    )
+
+
+_FOREST_SQL = "algorithm IN ('Random Forest for Classification', 'Random Forest for Regression')"
+_TREES_SQL = _FOREST_SQL[:-1] + ", 'Gradient Boosted Trees for Classification', 'Gradient Boosted Trees for Regression')"
+_CLASSIFIER_SQL = "algorithm IN (" + ", ".join(f"'{n}'" for n in CLASSIFIERS) + ")"
+
+EXPERIMENT_PARAMS_RESOLVED_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (experiment_id) experiment_id, params, {_menu_case_sql('algorithm')} AS algorithm
+           FROM experiments)
+SELECT experiment_id, algorithm,
+  CASE WHEN {_FOREST_SQL} THEN {_int_param_sql('numTrees', 10)} END AS num_trees,
+  CASE WHEN {_CLASSIFIER_SQL} THEN {_int_param_sql('numClasses', 2)} END AS num_classes,
+  CASE WHEN {_TREES_SQL} THEN {_int_param_sql('maxDepth', 5)} END AS max_depth,
+  CASE WHEN {_TREES_SQL} THEN {_int_param_sql('maxBins', 32)} END AS max_bins,
+  CASE WHEN {_FOREST_SQL} THEN {_text_param_sql('impurity', "CASE WHEN algorithm = 'Random Forest for Regression' THEN 'variance' ELSE 'gini' END")} END AS impurity,
+  CASE WHEN {_FOREST_SQL} THEN {_text_param_sql('featureSubsetStrategy', "'auto'")} END AS feature_subset_strategy,
+  CASE WHEN {_TREES_SQL} THEN {_int_param_sql('seed', DEFAULT_SEED, 'BIGINT')} END AS seed
+FROM r
+"""
+
+
+def _bound_sql() -> str:
+    from tabular_learn.plans.files import CLASSIFIED_SQL, HEADERS_SQL
+
+    return f"""
+req AS (SELECT DISTINCT ON (experiment_id) * FROM experiments),
+res AS ({EXPERIMENT_PARAMS_RESOLVED_SQL}),
+h AS ({HEADERS_SQL}),
+c AS ({CLASSIFIED_SQL}),
+ca AS (SELECT file_id, count(*) AS n_data, count(reason) AS n_bad FROM c GROUP BY file_id),
+facts AS (SELECT h.file_id, h.names, h.width, len(h.names) <> len(list_distinct(h.names)) AS dup,
+                 coalesce(ca.n_data, 0) AS n_data, coalesce(ca.n_bad, 0) AS n_bad
+          FROM h LEFT JOIN ca USING (file_id)),
+b AS (SELECT q.experiment_id, q.train_file_id, q.test_file_id, coalesce(q.test_labeled, true) AS labelled, res.*,
+             tf.file_id IS NOT NULL AS t_known, sf.file_id IS NOT NULL AS s_known,
+             t.width AS t_width, t.dup AS t_dup, t.n_data AS t_n_data, t.n_bad AS t_n_bad,
+             s.width AS s_width, s.dup AS s_dup, s.n_bad AS s_n_bad,
+             coalesce(list_position(t.names, trim(q.label_name)), 0) - 1 AS label_pos
+      FROM req q JOIN res USING (experiment_id)
+      LEFT JOIN tsv_files tf ON tf.file_id = q.train_file_id
+      LEFT JOIN tsv_files sf ON sf.file_id = q.test_file_id
+      LEFT JOIN facts t ON t.file_id = q.train_file_id
+      LEFT JOIN facts s ON s.file_id = q.test_file_id)"""
+
+
+def _validation_sql() -> str:
+    from tabular_learn.plans.files import TSV_SCAN_ALL_SQL
+
+    return f"""
+WITH {_bound_sql()},
+parsed AS ({TSV_SCAN_ALL_SQL}),
+stats AS (SELECT p.file_id, k.label_pos, min(p."values"[k.label_pos + 1]) AS lo, max(p."values"[k.label_pos + 1]) AS hi,
+                 bool_and(isfinite(p."values"[k.label_pos + 1]) AND p."values"[k.label_pos + 1] = floor(p."values"[k.label_pos + 1])) AS whole
+          FROM parsed p JOIN (SELECT DISTINCT train_file_id AS file_id, label_pos FROM b WHERE label_pos >= 0
+                              UNION SELECT DISTINCT test_file_id, label_pos FROM b WHERE label_pos >= 0 AND test_file_id IS NOT NULL AND labelled) k
+            ON k.file_id = p.file_id
+          GROUP BY p.file_id, k.label_pos),
+v AS (SELECT b.*, ts.lo AS t_lo, ts.hi AS t_hi, ts.whole AS t_whole, ss.lo AS s_lo, ss.hi AS s_hi, ss.whole AS s_whole
+      FROM b LEFT JOIN stats ts ON ts.file_id = b.train_file_id AND ts.label_pos = b.label_pos
+             LEFT JOIN stats ss ON ss.file_id = b.test_file_id AND ss.label_pos = b.label_pos AND b.labelled),
+reasons AS (SELECT experiment_id, train_file_id, test_file_id, labelled, label_pos, CASE
+  WHEN algorithm IS NULL THEN 'unknown_algorithm'
+  WHEN NOT t_known OR (test_file_id IS NOT NULL AND NOT s_known) THEN 'missing_file'
+  WHEN coalesce(t_n_bad, 0) > 0 OR coalesce(t_dup, false) OR coalesce(t_n_data, 0) = 0
+       OR (test_file_id IS NOT NULL AND (coalesce(s_n_bad, 0) > 0 OR coalesce(s_dup, false))) THEN 'bad_file'
+  WHEN label_pos < 0 THEN 'unknown_label'
+  WHEN test_file_id IS NOT NULL AND coalesce(s_width, 0) <> t_width - CASE WHEN labelled THEN 0 ELSE 1 END THEN 'width_mismatch'
+  WHEN ({_FOREST_SQL} AND (num_trees IS NULL OR num_trees < 1)) OR ({_CLASSIFIER_SQL} AND (num_classes IS NULL OR num_classes < 2)) THEN 'bad_param'
+  WHEN {_CLASSIFIER_SQL} AND (coalesce(t_lo < 0 OR t_hi > num_classes - 1 OR NOT t_whole, false)
+                              OR coalesce(s_lo < 0 OR s_hi > num_classes - 1 OR NOT s_whole, false)) THEN 'bad_label'
+  END AS reason FROM v)
+"""
+
+
+EXPERIMENT_VALIDATION_SQL = _validation_sql() + """
+SELECT experiment_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason FROM reasons
+"""
+
+EXPERIMENT_TRAINING_ROWS_SQL = _validation_sql() + """
+SELECT r.experiment_id, p.line_no, p."values"[r.label_pos + 1] AS label,
+       list_filter(p."values", lambda x, i: i <> r.label_pos + 1) AS features
+FROM reasons r JOIN parsed p ON p.file_id = r.train_file_id WHERE r.reason IS NULL
+"""
+
+EXPERIMENT_TEST_ROWS_SQL = _validation_sql() + """
+SELECT r.experiment_id, p.line_no,
+       CASE WHEN r.labelled THEN p."values"[r.label_pos + 1] END AS label,
+       CASE WHEN r.labelled THEN list_filter(p."values", lambda x, i: i <> r.label_pos + 1) ELSE p."values" END AS features
+FROM reasons r JOIN parsed p ON p.file_id = r.test_file_id WHERE r.reason IS NULL AND r.test_file_id IS NOT NULL
+"""
+
+EXPERIMENT_LABEL_BALANCE_SQL = f"""
+WITH t AS ({EXPERIMENT_TRAINING_ROWS_SQL}),
+n AS (SELECT experiment_id, label, count(*) AS n FROM t GROUP BY ALL),
+m AS (SELECT experiment_id, arg_max(label, (n, -label)) AS maj, sum(n) AS total FROM n GROUP BY experiment_id)
+SELECT n.experiment_id, n.label, n.n::BIGINT AS n, n.n / m.total AS share, n.label = m.maj AS is_majority
+FROM n JOIN m USING (experiment_id)
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from tabular_learn.plans import files, runs, site_models, sites
+from tabular_learn.plans import experiments, files, runs, site_models, sites
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
 from tabular_learn.streaming.sites import site_stream_ingest
@@ -50,6 +50,11 @@ CASES = [
     (files.parse_numeric_cells, files.PARSE_NUMERIC_CELLS_SQL),
     (files.tsv_file_profile, files.TSV_FILE_PROFILE_SQL),
     (files.tsv_column_profile, files.TSV_COLUMN_PROFILE_SQL),
+    (experiments.experiment_params_resolved, experiments.EXPERIMENT_PARAMS_RESOLVED_SQL),
+    (experiments.experiment_validation, experiments.EXPERIMENT_VALIDATION_SQL),
+    (experiments.experiment_training_rows, experiments.EXPERIMENT_TRAINING_ROWS_SQL),
+    (experiments.experiment_test_rows, experiments.EXPERIMENT_TEST_ROWS_SQL),
+    (experiments.experiment_label_balance, experiments.EXPERIMENT_LABEL_BALANCE_SQL),
     (site_stream_ingest, sites.LATEST_SQL),
     (prediction_stream_metrics, runs.CONFUSION_CELLS_SQL),
     (tsv_stream_ingest, files.TSV_SCAN_ALL_SQL),
