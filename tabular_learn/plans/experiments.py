@@ -583,9 +583,10 @@ def experiment_batch(
                 list(pool.map(run_one, page))
                 page = []
         list(pool.map(run_one, page))
-    return _read_table(spark, results_dir).dropDuplicates(["experiment_id"]).select(
-        *[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")]
-    )
+    results = _read_table(spark, results_dir)
+    if results is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return results.dropDuplicates(["experiment_id"]).select(*[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")])
 
 
 # --- reference SQL (DuckDB) for the request-level jobs ------------------------------------------

@@ -307,10 +307,14 @@ def site_merge_upsert(
     """
     table = SnapshotTable(spark, table_dir or fs.fresh_dir(spark, "site_merge_upsert"))
     src = batches if batches is not None else sites(spark, base_dir)
-    src = src.withColumn("_batch", F.date_format("loaded_at", "yyyy-MM"))
-    keys = [r[0] for r in src.select("_batch").distinct().orderBy("_batch").collect()]
-    for key in keys:
-        merge_batch(table, src.where(F.col("_batch") == key).drop("_batch"))
+    month = F.date_trunc("month", F.col("loaded_at"))
+    # Month starts only (a handful of rows); each batch is then a loaded_at range that
+    # reaches the Parquet scan as a pushed filter.
+    starts = [r[0] for r in src.select(month.alias("m")).distinct().orderBy("m").collect()]
+    for start in starts:
+        end = F.add_months(F.lit(start), 1).cast("timestamp")
+        batch = src.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < end))
+        merge_batch(table, batch)
     return table.read()
 
 
