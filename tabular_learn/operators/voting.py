@@ -2,21 +2,26 @@
 
 Spark ML's forest classifier sums the trees' class probabilities ("soft" vote).
 The product's rule is a hard vote: every tree predicts a class, the class with
-most votes wins, ties go to the lowest class. Each tree is applied as its own
-JVM model call inside one projection, so there is no Python worker and no
-shuffle; the vote count is plain array arithmetic.
+most votes wins, ties go to the lowest class.
+
+Scoring makes one JVM model call per row that returns every tree's leaf index
+(Spark ML's ``leafCol``), then looks up each leaf's class in a small table read
+from the fitted model (leaves numbered in pre-order, as Spark numbers them) and
+counts votes with array folds. The plan stays the same size for 10 or 500
+trees, runs no Python, and needs no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def vote_counts(vote_cols: list[str], num_classes: int) -> Column:
-    """Per-class vote counts, in one pass over the trees' votes (each vote referenced once)."""
-    votes = F.array(*[F.col(c) for c in vote_cols])
+
+def vote_counts_of(votes: Column, num_classes: int) -> Column:
+    """Per-class counts of an array of class votes, in one pass over the array."""
     zeros = F.array_repeat(F.lit(0), num_classes)
     return F.aggregate(
         votes,
@@ -25,6 +30,11 @@ def vote_counts(vote_cols: list[str], num_classes: int) -> Column:
     )
 
 
+def vote_counts(vote_cols: list[str], num_classes: int) -> Column:
+    """Per-class vote counts from one column per tree."""
+    return vote_counts_of(F.array(*[F.col(c) for c in vote_cols]), num_classes)
+
+
 def winner(counts: Column) -> Column:
     """Index of the largest count; the first (lowest class) among equal counts.
 
@@ -60,6 +70,32 @@ def argmax_first(values: Column) -> Column:
     return folded["best_i"].cast("double")
 
 
+def leaf_classes(model: RandomForestClassificationModel) -> list[list[float]]:
+    """Per tree, the predicted class of each leaf in pre-order (Spark's leaf numbering).
+
+    The model's text form prints every tree depth first, left branch before
+    right, one ``Predict: <class>`` line per leaf, so the leaf lines of each tree
+    are its leaves in pre-order. One call to the JVM; checked against each
+    tree's node count.
+    """
+    tables: list[list[float]] = []
+    for line in model.toDebugString.splitlines():
+        text = line.strip()
+        if text.startswith("Tree "):
+            tables.append([])
+        elif text.startswith("Predict:"):
+            tables[-1].append(float(text.split(":", 1)[1]))
+    sizes = [(t.numNodes + 1) // 2 for t in model.trees]
+    if [len(t) for t in tables] != sizes:
+        raise ValueError("could not read the leaves of the forest")
+    return tables
+
+
+def _table_literal(tables: list[list[float]]) -> Column:
+    inner = ", ".join("array(" + ", ".join(f"{x!r}D" for x in t) + ")" for t in tables)
+    return F.expr(f"array({inner})")
+
+
 def hard_vote(
     model: RandomForestClassificationModel,
     df: DataFrame,
@@ -70,24 +106,23 @@ def hard_vote(
 ) -> DataFrame:
     """Add ``prediction_col`` by one vote per tree (and the per-class counts if asked)."""
     k = int(num_classes or model.numClasses)
-    cols = []
-    out = df
-    for i, tree in enumerate(model.trees):
-        name = f"_tree_vote_{i}"
-        tree.setFeaturesCol(features_col)
-        tree.setPredictionCol(name)
-        tree.setRawPredictionCol("")
-        tree.setProbabilityCol("")
-        out = tree.transform(out)
-        cols.append(name)
-    counts = vote_counts(cols, k)
-    out = out.withColumn("_vote_counts", counts)
+    table = _table_literal(leaf_classes(model))
+    m = model.copy()
+    m.setFeaturesCol(features_col)
+    m.setLeafCol("_leaves")
+    m.setPredictionCol("")
+    m.setRawPredictionCol("")
+    m.setProbabilityCol("")
+    out = m.transform(df)
+    votes = F.transform(
+        vector_to_array(F.col("_leaves")),
+        lambda leaf, i: F.element_at(F.element_at(table, i + 1), leaf.cast("int") + 1),
+    )
+    out = out.withColumn("_vote_counts", vote_counts_of(votes, k)).drop("_leaves")
     out = out.withColumn(prediction_col, winner(F.col("_vote_counts")))
     if votes_col:
-        out = out.withColumnRenamed("_vote_counts", votes_col)
-    else:
-        out = out.drop("_vote_counts")
-    return out.drop(*cols)
+        return out.withColumnRenamed("_vote_counts", votes_col)
+    return out.drop("_vote_counts")
 
 
 def soft_vote(

@@ -41,6 +41,26 @@ def test_hard_vote_counts_every_tree(spark):
         assert r["prediction"] == max(range(len(r["votes"])), key=lambda k: (r["votes"][k], -k))
 
 
+def test_leaf_votes_equal_per_tree_predictions(spark):
+    rows = [(float((i * 13) % 3), [float(i % 7), float((i * 5) % 11), float((i * 3) % 13)]) for i in range(900)]
+    df = with_vector(spark.createDataFrame(rows, "label double, features array<double>")).withColumn("rid", F.monotonically_increasing_id())
+    model = RandomForestClassifier(numTrees=9, maxDepth=4, seed=5, featuresCol="features_vec").fit(df)
+    cur = df
+    names = []
+    for i, tree in enumerate(model.trees):
+        tree.setFeaturesCol("features_vec")
+        tree.setPredictionCol(f"t{i}")
+        tree.setRawPredictionCol("")
+        tree.setProbabilityCol("")
+        cur = tree.transform(cur)
+        names.append(f"t{i}")
+    per_tree = {r["rid"]: [r[n] for n in names] for r in cur.select("rid", *names).collect()}
+    voted = hard_vote(model, df, votes_col="votes").select("rid", "votes", "prediction").collect()
+    for r in voted:
+        preds = per_tree[r["rid"]]
+        assert list(r["votes"]) == [preds.count(float(k)) for k in range(3)]
+
+
 def test_naive_bayes_expression_matches_spark(spark):
     rows = [(float(i % 3), [float(i % 4), float((i * 7) % 5), float(i % 2)]) for i in range(200)]
     df = with_vector(spark.createDataFrame(rows, "label double, features array<double>"))
