@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,16 +126,43 @@ def build_estimator(s: Settings, features_col: str = "features_vec", label_col:
     raise ValueError(f"unknown learner {s.algorithm!r}")
 
 
+ROWS_PER_PARTITION = 1_000_000
+TREE_LEARNERS = ("random_forest", "boosted_trees")
+_MAX = 1.7976931348623157e308  # the largest finite double
+
+
+def tree_safe(features: Column) -> Column:
+    """Features for tree learners, which refuse NaN and infinities: NaN never satisfies
+    ``x <= threshold`` and so always goes right, like +infinity; both become the largest
+    finite double, and -infinity the most negative, which routes every row the same way."""
+    return F.transform(
+        features,
+        lambda x: F.when(F.isnan(x) | (x == F.lit(float("inf"))), F.lit(_MAX))
+        .when(x == F.lit(float("-inf")), F.lit(-_MAX))
+        .otherwise(x),
+    )
+
+
+def training_partitions(df: DataFrame) -> int:
+    """Partition count for training: one per million rows, from the data, not the session,
+    so the same data gives the same model whatever the cluster's settings."""
+    n = df.count()
+    return max(1, -(-n // ROWS_PER_PARTITION))
+
+
 def prepare(df: DataFrame, s: Settings, key_col: str | None = None, partitions: int | None = None) -> DataFrame:
     """Label with class-count metadata for classifiers, dense feature vector, and a
-    deterministic layout: hash-partitioned on ``key_col`` and sorted inside partitions."""
+    deterministic layout: hash-partitioned on ``key_col`` into a data-sized number of
+    partitions and sorted inside them."""
+    if s.learner in TREE_LEARNERS:
+        df = df.withColumn("features", tree_safe(F.col("features")))
     out = with_vector(df)
     if s.task == "classification" and s.learner in ("random_forest", "naive_bayes", "linear"):
         out = out.withColumn("label", nominal_label(F.col("label"), s.num_classes))
     else:
         out = out.withColumn("label", F.col("label").cast("double"))
     if key_col:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = partitions or training_partitions(df)
         out = out.repartition(n, key_col).sortWithinPartitions(key_col)
     return out
 
@@ -150,7 +178,12 @@ def predict(
     """Add ``prediction_col``; forest classifiers vote one vote per tree, ties to the lowest class."""
     if isinstance(model, NaiveBayesModel):
         return df.withColumn(prediction_col, naive_bayes_prediction(model, F.col("features")))
-    scored_in = df if "features_vec" in df.columns else with_vector(df)
+    given = "features_vec" in df.columns
+    if given:
+        scored_in = df
+    else:
+        feats = tree_safe(F.col("features")) if s.learner in TREE_LEARNERS else F.col("features")
+        scored_in = df.withColumn("features_vec", array_to_vector(feats))
     if isinstance(model, RandomForestClassificationModel):
         out = hard_vote(
             model, scored_in, num_classes=s.num_classes, votes_col=votes_col, prediction_col=prediction_col
@@ -163,7 +196,7 @@ def predict(
             if hasattr(m, setter):
                 getattr(m, setter)("")
         out = m.transform(scored_in)
-    return out if "features_vec" in df.columns else out.drop("features_vec")
+    return out if given else out.drop("features_vec")
 
 
 def naive_bayes_prediction(model: NaiveBayesModel, features: Column) -> Column:

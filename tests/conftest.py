@@ -52,3 +52,8 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd-row tables")
     return path
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_root(), "sf0.1")

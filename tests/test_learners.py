@@ -53,3 +53,40 @@ def test_linear_fit_predicts_with_its_coefficients(spark, sf001):
     for row in scored:
         expect = fit["intercept"] + sum(c * x for c, x in zip(fit["coefficients"], row["features"]))
         assert math.isclose(preds[row["site_id"]], expect, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_tree_features_route_nan_like_infinity(spark):
+    from tabular_learn.operators.learners import tree_safe
+
+    df = spark.createDataFrame([([float("nan"), float("inf"), float("-inf"), 1.5],)], "f array<double>")
+    got = df.select(tree_safe(F.col("f"))).first()[0]
+    assert got[0] == got[1] == 1.7976931348623157e308 and got[2] == -1.7976931348623157e308 and got[3] == 1.5
+
+
+def test_experiment_forests_meet_the_baseline(spark, sf01):
+    import tempfile
+
+    from tabular_learn.plans import experiments as X
+
+    data, v = X.ExperimentData(spark, sf01).staged(tempfile.mkdtemp(prefix="tl-stage-"))
+    forests = v.where("status = 'ok'").join(data.resolved, "experiment_id").where(
+        "algorithm = 'Random Forest for Classification' AND test_is_labelled"
+    ).select("experiment_id", "test_file_id").collect()
+    checked = 0
+    for r in forests:
+        o = X.run_experiment(data, r["experiment_id"], v)
+        if o.n_test < 200:
+            continue
+        ok = v.where(F.col("experiment_id") == r["experiment_id"])
+        rows = data.training_rows(ok)
+        if r["test_file_id"] is None:
+            sided = rows.withColumn("side", X.split_side(rows))
+            train, test = sided.where("side = 'train'"), sided.where("side = 'test'")
+        else:
+            train, test = rows, data.test_rows(ok)
+        majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+        baseline = test.agg(F.avg((F.col("label") != majority).cast("double"))).first()[0]
+        assert o.metrics["test_error"] <= baseline + 0.02
+        assert o.n_train + o.n_test == o.n_rows
+        checked += 1
+    assert checked >= 1
