@@ -50,8 +50,11 @@ def work_root(spark: SparkSession) -> str:
 
 
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
-    """A folder that is the same for the same job and inputs, so a restart finds its progress."""
-    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
+    """A folder that is the same for the same job, inputs and library version, so a restart
+    finds its progress; state written by another version of the library is not reused."""
+    from tabular_learn import __version__
+
+    digest = hashlib.sha1("\x1f".join((__version__, *keys)).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/{PACKAGE_DIR}/{job}/{digest}"
 
 
