@@ -143,11 +143,14 @@ def tree_safe(features: Column) -> Column:
     )
 
 
-def training_partitions(df: DataFrame) -> int:
+def partitions_for(n_rows: int) -> int:
     """Partition count for training: one per million rows, from the data, not the session,
     so the same data gives the same model whatever the cluster's settings."""
-    n = df.count()
-    return max(1, -(-n // ROWS_PER_PARTITION))
+    return max(1, -(-int(n_rows) // ROWS_PER_PARTITION))
+
+
+def training_partitions(df: DataFrame) -> int:
+    return partitions_for(df.count())
 
 
 def prepare(df: DataFrame, s: Settings, key_col: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -167,9 +170,11 @@ def prepare(df: DataFrame, s: Settings, key_col: str | None = None, partitions:
     return out
 
 
-def fit(train: DataFrame, s: Settings, key_col: str | None = None):
-    """Fit the learner of ``s`` on rows with ``label`` and array ``features``."""
-    return build_estimator(s).fit(prepare(train, s, key_col))
+def fit(train: DataFrame, s: Settings, key_col: str | None = None, n_rows: int | None = None):
+    """Fit the learner of ``s`` on rows with ``label`` and array ``features``
+    (``n_rows``, when known, saves counting the rows again)."""
+    parts = partitions_for(n_rows) if n_rows is not None else None
+    return build_estimator(s).fit(prepare(train, s, key_col, partitions=parts))
 
 
 def predict(

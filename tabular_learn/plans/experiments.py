@@ -354,13 +354,17 @@ def _metrics(scored: DataFrame, task: str) -> tuple[dict, DataFrame | None]:
     return empty, None
 
 
-def run_experiment(data: ExperimentData, experiment_id: int, validation: DataFrame | None = None) -> Outcome:
+def run_experiment(
+    data: ExperimentData, experiment_id: int, validation: DataFrame | None = None, meta=None
+) -> Outcome:
     """Train and evaluate one ok experiment: split 70/30 without a test file, else train on
-    all of the training file and score all of the test file."""
+    all of the training file and score all of the test file. ``meta`` is the request's
+    validation row joined with its resolved parameters, when the caller has it."""
     spark = data.spark
     validation = data.validation() if validation is None else validation
     ok = validation.where((F.col("experiment_id") == F.lit(experiment_id)) & (F.col("status") == "ok"))
-    meta = ok.join(data.resolved, "experiment_id").first()
+    if meta is None:
+        meta = ok.join(data.resolved, "experiment_id").first()
     if meta is None:
         raise ValueError(f"experiment {experiment_id} is not a valid request")
     s = settings_from(meta)
@@ -380,7 +384,7 @@ def run_experiment(data: ExperimentData, experiment_id: int, validation: DataFra
     else:
         n_train, n_test = train.count(), test.count()
     n_rows = n_train + n_test
-    model = fit(train.select("line_no", "label", "features"), s, key_col="line_no")
+    model = fit(train.select("line_no", "label", "features"), s, key_col="line_no", n_rows=n_train)
     scored_dir = fs.fresh_dir(spark, "experiment_scores")
     predict(model, test.select("line_no", "label", "features"), s).select(
         "line_no", "label", "prediction"
@@ -541,13 +545,14 @@ def experiment_batch(
             f"rejected-{uuid.uuid4().hex[:12]}",
         )
     pending_dir = fs.fresh_dir(spark, "experiment_batch_pending")
-    todo.where(F.col("status") == "ok").select("experiment_id").write.parquet(pending_dir)
+    todo.where(F.col("status") == "ok").join(data.resolved, "experiment_id").write.parquet(pending_dir)
 
-    def run_one(eid: int) -> None:
+    def run_one(meta) -> None:
+        eid = meta["experiment_id"]
         metrics: dict = {}
         n_train = n_test = None
         try:
-            o = run_experiment(data, eid, validation)
+            o = run_experiment(data, eid, validation, meta=meta)
             if o.cells is not None:
                 _write_one(o.cells.withColumn("experiment_id", F.lit(eid).cast("bigint")), f"{state}/cells", str(eid))
             _write_one(_params_row(spark, o), f"{state}/params", str(eid))
@@ -575,10 +580,10 @@ def experiment_batch(
         parallelism = min(16, max(2, spark.sparkContext.defaultParallelism))
     # Request ids stream to the driver a page at a time; each page runs as concurrent jobs.
     ids = spark.read.parquet(pending_dir).orderBy("experiment_id").toLocalIterator()
-    page: list[int] = []
+    page: list = []
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for r in ids:
-            page.append(r["experiment_id"])
+            page.append(r)
             if len(page) >= parallelism * 8:
                 list(pool.map(run_one, page))
                 page = []
