@@ -65,3 +65,40 @@ def test_experiment_batch_restart_repeats_nothing(spark, sf0001):
     assert {r[0]: (r[1], r[2]) for r in first} == v
     rejected = [r for r in first if r[1] == "rejected"]
     assert all(x is None for r in rejected for x in r[3:])
+
+
+def test_site_stream_keeps_newest_when_older_versions_arrive_late(spark, sf0001):
+    from tabular_learn.plans.sites import site_latest_version
+    from tabular_learn.streaming.sites import site_stream_ingest
+
+    rows = spark.read.parquet(os.path.join(sf0001, "site_features.parquet"))
+    base = tempfile.mkdtemp(prefix="tl-stream-")
+    src = f"{base}/site_features.parquet"
+    median = rows.approxQuantile("site_id", [0.5], 0.0)[0]
+    newest_first = rows.orderBy(F.desc("loaded_at"))
+    # newest deliveries of half the sites first, then everything (older versions late, repeats included)
+    _arrive(rows, src, [newest_first.where(F.col("site_id") < median), rows])
+    state = tempfile.mkdtemp(prefix="tl-state-")
+    got = sorted(tuple(r) for r in site_stream_ingest(spark, base, state_dir=state).collect())
+    want = sorted(tuple(r) for r in site_latest_version(spark, sf0001).collect())
+    assert len(got) == len(want)
+    assert [g[0] for g in got] == [w[0] for w in want]
+    assert [g[-1] for g in got] == [w[-1] for w in want]
+
+
+def test_request_stream_ignores_a_late_resubmission(spark, sf0001):
+    from tabular_learn.streaming.requests import experiment_request_stream
+
+    base = tempfile.mkdtemp(prefix="tl-stream-")
+    for t in ("tsv_files", "tsv_lines"):
+        spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).write.parquet(f"{base}/{t}.parquet")
+    exps = spark.read.parquet(os.path.join(sf0001, "experiments.parquet"))
+    src = f"{base}/experiments.parquet"
+    state = tempfile.mkdtemp(prefix="tl-state-")
+    _arrive(exps, src, [exps])
+    first = sorted(tuple(r) for r in experiment_request_stream(spark, base, state_dir=state).collect())
+    _arrive(exps, src, [exps.limit(3)])  # the same requests submitted again, later
+    second = sorted(tuple(r) for r in experiment_request_stream(spark, base, state_dir=state).collect())
+    assert first == second
+    want = sorted(tuple(r) for r in experiments.experiment_validation(spark, sf0001).collect())
+    assert second == want
