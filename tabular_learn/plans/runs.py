@@ -20,10 +20,13 @@ from tabular_learn.operators.features import SITE_FEATURES, feature_array
 from tabular_learn.sources import fs
 from tabular_learn.sources.tables import read_table
 
+# "+ 0 * random()" leaves values unchanged but keeps DuckDB from pruning Parquet row
+# groups by NaN statistics, which wrongly drops NaN rows when tables are views.
 COUNTED_ROWS_SQL = """
 SELECT DISTINCT ON (run_id, site_id) run_id, site_id, label, prediction, score, scored_at
 FROM predictions
-WHERE label IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(label) AND NOT isnan(prediction)
+WHERE label IS NOT NULL AND prediction IS NOT NULL
+  AND NOT isnan(label + 0 * random()) AND NOT isnan(prediction + 0 * random())
 """
 
 
@@ -316,7 +319,7 @@ BINARY_SCORED_SQL = f"""
 WITH counted AS ({COUNTED_ROWS_SQL})
 SELECT c.run_id, c.score, c.label = 1 AS positive
 FROM counted c JOIN model_runs r ON r.run_id = c.run_id AND r.task = 'classification' AND r.num_classes = 2
-WHERE c.score IS NOT NULL AND NOT isnan(c.score)
+WHERE c.score IS NOT NULL AND NOT isnan(c.score + 0 * random())
 """
 
 
@@ -545,7 +548,8 @@ FOREST_MENU_NAME = "Random Forest for Classification"
 
 VOTE_TIE_CHECK_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (run_id, site_id) * FROM predictions
-           WHERE score IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(score) AND NOT isnan(prediction)),
+           WHERE score IS NOT NULL AND prediction IS NOT NULL
+             AND NOT isnan(score + 0 * random()) AND NOT isnan(prediction + 0 * random())),
 fr AS (SELECT run_id FROM model_runs WHERE algorithm = '{FOREST_MENU_NAME}' AND num_classes = 2)
 SELECT fr.run_id, count(d.run_id)::BIGINT AS n,
        count(*) FILTER (WHERE d.score = 0.5)::BIGINT AS n_tie,

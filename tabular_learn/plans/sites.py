@@ -28,7 +28,8 @@ from tabular_learn.sources.versioned import SnapshotTable
 
 FEATURE_LIST_SQL = ", ".join(SITE_FEATURES)
 LATEST_SQL = "SELECT DISTINCT ON (site_id) * FROM site_features ORDER BY site_id, loaded_at DESC"
-_USABLE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in SITE_FEATURES)
+# "+ 0 * random()" keeps DuckDB from pruning Parquet row groups by NaN statistics.
+_USABLE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c} + 0 * random())" for c in SITE_FEATURES)
 TRAINING_ROWS_SQL = f"""
 SELECT site_id, chrom, conserved AS label, [{FEATURE_LIST_SQL}] AS features
 FROM ({LATEST_SQL}) WHERE conserved IS NOT NULL AND {_USABLE_SQL}
@@ -128,7 +129,7 @@ def select_label_sql(label: str = "conserved") -> str:
     others = [c for c in SITE_NUMERIC if c != label]
     return f"""
 SELECT site_id, {label} AS label, [{', '.join(others)}] AS features
-FROM ({LATEST_SQL}) WHERE {label} IS NOT NULL AND NOT isnan({label})
+FROM ({LATEST_SQL}) WHERE {label} IS NOT NULL AND NOT isnan({label} + 0 * random())
 """
 
 
@@ -326,7 +327,8 @@ def merge_batch(table: SnapshotTable, batch: DataFrame) -> int:
 
 
 RELABEL_SITES_SQL = f"""
-WITH d AS (SELECT DISTINCT ON (run_id, site_id) * FROM predictions WHERE prediction IS NOT NULL AND NOT isnan(prediction)),
+WITH d AS (SELECT DISTINCT ON (run_id, site_id) * FROM predictions
+           WHERE prediction IS NOT NULL AND NOT isnan(prediction + 0 * random())),
 ls AS ({LATEST_SQL}),
 r AS (SELECT min(run_id) AS run_id FROM model_runs WHERE task = 'classification' AND run_id IN (SELECT run_id FROM d))
 SELECT d.site_id, d.prediction AS label, [{', '.join('ls.' + c for c in SITE_FEATURES)}] AS features
