@@ -54,3 +54,14 @@ def test_regression_recovers_a_line(spark):
     result = api.train_and_evaluate(df, "y", algorithm="linear model for regression", key="x")
     r = result.metrics.first()
     assert r["mse"] < 1e-12 and math.isclose(r["r2"], 1.0)
+
+
+def test_holdout_binds_test_by_position_and_checks_width(spark):
+    train = spark.createDataFrame([(float(i % 2), float(i % 2) * 10 + (i % 3)) for i in range(200)], "y double, x double")
+    test = spark.createDataFrame([(1.0, 11.0), (0.0, 1.0)], "Y double, X double")  # other names, same layout
+    result = api.train_and_evaluate(train, "y", test=test, num_trees=3)
+    m = result.metrics.first()
+    assert m["n_test"] == 2 and m["test_error"] == 0.0
+    wide = spark.createDataFrame([(1.0, 11.0, 5.0)], "a double, b double, c double")
+    with pytest.raises(ValueError):
+        api.train_and_evaluate(train, "y", test=wide)
