@@ -29,32 +29,47 @@ _PIECE = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _anchors(data: np.ndarray, length: int, gram: int) -> np.ndarray:
-    """For each place, the smallest hash of the ``gram``-byte strings in the next ``length`` bytes."""
-    have, total = 0, None
-    power, width = mixed(data.astype(np.uint64) + _ODD), 1
-    while True:  # hashes of 1, 2, 4, .. bytes, joined to one of ``gram`` bytes
+def _least(values: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of each ``window`` neighbours."""
+    width = 1
+    while 2 * width <= window:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    rest = window - width
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """Hashes of all ``gram``-byte strings, joined from those of 1, 2, 4, .. bytes."""
+    power, width, have, total = mixed(data.astype(np.uint64) + _ODD), 1, 0, None
+    while True:
         if gram & width:
             total = power if total is None else total[: len(power) - have] * _ODD + power[have:]
             have += width
         if have == gram:
-            break
+            return mixed(total)
         power = mixed(power[:-width] * _ODD + power[width:])
         width *= 2
-    least, width, window = mixed(total), 1, length - gram + 1
-    while 2 * width <= window:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    rest = window - width
-    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
 
 
-def _stretches(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+def _close_pairs(grams: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Anchors that occur twice so close together that a stretch may repeat itself."""
+    window = len(grams) - len(anchor) + 1
+    edge = np.zeros(window - 1, dtype=np.uint64)
+    used = np.flatnonzero(~_least(~np.concatenate([edge, anchor, edge]), window) == grams)
+    value = grams[used]
+    return value[1:][(value[1:] == value[:-1]) & (np.diff(used) < window)]
+
+
+def _stretches(
+    data: np.ndarray, bounds: np.ndarray, length: int, gram: int, anchor: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """Anchor, text, and first and last start of the strings of each stretch (places in ``data``)."""
     empty = np.zeros(0, dtype=np.int64)
     if len(data) < length:
         return empty.astype(np.uint64), empty, empty, empty
-    anchor = _anchors(data, length, gram)
+    if anchor is None:
+        anchor = _least(_gram_hashes(data, gram), length - gram + 1)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(anchor)]
     whole = np.arange(len(anchor)) + length <= bounds[1:][text]
     new = np.ones(len(anchor), dtype=bool)
@@ -72,9 +87,11 @@ def _sieve(texts: DataFrame, length: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", _PIECE):
-                anchor, _, first, last = _stretches(*text_buffer(piece.column(0)), length, GRAM)
-                own = anchor[last - first > length - GRAM]  # holds its anchor twice, so it may repeat itself
-                anchor, n = np.unique(np.append(anchor, own), return_counts=True)
+                data, bounds = text_buffer(piece.column(0))
+                grams = _gram_hashes(data, GRAM)
+                anchor = _least(grams, length - GRAM + 1)
+                own = _close_pairs(grams, anchor)
+                anchor, n = np.unique(np.append(_stretches(data, bounds, length, GRAM, anchor)[0], own), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
     counts = texts.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
@@ -250,8 +267,9 @@ def repeated_passages(docs: DataFrame, length: int = 200, text_column: str = "te
     found = stored(_candidates(texts, length), "stretches")
     distinct = found.groupBy("anchor", "bytes").agg(F.count("*").alias("n"))
     distinct = stored(distinct.select("anchor", "bytes", "n", seg, F.lit(0).cast("bigint").alias("offset")), "distinct-stretches")
-    by_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum(F.octet_length("bytes")).alias("size"), F.max(F.octet_length("bytes")).alias("longest"))
-    shared = distinct.join(by_anchor.where((F.col("forms") > 1) | (F.col("longest") > 2 * length - GRAM)), "anchor")
+    by_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum(F.octet_length("bytes")).alias("size"))
+    # a stretch that is alone may still repeat itself; one that occurs twice as it is needs no search
+    shared = distinct.join(by_anchor, "anchor").where("forms > 1 or n = 1")
     hot = F.col("size") > HOT_BYTES
     own = ["anchor", "bytes", "seg", "offset"]
     apart = _compare(shared.where(~hot).select(own).union(_split(shared.where(hot).select(own), length)), length)
