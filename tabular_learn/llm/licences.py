@@ -32,7 +32,8 @@ TEMPLATES = {
 #: Only lines that match this are compared with the templates.
 TELLING = "(?i)licen[sc]|rights reserved|redistribution|creative commons|public license"
 MIN_COSINE = 0.8
-#: A file whose notice makes up this share of its words speaks for its folder.
+#: A file speaks for its folder if it has such a name, or if its notice makes up this share of its words.
+LICENCE_FILE_NAMES = "(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 LICENCE_FILE_SHARE = 0.5
 
 
@@ -95,7 +96,7 @@ def file_licences(files: DataFrame) -> DataFrame:
     former nothing to inherit from either. Among equally good notices the last name wins.
     """
     own = stored(notices(files.select("path", "text").where("path is not null")), "notices")
-    speaks = own.where(F.col("share") >= LICENCE_FILE_SHARE)
+    speaks = own.where((F.col("share") >= LICENCE_FILE_SHARE) | F.col("path").rlike(LICENCE_FILE_NAMES))
     licensed = speaks.groupBy(_parent(F.col("path")).alias("above")).agg(F.max(F.struct("cosine", "licence"))["licence"].alias("folder_licence"))
     folders = files.where("path is not null").select(_parent(F.col("path")).alias("folder")).distinct()
     parts = F.split("folder", "/")
