@@ -146,7 +146,7 @@ def _index(docs: DataFrame, windows: Windows) -> Index:
 
 def _occurrences(index: Index, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word places at which windows begin, and the windows."""
-    starts, found = [], []
+    starts, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for shingles in _document_shingles(words, index.with_single):
         at, key = index.lookup(shingles)
         for i in range(0, len(at), 1 << 16):
