@@ -95,11 +95,11 @@ def _sieve(texts: DataFrame, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
     counts = texts.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("anchor", 64 - SIEVE_BITS)
+    bit = F.col("anchor").bitwiseAND((1 << SIEVE_BITS) - 1)  # anchors are small numbers: only their low bits are even
     marks = (
         counts.where("n > 1")
         .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - SIEVE_BITS}) & 63 as int))")).alias("bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
         .toArrow()
     )
     words = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.int64)
@@ -117,7 +117,7 @@ def _candidates(texts: DataFrame, length: int) -> DataFrame:
             for piece in pieces(batch, "text", _PIECE):
                 data, bounds = text_buffer(piece.column("text"))
                 anchor, text, first, last = _stretches(data, bounds, length, GRAM)
-                bit = anchor >> np.uint64(64 - SIEVE_BITS)
+                bit = anchor & np.uint64((1 << SIEVE_BITS) - 1)
                 some = np.flatnonzero(marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
