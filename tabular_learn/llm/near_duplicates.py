@@ -23,8 +23,8 @@ from tabular_learn.llm.words import NOT_SPACE, hashed_words, mixed, pieces
 
 BANDS, ROWS = 32, 5  # a pair that is 80% alike meets in no band once in 300,000 times
 POSITIONS = 1 << 22
-STAR_ROUNDS = 4
-_BLOCK = 2048
+STAR_ROUNDS = 2
+_BLOCK, _GROUP = 2048, 1024
 
 
 @lru_cache(maxsize=1)
@@ -128,8 +128,8 @@ def near_duplicates(
 
     Documents with equal sets form one class, which takes part once. In each shared band one
     document is compared with all others of the band, then leaves it; bands whose documents are all
-    connected need no more comparisons. What is left after a few such rounds is compared pair by
-    pair, across components only. No link between different texts is skipped within a band.
+    connected need no more comparisons. What is left after a few such rounds is compared inside tasks,
+    across components only. No link between different texts is skipped within a band.
 
     A null or wordless text has no shingles and is linked with nothing. Rows without an id are kept
     and linked with nothing; rows that repeat an id count as one document. Other columns are
@@ -160,34 +160,71 @@ def near_duplicates(
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) that connect all documents which any links within bands connect."""
-    order = F.xxhash64("id", "bucket")
     links = None
     for turn in range(STAR_ROUNDS + 1):
         if links is not None:
-            grouped = components(links)
-            members = members.drop("component").join(grouped, "id", "left")
+            members = members.drop("component").join(components(links), "id", "left")
         own = F.coalesce("component", "id") if links is not None else F.col("id")
         members = members.withColumn("component", own)
-        mixed_bands = members.groupBy("bucket").agg(
+        bands = members.groupBy("bucket").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.max_by(F.struct("id", "component"), F.struct(F.col("component"), order) if turn else order).alias("star"),
+            F.count("*").alias("n"),
+            F.max_by(F.struct("id", "component"), F.xxhash64("id", "bucket")).alias("star"),
         )
-        open_bands = mixed_bands.where("low < high").select("bucket", "star")
-        members = stored(members.join(open_bands, "bucket"), "open-bands")
+        members = stored(members.join(bands.where("low < high").select("bucket", "n", "star"), "bucket"), "open-bands")
         if members.isEmpty():
             break
         if turn < STAR_ROUNDS:
             pairs = members.where("component != star.component").select(F.col("star.id").alias("a"), F.col("id").alias("b"))
-            members = members.where("id != star.id").drop("star")
+            new = _alike(pairs.distinct(), sets, percent)
+            members = members.where("id != star.id").drop("star", "n")
         else:
-            other = members.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = members.join(other, "bucket").where("component < other").select(F.col("id").alias("a"), "b")
-        new = stored(_alike(pairs.distinct(), sets, percent), "verified-links")
+            new = _rest(members, sets, percent)
+        new = stored(new, "verified-links")
         links = new if links is None else links.union(new)
     return links
 
 
+def _rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of each open band, found inside tasks.
+
+    A band is cut into blocks of ``_GROUP`` documents, and each two blocks meet in a task of their
+    own, so no task holds more than two. Only links that join components leave a task.
+    """
+    blocks = F.ceil(F.col("n") / _GROUP).cast("int")
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    placed = members.select("bucket", "id", "component", block.alias("block"), other.alias("other"))
+    meeting = placed.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component")
+    kind = members.schema["id"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, groups = table.column("id").to_pylist(), table.column("component").to_pylist()
+        lists = table.column("shingles").combine_chunks()
+        edges = lists.offsets.to_numpy().astype(np.int64)
+        values, sizes = lists.values.to_numpy(), np.diff(edges)
+        order = np.argsort(values, kind="stable")
+        ordered, owner = values[order], np.repeat(np.arange(len(ids)), sizes)[order]
+        number = {g: k for k, g in enumerate(dict.fromkeys(groups))}
+        label = np.array([number[g] for g in groups])
+        largest = np.bincount(label).argmax()
+        found = []
+        for i in np.flatnonzero(label != largest):
+            own = values[edges[i] : edges[i + 1]]
+            first, last = np.searchsorted(ordered, own), np.searchsorted(ordered, own, side="right")
+            many = last - first
+            at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(int(many.sum()))
+            both = np.bincount(owner[at], minlength=len(ids))
+            for j in np.flatnonzero(100 * both >= percent * (sizes[i] + sizes - both)):
+                if label[i] != label[j]:
+                    found.append((ids[i], ids[j]))
+                    label[label == label[i]] = label[j]
+        return pa.table({c: pa.array([f[k] for f in found], table.schema.field("id").type) for k, c in enumerate("ab")})
+
+    return meeting.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents over two-word shingles."""
     return near_duplicates(documents(spark, base_dir), width=2)
