@@ -48,7 +48,8 @@ class Windows:
                 lengths.append(np.full(len(view), size))
                 item.append(np.full(len(view), i))
         if not rows:
-            return cls(*(np.zeros(s, dtype=np.int64) for s in ((0, width), 0, (0, 2))), np.array(items, dtype=object))
+            none = np.zeros((0, 2), dtype=np.int64)
+            return cls(np.zeros((0, width), dtype=np.uint64), none[:, 0], none, np.array(items, dtype=object))
         words, which = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
         size = np.zeros(len(words), dtype=np.int64)
         size[which.ravel()] = np.concatenate(lengths)
