@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _DECIMAL = r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?"
 _HEX = r"0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?\d+[fFdD]?"
 _WORDS = r"NaN|Infinity|nan|inf"
-NUMBER_PATTERN = rf"^[+-]?({_WORDS}|{_DECIMAL}|{_HEX})$"
+NUMBER_PATTERN = rf"^[+-]?({_WORDS}|{_DECIMAL}|{_HEX})\z"
 
 
 def strip_line(line: Column) -> Column:

@@ -5,7 +5,9 @@ group to one task. When one group holds a large share of all rows (one model run
 holds a tenth of the scored rows here) that task becomes the whole job. This
 operator range-partitions on (group, order) instead, takes running sums inside
 each range partition, and adds an offset per (range partition, group) taken from
-a small table of per-partition totals. Rows with equal (group, order) always land
+a small table of per-partition totals. Range bounds come from a sample, so the
+partitioned rows are written once with their partition's number and both halves
+read that table: planned twice, they could be cut at different bounds. Rows with equal (group, order) always land
 in the same range partition, so callers should first aggregate to one row per
 (group, order) value.
 """
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabular_learn.sources import fs
+
 
 def running_totals(
     df: DataFrame,
@@ -36,6 +40,9 @@ def running_totals(
         if num_partitions
         else df.repartitionByRange(*keys, order)
     ).withColumn("_part", F.spark_partition_id())
+    path = fs.fresh_dir(df.sparkSession, "running-totals")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
 
     local_w = (
         Window.partitionBy("_part", *group_cols)

@@ -138,17 +138,24 @@ t AS (SELECT run_id, p, q,
       FROM s),
 a AS (SELECT run_id, sum(p) AS n_pos, sum(q) AS n_neg, sum(p * (below + q / 2.0)) AS area
       FROM t GROUP BY run_id)
-SELECT run_id, n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+SELECT r.run_id, coalesce(n_pos, 0)::BIGINT AS n_pos, coalesce(n_neg, 0)::BIGINT AS n_neg,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN area / (n_pos * n_neg) END AS auc
-FROM a
+FROM model_runs r LEFT JOIN a ON a.run_id = r.run_id
+WHERE r.task = 'classification'
 """
 
 
 def auc_predicted_class_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reported AUC: ROC area using the predicted class as the score."""
-    return cls.class_score_auc(classification_cells(spark, base_dir), ["run_id"]).select(
-        "run_id", F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), "auc"
-    )
+    _, model_runs = _load(spark, base_dir)
+    areas = cls.class_score_auc(classification_cells(spark, base_dir), ["run_id"])
+    return _with_uncounted(runs_of_task(model_runs, "classification"), areas)
+
+
+def _with_uncounted(runs: DataFrame, areas: DataFrame) -> DataFrame:
+    """ROC areas of all given runs: zero counts and no area where no row counts."""
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return runs.select("run_id").join(areas, "run_id", "left").select("run_id", count("n_pos"), count("n_neg"), "auc")
 
 
 # --- confusion --------------------------------------------------------------------------
@@ -343,17 +350,18 @@ s AS (SELECT run_id, score, count(*) FILTER (WHERE positive) AS p, count(*) FILT
 t AS (SELECT run_id, p, q, coalesce(sum(q) OVER (PARTITION BY run_id ORDER BY score
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
 a AS (SELECT run_id, sum(p) AS n_pos, sum(q) AS n_neg, sum(p * (below + q / 2.0)) AS area FROM t GROUP BY run_id)
-SELECT run_id, n_pos::BIGINT AS n_pos, n_neg::BIGINT AS n_neg,
+SELECT r.run_id, coalesce(n_pos, 0)::BIGINT AS n_pos, coalesce(n_neg, 0)::BIGINT AS n_neg,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN area / (n_pos * n_neg) END AS auc
-FROM a
+FROM model_runs r LEFT JOIN a ON a.run_id = r.run_id
+WHERE r.task = 'classification' AND r.num_classes = 2
 """
 
 
 def auc_score_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC area per binary run with the stored probability or vote share as score."""
-    return curves.roc_auc(_binary_counts(spark, base_dir), ["run_id"]).select(
-        "run_id", F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), "auc"
-    )
+    _, model_runs = _load(spark, base_dir)
+    binary = runs_of_task(model_runs, "classification").where("num_classes = 2")
+    return _with_uncounted(binary, curves.roc_auc(_binary_counts(spark, base_dir), ["run_id"]))
 
 
 def auc_binned_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
