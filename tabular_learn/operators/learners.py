@@ -4,8 +4,8 @@
 trees, depth 5, 32 bins, Gini, ``auto`` feature subsets, seed 12345, 2 classes).
 ``fit`` trains on a DataFrame with ``label`` and an array<double> ``features``
 column; ``predict`` adds ``prediction`` (forest classifiers vote one vote per
-tree). Training input is hash-partitioned on a row key and sorted inside each
-partition first: Spark's bagging and bin sampling draw per partition, so this
+tree). Trees' training input is hash-partitioned on a row key and sorted inside
+each partition first: Spark's bagging and bin sampling draw per partition, so this
 makes the same data, parameters and seed give the same model on any cluster.
 """
 
@@ -126,7 +126,7 @@ def build_estimator(s: Settings, features_col: str = "features_vec", label_col:
     raise ValueError(f"unknown learner {s.algorithm!r}")
 
 
-ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 200_000
 TREE_LEARNERS = ("random_forest", "boosted_trees")
 _MAX = 1.7976931348623157e308  # the largest finite double
 
@@ -144,7 +144,7 @@ def tree_safe(features: Column) -> Column:
 
 
 def partitions_for(n_rows: int) -> int:
-    """Partition count for training: one per million rows, from the data, not the session,
+    """Partition count for training trees, by ``ROWS_PER_PARTITION``: from the data, not the session,
     so the same data gives the same model whatever the cluster's settings."""
     return max(1, -(-int(n_rows) // ROWS_PER_PARTITION))
 
@@ -155,8 +155,8 @@ def training_partitions(df: DataFrame) -> int:
 
 def prepare(df: DataFrame, s: Settings, key_col: str | None = None, partitions: int | None = None) -> DataFrame:
     """Label with class-count metadata for classifiers, dense feature vector, and a
-    deterministic layout: hash-partitioned on ``key_col`` into a data-sized number of
-    partitions and sorted inside them."""
+    deterministic layout for trees, which sample: hash-partitioned on ``key_col`` into a data-sized
+    number of partitions and sorted inside them."""
     if s.learner in TREE_LEARNERS:
         df = df.withColumn("features", tree_safe(F.col("features")))
     out = with_vector(df)
@@ -164,7 +164,7 @@ def prepare(df: DataFrame, s: Settings, key_col: str | None = None, partitions:
         out = out.withColumn("label", nominal_label(F.col("label"), s.num_classes))
     else:
         out = out.withColumn("label", F.col("label").cast("double"))
-    if key_col:
+    if key_col and s.learner in TREE_LEARNERS:
         n = partitions or training_partitions(df)
         out = out.repartition(n, key_col).sortWithinPartitions(key_col)
     return out
@@ -174,7 +174,11 @@ def fit(train: DataFrame, s: Settings, key_col: str | None = None, n_rows: int |
     """Fit the learner of ``s`` on rows with ``label`` and array ``features``
     (``n_rows``, when known, saves counting the rows again)."""
     parts = partitions_for(n_rows) if n_rows is not None else None
-    return build_estimator(s).fit(prepare(train, s, key_col, partitions=parts))
+    model = build_estimator(s).fit(prepare(train, s, key_col, partitions=parts))
+    if s.learner == "naive_bayes":
+        # The fitted table has a row for each class that occurs, in this order.
+        model.classes = sorted(r[0] for r in train.select(F.col("label").cast("double")).distinct().collect())
+    return model
 
 
 def predict(
@@ -209,7 +213,8 @@ def naive_bayes_prediction(model: NaiveBayesModel, features: Column) -> Column:
 
     Written out as a column expression from the fitted (classes x features)
     parameters, so rows with NaN or negative values get a class instead of
-    failing the job; a NaN score never wins.
+    failing the job; a NaN score never wins. ``model.classes``, set by ``fit``, names the classes;
+    a model without it has the classes 0, 1, 2 and so on.
     """
     pi = model.pi.toArray().tolist()
     theta = model.theta.toArray().tolist()
@@ -219,4 +224,6 @@ def naive_bayes_prediction(model: NaiveBayesModel, features: Column) -> Column:
         for j, w in enumerate(theta[c]):
             total = total + F.element_at(features, j + 1) * F.lit(float(w))
         scores.append(total)
-    return argmax_first(F.array(*scores))
+    best = argmax_first(F.array(*scores))
+    classes = getattr(model, "classes", None)
+    return best if classes is None else F.element_at(F.array(*map(F.lit, classes)), best.cast("int") + 1)

@@ -4,21 +4,23 @@ An experiment names a training file, optionally a separate test file, a label
 column by header name, a menu algorithm and text parameters. Everything that
 touches file contents is a DataFrame job over ``tsv_lines`` restricted (by a
 semi join) to the files the requests reference; per-request decisions are joins
-against small per-file and per-label-column summaries. Only request metadata --
-one row per experiment -- and fitted models reach the driver.
+against small per-file and per-label-column summaries, each written once. Only
+request metadata -- one row per experiment -- and fitted models reach the driver.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_learn.functions.hashing import DEFAULT_SEED, random_side
-from tabular_learn.functions.numbers import is_whole
+from tabular_learn.functions.numbers import is_whole, parse_cells
 from tabular_learn.functions.text import labeled_point_text
 from tabular_learn.operators import classification as cls
 from tabular_learn.operators.features import without_position
@@ -40,6 +42,11 @@ RUN_SCHEMA = (
     "experiment_id bigint, n_rows bigint, n_train bigint, n_test bigint, test_error double, precision double, "
     "auc double, mse double, rmse double, mae double, r2 double"
 )
+PARAMS_SCHEMA = (
+    "experiment_id bigint, algorithm string, num_trees int, num_classes int, max_depth int, max_bins int, "
+    "impurity string, feature_subset_strategy string, seed bigint"
+)
+ERROR_SCHEMA = "experiment_id bigint, reason string, message string"
 
 
 # --- parameters -----------------------------------------------------------------------------
@@ -94,38 +101,45 @@ def resolve_params(requests: DataFrame) -> DataFrame:
 
 
 def settings_from(row) -> Settings:
-    """Training settings of one resolved request, falling back to defaults for nulls."""
-    alg = row["algorithm"]
-    regression_forest = alg == "Random Forest for Regression"
-    impurity = row["impurity"]
-    if regression_forest:
-        impurity = "variance"
-    elif impurity not in ("gini", "entropy"):
-        impurity = "gini"
-    return Settings(
-        algorithm=alg,
-        num_trees=row["num_trees"] or 10,
-        num_classes=row["num_classes"] or 2,
-        max_depth=row["max_depth"] if row["max_depth"] is not None else 5,
-        max_bins=row["max_bins"] or 32,
-        impurity=impurity,
-        feature_subset_strategy=row["feature_subset_strategy"] or "auto",
-        seed=row["seed"] if row["seed"] is not None else DEFAULT_SEED,
-    )
+    """Training settings of one resolved request; settings that don't apply to its algorithm keep
+    their defaults. Regression forests always use variance."""
+    given = {c: row[c] for c in ("num_trees", "num_classes", "max_depth", "max_bins", "feature_subset_strategy", "seed")}
+    classifier_forest = row["algorithm"] == "Random Forest for Classification"
+    impurity = row["impurity"].lower() if classifier_forest else None
+    return Settings(algorithm=row["algorithm"]).with_defaults(**given, impurity=impurity)
+
+
+def _obstacle() -> Column:
+    """What keeps a valid request from training, as (reason, message); null if nothing does."""
+    alg = F.col("algorithm")
+    forest, boosted = alg.isin(*FORESTS), alg.isin(*BOOSTED)
+    bayes, linear = alg == "Naive Bayes for Classification", alg.startswith("Linear model")
+    regression = alg.endswith("for Regression")
+
+    def outside(c: str, *allowed: str) -> Column:
+        return ~F.coalesce(F.lower(c).isin(*allowed), F.lit(False))
+
+    rules = [
+        ((forest | boosted) & ~F.coalesce(F.col("max_depth").between(0, 30), F.lit(False)), "bad_setting", "maxDepth must be a whole number from 0 to 30"),
+        ((forest | boosted) & ~F.coalesce(F.col("max_bins") >= 2, F.lit(False)), "bad_setting", "maxBins must be a whole number of 2 or more"),
+        ((forest | boosted) & F.col("seed").isNull(), "bad_setting", "seed must be a whole number"),
+        (forest & outside("feature_subset_strategy", "auto", "all", "sqrt", "log2", "onethird"), "bad_setting",
+         "featureSubsetStrategy must be auto, all, sqrt, log2 or onethird"),
+        (forest & ~regression & outside("impurity", "gini", "entropy"), "bad_setting", "impurity must be gini or entropy"),
+        (boosted & ~regression & (F.col("t_hi") > 1), "bad_label", "boosted trees tell two classes apart, but a label is neither 0 nor 1"),
+        (regression & ~F.col("t_finite"), "bad_label", "a label is NaN or infinite"),
+        ((bayes | linear) & ~F.col("t_features_finite"), "bad_feature", "a feature is NaN or infinite, which this learner can't use"),
+        (bayes & F.col("t_features_negative"), "bad_feature", "a feature is negative, which naive Bayes can't use"),
+    ]
+    return F.coalesce(*[F.when(c, F.struct(F.lit(r).alias("reason"), F.lit(m).alias("message"))) for c, r, m in rules])
 
 
 # --- the data of a set of requests ---------------------------------------------------------------
 
 class ExperimentData:
-    """Lazy views over the requests of ``experiments`` and the files they reference."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        base_dir: str,
-        parsed: DataFrame | None = None,
-        requests: DataFrame | None = None,
-    ):
+    """The requests of ``experiments`` and the files they reference."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, requests: DataFrame | None = None):
         self.spark = spark
         src = read_table(spark, base_dir, "experiments") if requests is None else requests
         self.requests = src.dropDuplicates(["experiment_id"])
@@ -135,16 +149,33 @@ class ExperimentData:
         ).distinct()
         self.lines = read_table(spark, base_dir, "tsv_lines").join(referenced, "file_id", "left_semi")
         self.resolved = resolve_params(self.requests)
-        self._parsed = parsed
+        self._facts: DataFrame | None = None
+        self._validated: DataFrame | None = None
 
-    def parsed(self) -> DataFrame:
-        """(file_id, line_no, values) of referenced files that have no bad line."""
-        if self._parsed is None:
-            self._parsed = tsv.parsed_rows(tsv.classify_lines(self.lines))
-        return self._parsed
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        path = fs.fresh_dir(self.spark, f"experiments/{name}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def facts(self) -> DataFrame:
-        return file_facts(self.lines)
+        """One row per referenced file, worked out once."""
+        if self._facts is None:
+            self._facts = self._written(file_facts(self.lines), "file-facts")
+        return self._facts
+
+    def parsed(self) -> DataFrame:
+        """(file_id, line_no, values) of referenced files that have no bad line."""
+        clean = self.facts().where("n_bad_lines = 0").select("file_id")
+        good = tsv.data_lines(self.lines.join(clean, "file_id", "left_semi"))
+        return good.select("file_id", "line_no", parse_cells(F.col("cells")).alias("values"))
+
+    def parsed_by_file(self) -> DataFrame:
+        """The parsed rows, written with a folder for each file: who asks for one file reads no other."""
+        path = fs.fresh_dir(self.spark, "experiments/parsed")
+        # Brings a file's rows together, but splits files that are larger than a task should be.
+        rows = self.spark.sql("SELECT /*+ REBALANCE(file_id) */ * FROM {rows}", rows=self.parsed())
+        rows.write.partitionBy("file_id").parquet(path)
+        return self.spark.read.schema("line_no bigint, values array<double>, file_id bigint").parquet(path)
 
     def bound(self) -> DataFrame:
         """Requests joined with resolved parameters, file facts and the label position."""
@@ -177,18 +208,31 @@ class ExperimentData:
             .select(F.col("test_file_id").alias("file_id"), "label_pos")
         ).distinct()
         vals = self.parsed().join(pairs, "file_id").select(
-            "file_id", "label_pos", F.element_at("values", F.col("label_pos") + 1).alias("v")
+            "file_id", "label_pos", F.element_at("values", F.col("label_pos") + 1).alias("v"),
+            without_position(F.col("values"), F.col("label_pos")).alias("features"),
         )
-        return vals.groupBy("file_id", "label_pos").agg(
-            F.min("v").alias("lo"), F.max("v").alias("hi"), F.bool_and(is_whole(F.col("v"))).alias("whole")
+
+        def finite(x: Column) -> Column:
+            return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+        stats = vals.groupBy("file_id", "label_pos").agg(
+            F.min("v").alias("lo"), F.max("v").alias("hi"), F.bool_and(is_whole(F.col("v"))).alias("whole"),
+            F.bool_and(finite(F.col("v"))).alias("finite"),
+            F.bool_and(F.forall("features", finite)).alias("features_finite"),
+            F.bool_or(F.exists("features", lambda x: x < 0)).alias("features_negative"),
         )
+        return self._written(stats, "label-ranges")
 
     def validation(self) -> DataFrame:
-        """(experiment_id, status, reason) with the first failing check as reason."""
-        b = self.bound()
+        """(experiment_id, status, reason) with the first failing check as reason, how the files are
+        bound, and for valid requests the ``obstacle`` that their data or settings put to training."""
+        if self._validated is not None:
+            return self._validated
+        b = self._written(self.bound(), "bound-requests")
         stats = self.label_stats(b)
         ts = stats.select(F.col("file_id").alias("_tf"), F.col("label_pos").alias("_tp"),
-                          F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi"), F.col("whole").alias("t_whole"))
+                          F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi"), F.col("whole").alias("t_whole"),
+                          *[F.col(c).alias(f"t_{c}") for c in ("finite", "features_finite", "features_negative")])
         ss = stats.select(F.col("file_id").alias("_sf"), F.col("label_pos").alias("_sp"),
                           F.col("lo").alias("s_lo"), F.col("hi").alias("s_hi"), F.col("whole").alias("s_whole"))
         b = b.join(ts, (F.col("train_file_id") == F.col("_tf")) & (F.col("label_pos") == F.col("_tp")), "left").join(
@@ -227,26 +271,36 @@ class ExperimentData:
             .when(bad_param, F.lit("bad_param"))
             .when(bad_label, F.lit("bad_label"))
         )
-        return b.select(
+        validated = b.select(
             "experiment_id",
             F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
             reason.alias("reason"),
             "label_pos", "train_file_id", "test_file_id", "test_is_labelled",
             F.coalesce(F.col("seed"), F.lit(DEFAULT_SEED)).alias("split_seed"),
+            "t_n_data_lines", "s_n_data_lines", F.when(reason.isNull(), _obstacle()).alias("obstacle"),
         )
-
-    def staged(self, work_dir: str) -> tuple["ExperimentData", DataFrame]:
-        """Write the parsed rows and the validation once; return views over the written tables.
-
-        Jobs that run several actions over one experiment read these instead of
-        re-planning the validation each time, and the lineage is cut.
-        """
-        self.parsed().write.mode("overwrite").parquet(f"{work_dir}/parsed")
-        staged = ExperimentData.__new__(ExperimentData)
-        staged.__dict__.update(self.__dict__)
-        staged._parsed = self.spark.read.parquet(f"{work_dir}/parsed")
-        staged.validation().write.mode("overwrite").parquet(f"{work_dir}/validation")
-        return staged, self.spark.read.parquet(f"{work_dir}/validation")
+        self._validated = self._written(validated, "validation")
+        return self._validated
+
+    def checked(self) -> DataFrame:
+        """Every request with its validation, resolved settings, the rows it trains and tests on
+        (``n_train``, ``n_test``), and what keeps it from training, if anything."""
+        v = self.validation()
+        alone = v.where("status = 'ok' and test_file_id is null")
+        lines = self.parsed().select("file_id", "line_no").join(
+            alone.select("experiment_id", F.col("train_file_id").alias("file_id"), "split_seed"), "file_id"
+        )
+        split = lines.groupBy("experiment_id").agg(
+            F.count_if(split_side(lines) == "train").alias("n_1"), F.count_if(split_side(lines) == "test").alias("n_2")
+        )
+        counted = v.join(split, "experiment_id", "left").withColumns({
+            "n_train": F.when(F.col("status") == "ok", F.coalesce("n_1", "t_n_data_lines")),
+            "n_test": F.when(F.col("status") == "ok", F.coalesce("n_2", "s_n_data_lines", F.lit(0))),
+        })
+        no_rows = F.struct(F.lit("no_rows").alias("reason"), F.lit("the split leaves no row to train on").alias("message"))
+        obstacle = F.coalesce("obstacle", F.when(F.col("n_train") == 0, no_rows))
+        counted = counted.withColumn("obstacle", obstacle).drop("n_1", "n_2", "t_n_data_lines", "s_n_data_lines")
+        return self._written(counted.join(self.resolved, "experiment_id"), "checked-requests")
 
     def ok(self) -> DataFrame:
         return self.validation().where(F.col("status") == "ok")
@@ -322,276 +376,283 @@ def experiment_label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def experiment_failures(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid requests that can't be trained, with the reason and what to correct.
+
+    Found from settings and data before any training; the list is written as a table.
+    """
+    out_dir = out_dir or fs.fresh_dir(spark, "experiment_failures")
+    found = ExperimentData(spark, base_dir).checked().where("obstacle is not null")
+    found.select("experiment_id", "algorithm", "obstacle.reason", "obstacle.message").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # --- jobs: one experiment -------------------------------------------------------------------------
 
 @dataclass
 class Outcome:
-    experiment_id: int
     settings: Settings
-    n_train: int
-    n_test: int
-    n_rows: int
     metrics: dict
     cells: DataFrame | None
-    predictions: DataFrame | None
+    predictions: DataFrame
 
 
 def _metrics(scored: DataFrame, task: str) -> tuple[dict, DataFrame | None]:
-    empty = dict(test_error=None, precision=None, auc=None, mse=None, rmse=None, mae=None, r2=None)
     usable = cls.usable_pairs(scored).withColumn("_g", F.lit(0))
     if task == "classification":
         cells = cls.confusion_cells(usable, ["_g"])
         err = cls.error_counts_from_cells(cells, ["_g"])
         auc = cls.class_score_auc(cells, ["_g"]).select("_g", "auc")
         row = err.join(auc, "_g", "left").first()
-        if row is not None and row["n"]:
-            e = row["n_wrong"] / row["n"]
-            empty.update(test_error=e, precision=1 - e, auc=row["auc"])
-        return empty, cells.drop("_g")
+        if row is None or not row["n"]:
+            return {}, cells.drop("_g")
+        error = row["n_wrong"] / row["n"]
+        return dict(test_error=error, precision=1 - error, auc=row["auc"]), cells.drop("_g")
     row = regression_metrics(usable, ["_g"]).first()
-    if row is not None and row["n"]:
-        empty.update(mse=row["mse"], rmse=row["rmse"], mae=row["mae"], r2=row["r2"])
-    return empty, None
-
-
-def run_experiment(
-    data: ExperimentData, experiment_id: int, validation: DataFrame | None = None, meta=None
-) -> Outcome:
-    """Train and evaluate one ok experiment: split 70/30 without a test file, else train on
-    all of the training file and score all of the test file. ``meta`` is the request's
-    validation row joined with its resolved parameters, when the caller has it."""
-    spark = data.spark
-    validation = data.validation() if validation is None else validation
-    ok = validation.where((F.col("experiment_id") == F.lit(experiment_id)) & (F.col("status") == "ok"))
-    if meta is None:
-        meta = ok.join(data.resolved, "experiment_id").first()
-    if meta is None:
-        raise ValueError(f"experiment {experiment_id} is not a valid request")
-    s = settings_from(meta)
-    train_all = data.training_rows(ok)
-    if meta["test_file_id"] is None:
-        sided = train_all.withColumn("side", split_side(train_all))
-        train = sided.where(F.col("side") == "train")
-        test = sided.where(F.col("side") == "test")
-        labelled = True
-    else:
-        train = train_all
-        test = data.test_rows(ok)
-        labelled = bool(meta["test_is_labelled"])
-    if meta["test_file_id"] is None:
-        by_side = {r["side"]: r["n"] for r in sided.groupBy("side").agg(F.count("*").alias("n")).collect()}
-        n_train, n_test = by_side.get("train", 0), by_side.get("test", 0)
-    else:
-        n_train, n_test = train.count(), test.count()
-    n_rows = n_train + n_test
-    model = fit(train.select("line_no", "label", "features"), s, key_col="line_no", n_rows=n_train)
-    scored_dir = fs.fresh_dir(spark, "experiment_scores")
-    predict(model, test.select("line_no", "label", "features"), s).select(
-        "line_no", "label", "prediction"
-    ).write.parquet(scored_dir)
-    scored = spark.read.parquet(scored_dir)
-    if not labelled:
-        return Outcome(experiment_id, s, n_train, n_test, n_rows, {}, None, scored.select("line_no", "prediction"))
-    metrics, cells = _metrics(scored, s.task)
-    return Outcome(experiment_id, s, n_train, n_test, n_rows, metrics, cells, scored)
-
-
-def _pick(validation: DataFrame, resolved: DataFrame, cond: Column) -> int:
-    row = validation.where(F.col("status") == "ok").join(resolved, "experiment_id").where(cond).agg(
-        F.min("experiment_id")
-    ).first()
-    if row is None or row[0] is None:
-        raise ValueError("no experiment matches")
-    return int(row[0])
-
-
-def _record(spark: SparkSession, out_dir: str, o: Outcome) -> None:
-    """Write the confusion cells and the parameters used for one experiment."""
+    if row is None or not row["n"]:
+        return {}, None
+    return {c: row[c] for c in ("mse", "rmse", "mae", "r2")}, None
+
+
+def train_and_test_rows(parsed: DataFrame, request) -> tuple[DataFrame, DataFrame]:
+    """(line_no, label, features) of both sides of one checked request, from its own files only."""
+    position = request["label_pos"]
+
+    def rows(file_id: int, labelled: bool = True) -> DataFrame:
+        label = F.element_at("values", position + 1) if labelled else F.lit(None).cast("double")
+        features = without_position(F.col("values"), F.lit(position)) if labelled else F.col("values")
+        own = parsed.where(F.col("file_id") == F.lit(file_id))
+        return own.select("line_no", label.alias("label"), features.alias("features"))
+
+    train = rows(request["train_file_id"])
+    if request["test_file_id"] is not None:
+        return train, rows(request["test_file_id"], request["test_is_labelled"])
+    ids = {c: F.lit(request[c]).cast("bigint") for c in ("split_seed", "experiment_id")}
+    sided = train.withColumns(ids)
+    return tuple(sided.where(split_side(sided) == side).drop(*ids) for side in ("train", "test"))
+
+
+def run_experiment(parsed: DataFrame, request) -> Outcome:
+    """Train and evaluate one row of ``checked``: on a 70/30 split without a test file, else on all
+    of the training file and all of the test file."""
+    s = settings_from(request)
+    train, test = train_and_test_rows(parsed, request)
+    model = fit(train, s, key_col="line_no", n_rows=request["n_train"])
+    scored_dir = fs.fresh_dir(parsed.sparkSession, "experiment_scores")
+    predict(model, test, s).select("line_no", "label", "prediction", "features").write.parquet(scored_dir)
+    scored = parsed.sparkSession.read.parquet(scored_dir)
+    if request["test_file_id"] is not None and not request["test_is_labelled"]:
+        return Outcome(s, {}, None, scored)
+    return Outcome(s, *_metrics(scored, s.task), scored)
+
+
+def _chosen(spark: SparkSession, base_dir: str, experiment_id: int | None, kind: str):
+    """The request to run and its files' parsed rows: the one asked for, or the lowest id of a kind."""
+    requests = read_table(spark, base_dir, "experiments")
+    if experiment_id is not None:
+        requests = requests.where(F.col("experiment_id") == F.lit(experiment_id))
+    data = ExperimentData(spark, base_dir, requests=requests)
+    request = data.checked().where("status = 'ok' and obstacle is null").where(kind).orderBy("experiment_id").first()
+    if request is None:
+        if experiment_id is not None:
+            raise ValueError(f"experiment {experiment_id} can't be run this way: it is not valid, or needs {kind}")
+        return None, None
+    ids = [request[c] for c in ("train_file_id", "test_file_id") if request[c] is not None]
+    return request, data._written(data.parsed().where(F.col("file_id").isin(ids)), "parsed")
+
+
+def _row(spark: SparkSession, schema: str, *values: dict) -> DataFrame:
+    """One row of ``schema`` from several dicts; what none of them has is null."""
+    found = {k: v for d in values for k, v in d.items()}
+    return spark.createDataFrame([tuple(found.get(c.split()[0]) for c in schema.split(", "))], schema)
+
+
+def _params_row(spark: SparkSession, experiment_id: int, s: Settings) -> DataFrame:
+    return _row(spark, PARAMS_SCHEMA, vars(s), {"experiment_id": experiment_id})
+
+
+def _run_and_report(spark: SparkSession, base_dir: str, experiment_id: int | None, kind: str, job: str) -> DataFrame:
+    request, parsed = _chosen(spark, base_dir, experiment_id, kind)
+    if request is None:
+        return spark.createDataFrame([], RUN_SCHEMA)
+    o, out = run_experiment(parsed, request), fs.fresh_dir(spark, job)
     if o.cells is not None:
-        o.cells.withColumn("experiment_id", F.lit(o.experiment_id)).write.mode("append").parquet(f"{out_dir}/cells")
-    _params_row(spark, o).write.mode("append").parquet(f"{out_dir}/params")
-
-
-def _params_row(spark: SparkSession, o: Outcome) -> DataFrame:
-    s = o.settings
-    return spark.createDataFrame(
-        [(o.experiment_id, s.algorithm, s.num_trees, s.num_classes, s.max_depth, s.max_bins, s.impurity,
-          s.feature_subset_strategy, int(s.seed))],
-        "experiment_id bigint, algorithm string, num_trees int, num_classes int, max_depth int, max_bins int, "
-        "impurity string, feature_subset_strategy string, seed bigint",
-    )
-
-
-def _report(spark: SparkSession, o: Outcome) -> DataFrame:
-    m = o.metrics
-    return spark.createDataFrame(
-        [(o.experiment_id, o.n_rows, o.n_train, o.n_test, m.get("test_error"), m.get("precision"), m.get("auc"),
-          m.get("mse"), m.get("rmse"), m.get("mae"), m.get("r2"))],
-        RUN_SCHEMA,
-    )
+        o.cells.write.parquet(f"{out}/cells")
+    _params_row(spark, request["experiment_id"], o.settings).write.parquet(f"{out}/params")
+    return _row(spark, RUN_SCHEMA, request.asDict(), o.metrics, {"n_rows": request["n_train"] + request["n_test"]})
 
 
 def split_experiment(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
-    """Run one single-file experiment end to end and report counts and metrics."""
-    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
-    eid = experiment_id if experiment_id is not None else _pick(v, data.resolved, F.col("test_file_id").isNull())
-    o = run_experiment(data, eid, v)
-    _record(spark, fs.fresh_dir(spark, "split_experiment"), o)
-    return _report(spark, o)
+    """Run one single-file experiment end to end and report counts and metrics.
+
+    Confusion cells and the settings used are written beside it. Without an id the lowest that fits
+    is taken; if there is none, the result is empty.
+    """
+    return _run_and_report(spark, base_dir, experiment_id, "test_file_id is null", "split_experiment")
 
 
 def holdout_experiment(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
-    """Run one two-file experiment: train on all of one file, test on all of the other."""
-    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
-    eid = experiment_id if experiment_id is not None else _pick(
-        v, data.resolved, F.col("test_file_id").isNotNull() & F.col("test_is_labelled")
-    )
-    o = run_experiment(data, eid, v)
-    _record(spark, fs.fresh_dir(spark, "holdout_experiment"), o)
-    return _report(spark, o)
+    """Like ``split_experiment``, for one that trains on all of one file and tests on all of another."""
+    return _run_and_report(spark, base_dir, experiment_id, "test_file_id is not null and test_is_labelled", "holdout_experiment")
 
 
-def relabel_test_file(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
+def relabel_test_file(
+    spark: SparkSession, base_dir: str, experiment_id: int | None = None, output_root: str | None = None
+) -> DataFrame:
     """Replace each test row's label by the model's prediction and save the test set as
-    labelled-point text in a folder named after the test file plus '_labelDirectory'
-    (under the session's checkpoint folder)."""
-    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
-    eid = experiment_id if experiment_id is not None else _pick(
-        v, data.resolved, F.col("test_file_id").isNotNull() & F.col("algorithm").isin(*CLASSIFIERS)
-    )
-    ok = v.where((F.col("experiment_id") == F.lit(eid)) & (F.col("status") == "ok"))
-    meta = ok.join(data.resolved, "experiment_id").join(
-        data.files, F.col("test_file_id") == F.col("file_id")
-    ).first()
-    s = settings_from(meta)
-    model = fit(data.training_rows(ok).select("line_no", "label", "features"), s, key_col="line_no")
-    scored = predict(model, data.test_rows(ok).select("line_no", "features"), s)
-    out = f"{fs.work_root(spark)}/{fs.PACKAGE_DIR}/relabel_test_file/run-{uuid.uuid4().hex}"
-    rows = scored.select("line_no", "prediction", "features",
-                         labeled_point_text(F.col("prediction"), F.col("features")).alias("text"))
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
-    table = spark.read.parquet(f"{out}/rows")
-    table.select("text").write.mode("overwrite").text(f"{out}/{meta['path'].lstrip('/')}_labelDirectory")
+    labelled-point text, under ``output_root`` at the test file's path plus '_labelDirectory'.
+
+    Without a root the text goes to a new folder under the session's checkpoint folder.
+    """
+    schema = "line_no bigint, prediction double, features array<double>, text string"
+    request, parsed = _chosen(spark, base_dir, experiment_id, "test_file_id is not null and algorithm like '%for Classification'")
+    if request is None:
+        return spark.createDataFrame([], schema)
+    scored = run_experiment(parsed, request).predictions
+    files = read_table(spark, base_dir, "tsv_files")
+    path = files.where(F.col("file_id") == F.lit(request["test_file_id"])).first()["path"]
+    work = fs.fresh_dir(spark, "relabel_test_file")
+    text = labeled_point_text(F.col("prediction"), F.col("features"))
+    scored.select("line_no", "prediction", "features", text.alias("text")).write.parquet(f"{work}/rows")
+    table = spark.read.parquet(f"{work}/rows")
+    table.select("text").write.text(f"{(output_root or work).rstrip('/')}/{path.lstrip('/')}_labelDirectory")
     return table
 
 
 def score_unlabeled_file(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
     """Predictions for every row of an unlabelled test file, written as a table."""
-    data, v = ExperimentData(spark, base_dir).staged(fs.fresh_dir(spark, "experiment_stage"))
-    eid = experiment_id if experiment_id is not None else _pick(
-        v, data.resolved, F.col("test_file_id").isNotNull() & ~F.col("test_is_labelled")
-    )
-    o = run_experiment(data, eid, v)
+    request, parsed = _chosen(spark, base_dir, experiment_id, "test_file_id is not null and not test_is_labelled")
+    if request is None:
+        return spark.createDataFrame([], "experiment_id bigint, line_no bigint, prediction double")
     out = fs.fresh_dir(spark, "score_unlabeled_file")
-    o.predictions.select(F.lit(eid).cast("bigint").alias("experiment_id"), "line_no", "prediction").write.mode(
-        "overwrite"
-    ).parquet(out)
+    eid = F.lit(request["experiment_id"]).cast("bigint").alias("experiment_id")
+    run_experiment(parsed, request).predictions.select(eid, "line_no", "prediction").write.parquet(out)
     return spark.read.parquet(out)
 
 
 # --- the batch entry point ------------------------------------------------------------------------
 
-def _write_one(df: DataFrame, table_dir: str, key: str) -> None:
-    """Write one experiment's rows into their own folder of a table, so concurrent
-    experiments never share a job's temporary output."""
-    df.write.mode("append").parquet(f"{table_dir}/e={key}")
+def _commit(df: DataFrame, table_dir: str, attempt: str) -> None:
+    """Add rows to a table in a folder of their own. Only attempts with a row in ``results`` count."""
+    df.write.parquet(f"{table_dir}/attempt={attempt}")
+
+
+def _recorded(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    schema = f"{schema}, attempt string"
+    if not fs.list_dirs(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir)
+
 
+def _results(spark: SparkSession, state: str) -> DataFrame:
+    return _recorded(spark, f"{state}/results", RESULT_SCHEMA).dropDuplicates(["experiment_id"])
 
-def _read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    if not fs.exists(spark, table_dir) or not fs.list_dirs(spark, table_dir):
-        return None
-    return spark.read.parquet(table_dir).drop("e")
+
+def _pages(rows: Iterator, size: int) -> Iterator[list]:
+    while page := list(islice(rows, size)):
+        yield page
 
 
 def experiment_batch(
     spark: SparkSession, base_dir: str, state_dir: str | None = None, parallelism: int | None = None
 ) -> DataFrame:
     """Run every submitted experiment once and record results, rejections, confusion cells,
-    parameters and unlabelled predictions under ``state_dir``.
-
-    Progress lives in the results table: a restart reads which experiment_ids
-    already have a committed result row and skips them, so nothing is run twice.
-    The parsed rows of all referenced clean files and the validation are written
-    once and shared by every experiment. Experiments run as concurrent Spark
-    jobs, each writing into its own folders; a failing experiment is recorded in
-    ``errors`` and the batch goes on.
+    settings and unlabelled predictions under ``state_dir``.
+
+    Each call takes up the requests without a recorded result, so it goes on after a stop and picks
+    up requests and files that came since. A request that its own settings or data keep from
+    training gets its row counts and an entry in ``errors``. Any other trouble is retried once, then
+    left for the next call; until then its row has counts but no metrics. Experiments run as
+    concurrent Spark jobs and don't stop each other.
     """
     state = state_dir or fs.stable_dir(spark, "experiment_batch", base_dir)
-    results_dir = f"{state}/results"
-    parsed_dir = f"{state}/parsed"
-    if not fs.exists(spark, f"{parsed_dir}/_SUCCESS"):
-        ExperimentData(spark, base_dir).parsed().write.mode("overwrite").parquet(parsed_dir)
-    data = ExperimentData(spark, base_dir, parsed=spark.read.parquet(parsed_dir))
-    v_dir = f"{state}/validation"
-    if not fs.exists(spark, f"{v_dir}/_SUCCESS"):
-        data.validation().write.mode("overwrite").parquet(v_dir)
-    validation = spark.read.parquet(v_dir)
-
-    done_table = _read_table(spark, results_dir)
-    todo = validation
-    if done_table is not None:
-        # Skip experiments with a committed result: an anti join, not a driver-side set.
-        todo = validation.join(done_table.select("experiment_id").distinct(), "experiment_id", "left_anti")
-    rejected = todo.where(F.col("status") == "rejected")
-    if not rejected.isEmpty():
-        _write_one(
-            rejected.select(
-                "experiment_id", "status", "reason",
-                *[F.lit(None).cast(t).alias(c) for c, t in (
-                    ("n_train", "bigint"), ("n_test", "bigint"), ("test_error", "double"), ("precision", "double"),
-                    ("auc", "double"), ("mse", "double"), ("rmse", "double"), ("mae", "double"), ("r2", "double"))]
-            ),
-            results_dir,
-            f"rejected-{uuid.uuid4().hex[:12]}",
-        )
-    pending_dir = fs.fresh_dir(spark, "experiment_batch_pending")
-    todo.where(F.col("status") == "ok").join(data.resolved, "experiment_id").write.parquet(pending_dir)
-
-    def run_one(meta) -> None:
-        eid = meta["experiment_id"]
-        metrics: dict = {}
-        n_train = n_test = None
-        try:
-            o = run_experiment(data, eid, validation, meta=meta)
-            if o.cells is not None:
-                _write_one(o.cells.withColumn("experiment_id", F.lit(eid).cast("bigint")), f"{state}/cells", str(eid))
-            _write_one(_params_row(spark, o), f"{state}/params", str(eid))
-            if o.predictions is not None and not o.metrics:
-                _write_one(
-                    o.predictions.select(F.lit(eid).cast("bigint").alias("experiment_id"), "line_no", "prediction"),
-                    f"{state}/predictions", str(eid),
-                )
-            metrics, n_train, n_test = o.metrics, o.n_train, o.n_test
-        except Exception as exc:  # recorded; one failing experiment must not stop the batch
-            _write_one(
-                spark.createDataFrame([(eid, str(exc)[:2000])], "experiment_id bigint, error string"),
-                f"{state}/errors", str(eid),
-            )
-        _write_one(
-            spark.createDataFrame(
-                [(eid, "ok", None, n_train, n_test, metrics.get("test_error"), metrics.get("precision"),
-                  metrics.get("auc"), metrics.get("mse"), metrics.get("rmse"), metrics.get("mae"), metrics.get("r2"))],
-                RESULT_SCHEMA,
-            ),
-            results_dir, str(eid),
-        )
-
-    if parallelism is None:
-        parallelism = min(16, max(2, spark.sparkContext.defaultParallelism))
-    # Request ids stream to the driver a page at a time; each page runs as concurrent jobs.
-    ids = spark.read.parquet(pending_dir).orderBy("experiment_id").toLocalIterator()
-    page: list = []
+    columns = [c.split()[0] for c in RESULT_SCHEMA.split(", ")]
+    requests = read_table(spark, base_dir, "experiments")
+    todo = requests.join(_results(spark, state).select("experiment_id"), "experiment_id", "left_anti")
+    if todo.isEmpty():
+        return _results(spark, state).select(columns)
+    data = ExperimentData(spark, base_dir, requests=todo)
+    checked = data.checked()
+    unmeasured = checked.select([c if c in checked.columns else F.lit(None).cast("double").alias(c) for c in columns])
+    stuck = checked.where("obstacle is not null").select("experiment_id", "obstacle.reason", "obstacle.message")
+    first = _new_attempt()
+    _commit(stuck, f"{state}/errors", first)
+    closed = checked.where("status = 'rejected' or obstacle is not null").select("experiment_id")
+    _commit(unmeasured.join(closed, "experiment_id", "left_semi"), f"{state}/results", first)
+    parsed = data.parsed_by_file()
+
+    def run_one(request) -> None:
+        for last in (False, True):
+            attempt, eid = _new_attempt(), request["experiment_id"]
+            try:
+                o = run_experiment(parsed, request)
+                own = F.lit(eid).cast("bigint").alias("experiment_id")
+                if o.cells is not None:
+                    _commit(o.cells.select(own, "label", "prediction", "n"), f"{state}/cells", attempt)
+                elif not o.metrics:
+                    _commit(o.predictions.select(own, "line_no", "prediction"), f"{state}/predictions", attempt)
+                _commit(_params_row(spark, eid, o.settings), f"{state}/params", attempt)
+                _commit(_row(spark, RESULT_SCHEMA, request.asDict(), o.metrics), f"{state}/results", attempt)
+                return
+            except Exception as exc:  # one experiment's trouble must not stop the others
+                trouble = {"experiment_id": eid, "reason": "interrupted", "message": str(exc)}
+                if last:
+                    _commit(_row(spark, ERROR_SCHEMA, trouble), f"{state}/errors", attempt)
+
+    parallelism = parallelism or min(16, max(2, spark.sparkContext.defaultParallelism))
+    ready = checked.where("status = 'ok' and obstacle is null").orderBy("experiment_id")
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for r in ids:
-            page.append(r)
-            if len(page) >= parallelism * 8:
-                list(pool.map(run_one, page))
-                page = []
-        list(pool.map(run_one, page))
-    results = _read_table(spark, results_dir)
-    if results is None:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return results.dropDuplicates(["experiment_id"]).select(*[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")])
+        for page in _pages(ready.toLocalIterator(), parallelism * 8):
+            list(pool.map(run_one, page))
+    done = _results(spark, state).select(columns)
+    return done.union(unmeasured.join(done.select("experiment_id"), "experiment_id", "left_anti"))
+
+
+def _new_attempt() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
+def experiment_confusion_cells(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Test rows per actual and predicted class of every classification experiment, as recorded by
+    the batch, which first runs what it has not run yet."""
+    state = state_dir or fs.stable_dir(spark, "experiment_batch", base_dir)
+    experiment_batch(spark, base_dir, state)
+    cells = _recorded(spark, f"{state}/cells", "experiment_id bigint, label double, prediction double, n bigint")
+    return cells.join(_results(spark, state).select("experiment_id", "attempt"), ["experiment_id", "attempt"]).drop("attempt")
+
+
+def experiment_report(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Test error, precision, AUC and the square confusion table of every classification experiment.
+
+    ``classes`` holds all labels and predictions that occur; ``confusion`` has a row for each actual
+    class and in it the count of each predicted one, both in that order.
+    """
+    state = state_dir or fs.stable_dir(spark, "experiment_batch", base_dir)
+    cells = experiment_confusion_cells(spark, base_dir, state)
+    tables = cells.groupBy("experiment_id").agg(
+        F.array_sort(F.array_union(F.collect_set("label"), F.collect_set("prediction"))).alias("classes"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct("label", "prediction"), "n"))).alias("counts"),
+    )
+
+    def count(label: Column, prediction: Column) -> Column:
+        pair = F.struct(label.alias("label"), prediction.alias("prediction"))
+        return F.coalesce(F.try_element_at("counts", pair), F.lit(0).cast("bigint"))
+
+    square = F.transform("classes", lambda a: F.transform("classes", lambda p: count(a, p)))
+    requests = read_table(spark, base_dir, "experiments").dropDuplicates(["experiment_id"])
+    labelled = requests.where("test_file_id is null or coalesce(test_labeled, true)")
+    used = _recorded(spark, f"{state}/params", PARAMS_SCHEMA).where(F.col("algorithm").isin(*CLASSIFIERS))
+    return (
+        _results(spark, state)
+        .join(used.select("experiment_id", "attempt", "algorithm"), ["experiment_id", "attempt"])
+        .join(labelled.select("experiment_id", F.trim("label_name").alias("label_name")), "experiment_id")
+        .join(tables, "experiment_id", "left")
+        .select(
+            "experiment_id", "algorithm", "label_name", "n_test", "test_error", "precision", "auc",
+            F.coalesce("classes", F.array().cast("array<double>")).alias("classes"),
+            F.coalesce(square, F.array().cast("array<array<bigint>>")).alias("confusion"),
+        )
+    )
 
 
 # --- reference SQL (DuckDB) for the request-level jobs ------------------------------------------

@@ -32,9 +32,16 @@ NAIVE_BAYES = Settings("Naive Bayes for Classification")
 SUPPORT_VECTOR = Settings(SVM, max_iter=100)
 
 
+def _written(split: DataFrame) -> DataFrame:
+    """Learners pass over their input many times; this works it out once."""
+    path = fs.fresh_dir(split.sparkSession, "learner_input")
+    split.write.parquet(path)
+    return split.sparkSession.read.parquet(path)
+
+
 def classification_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training view with ``side`` from the keyed split."""
-    return with_side(training_rows_view(spark, base_dir))
+    """Training view with ``side`` from the keyed split, written once."""
+    return _written(with_side(training_rows_view(spark, base_dir)))
 
 
 def regression_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def regression_split(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = latest.where(all_usable(cols)).select(
         "site_id", "chrom", F.col("phylop").alias("label"), feature_array(SITE_FEATURES).alias("features")
     )
-    return with_side(rows)
+    return _written(with_side(rows))
 
 
 def fit_and_score(split: DataFrame, s: Settings, votes_col: str | None = None):
@@ -120,7 +127,7 @@ def naive_bayes_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit(split.where(F.col("side") == "train"), NAIVE_BAYES, key_col="site_id")
     pi = model.pi.toArray().tolist()
     theta = model.theta.toArray().tolist()
-    rows = [(float(c), float(pi[c]), [float(x) for x in theta[c]]) for c in range(len(pi))]
+    rows = [(c, float(p), [float(x) for x in t]) for c, p, t in zip(model.classes, pi, theta)]
     return spark.createDataFrame(rows, "class double, log_prior double, log_theta array<double>")
 
 
@@ -204,7 +211,7 @@ def _fit_all(train: DataFrame, settings: list[tuple[str, Settings]], parallelism
         try:
             return name, s, fit(train, s, key_col="site_id"), None
         except Exception as exc:  # a learner that rejects the data is reported, not fatal
-            return name, s, None, str(exc)[:200]
+            return name, s, None, str(exc)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(run, settings))
@@ -222,9 +229,7 @@ def forest_param_grid(
     The split rows are written once to a work table; fits run as concurrent
     Spark jobs and all models score the test side in a single pass.
     """
-    work = fs.fresh_dir(spark, "forest_param_grid")
-    classification_split(spark, base_dir).write.parquet(work)
-    split = spark.read.parquet(work)
+    split = classification_split(spark, base_dir)
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     settings = [(f"{t}x{d}", FOREST.with_defaults(num_trees=t, max_depth=d)) for t in num_trees for d in max_depths]
@@ -255,9 +260,7 @@ COMPARED = (FOREST, BOOSTED, SUPPORT_VECTOR, LOGISTIC, NAIVE_BAYES)
 
 def algorithm_comparison_sites(spark: SparkSession, base_dir: str, parallelism: int = 3) -> DataFrame:
     """Every advertised classifier on the same keyed split: held-out error, precision and AUC."""
-    work = fs.fresh_dir(spark, "algorithm_comparison_sites")
-    classification_split(spark, base_dir).write.parquet(work)
-    split = spark.read.parquet(work)
+    split = classification_split(spark, base_dir)
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     fitted = _fit_all(train, [(s.algorithm, s) for s in COMPARED], parallelism)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabular_learn.plans.experiments import ExperimentData
 from tabular_learn.sources import fs
@@ -17,22 +16,23 @@ def experiment_request_stream(
 
     Resubmissions are dropped by streaming de-duplication on experiment_id. Each
     micro-batch is validated against the file catalogue and file lines, which are
-    fixed for the run, with the same rules as the batch validation. Results are
-    appended per micro-batch and read with one row per experiment_id, so a
-    replayed micro-batch cannot produce a second row.
+    fixed for the run, with the same rules as the batch validation. Decisions and
+    queue have a folder for each micro-batch, and a replayed micro-batch leaves
+    what is complete as it is, so nothing is decided or queued twice.
     """
     state = state_dir or fs.stable_dir(spark, "experiment_request_stream", base_dir)
     stream = source(spark, base_dir, "experiments", max_files_per_trigger).dropDuplicates(["experiment_id"])
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        v = ExperimentData(spark, base_dir, requests=batch).validation().select("experiment_id", "status", "reason")
-        v.write.mode("append").parquet(f"{state}/decisions")
-        queued = batch.join(v.where(F.col("status") == "ok").select("experiment_id"), "experiment_id", "left_semi")
-        queued.write.mode("append").parquet(f"{state}/queue")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decisions, queue = (f"{state}/{table}/batch={batch_id}" for table in ("decisions", "queue"))
+        if not fs.exists(spark, f"{decisions}/_SUCCESS"):
+            v = ExperimentData(spark, base_dir, requests=batch).validation()
+            v.select("experiment_id", "status", "reason").write.mode("append").parquet(decisions)
+        if not fs.exists(spark, f"{queue}/_SUCCESS"):
+            ok = spark.read.parquet(decisions).where("status = 'ok'").select("experiment_id")
+            batch.join(ok, "experiment_id", "left_semi").write.mode("append").parquet(queue)
 
     run_available(stream, f"{state}/checkpoint", handle)
     if not fs.exists(spark, f"{state}/decisions"):
         return spark.createDataFrame([], "experiment_id bigint, status string, reason string")
-    return spark.read.parquet(f"{state}/decisions").dropDuplicates(["experiment_id"])
+    return spark.read.parquet(f"{state}/decisions").drop("batch").dropDuplicates(["experiment_id"])

@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tabular_learn.plans import site_models
+from tabular_learn.operators.learners import Settings, fit, predict
+from tabular_learn.plans import experiments, site_models
 
 
 def _error_and_baseline(spark, sf, scored):
@@ -64,29 +65,24 @@ def test_tree_features_route_nan_like_infinity(spark):
 
 
 def test_experiment_forests_meet_the_baseline(spark, sf01):
-    import tempfile
-
-    from tabular_learn.plans import experiments as X
-
-    data, v = X.ExperimentData(spark, sf01).staged(tempfile.mkdtemp(prefix="tl-stage-"))
-    forests = v.where("status = 'ok'").join(data.resolved, "experiment_id").where(
-        "algorithm = 'Random Forest for Classification' AND test_is_labelled"
-    ).select("experiment_id", "test_file_id").collect()
-    checked = 0
+    data = experiments.ExperimentData(spark, sf01)
+    forests = data.checked().where(
+        "status = 'ok' AND obstacle IS NULL AND algorithm = 'Random Forest for Classification' AND test_is_labelled AND n_test >= 200"
+    ).collect()
+    parsed = data.parsed_by_file()
     for r in forests:
-        o = X.run_experiment(data, r["experiment_id"], v)
-        if o.n_test < 200:
-            continue
-        ok = v.where(F.col("experiment_id") == r["experiment_id"])
-        rows = data.training_rows(ok)
-        if r["test_file_id"] is None:
-            sided = rows.withColumn("side", X.split_side(rows))
-            train, test = sided.where("side = 'train'"), sided.where("side = 'test'")
-        else:
-            train, test = rows, data.test_rows(ok)
+        o = experiments.run_experiment(parsed, r)
+        train, test = experiments.train_and_test_rows(parsed, r)
+        assert (train.count(), test.count()) == (r["n_train"], r["n_test"])
         majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
         baseline = test.agg(F.avg((F.col("label") != majority).cast("double"))).first()[0]
         assert o.metrics["test_error"] <= baseline + 0.02
-        assert o.n_train + o.n_test == o.n_rows
-        checked += 1
-    assert checked >= 1
+    assert forests
+
+
+def test_naive_bayes_predicts_class_values(spark):
+    rows = [(i, float(i % 2 * 2), [9.0, 1.0] if i % 2 else [1.0, 9.0]) for i in range(40)]
+    df = spark.createDataFrame(rows, "k bigint, label double, features array<double>")
+    s = Settings("Naive Bayes for Classification", num_classes=3)
+    scored = predict(fit(df, s, key_col="k"), df, s)
+    assert scored.where("prediction != label").count() == 0

@@ -67,6 +67,54 @@ def test_experiment_batch_restart_repeats_nothing(spark, sf0001):
     assert all(x is None for r in rejected for x in r[3:])
 
 
+def test_experiment_batch_takes_new_requests_and_retries(spark, monkeypatch):
+    base, state = tempfile.mkdtemp(prefix="tl-base-"), tempfile.mkdtemp(prefix="tl-batch-")
+    body = "a\tb\ty\n" + "\n".join(f"{i % 7}\t{i % 3}\t{i % 2}" for i in range(60))
+    negative = "a\ty\n" + "\n".join(f"{-i}\t{i % 2}" for i in range(20))
+    lines_df(spark, {1: body, 2: negative}).write.parquet(f"{base}/tsv_lines.parquet")
+    spark.createDataFrame([(1, "/x/1.tsv"), (2, "/x/2.tsv"), (3, "/x/3.tsv")], "file_id bigint, path string").write.parquet(f"{base}/tsv_files.parquet")
+    schema = (
+        "experiment_id bigint, train_file_id bigint, test_file_id bigint, label_name string, algorithm string, "
+        "params array<struct<name string, value string>>, test_labeled boolean, submitted_at timestamp"
+    )
+    forest, bayes = "Random Forest for Classification", "Naive Bayes for Classification"
+
+    def submit(*requests):
+        rows = [(i, f, t, "y", a, p, labelled, None) for i, f, t, a, p, labelled in requests]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{base}/experiments.parquet")
+
+    def run():
+        rows = experiments.experiment_batch(spark, base, state_dir=state).collect()
+        assert len({r.experiment_id for r in rows}) == len(rows)
+        return {r.experiment_id: r for r in rows}
+
+    submit((1, 1, None, forest, [], None), (2, 2, None, bayes, [], None), (3, 1, None, forest, [("maxBins", "0")], None))
+    real, calls = experiments.fit, []
+
+    def lost_worker(*args, **kw):
+        calls.append(1)
+        if len(calls) <= 2:
+            raise RuntimeError("worker lost")
+        return real(*args, **kw)
+
+    monkeypatch.setattr(experiments, "fit", lost_worker)
+    first = run()  # experiment 1 fails twice and stays open, with its counts
+    assert first[1].test_error is None and first[1].n_train + first[1].n_test == 60
+    assert first[2].n_train + first[2].n_test == 20 and first[2].status == "ok" and first[2].test_error is None
+    lines_df(spark, {3: body}).write.mode("append").parquet(f"{base}/tsv_lines.parquet")
+    submit((4, 3, 1, forest, [], True), (5, 9, None, forest, [], None), (1, 1, None, forest, [], None))
+    second = run()
+    assert set(second) == {1, 2, 3, 4, 5} and second[5].reason == "missing_file"
+    assert second[1].test_error is not None and (second[4].n_train, second[4].n_test) == (60, 60) and len(calls) == 4
+    failures = {r.experiment_id: r.reason for r in experiments.experiment_failures(spark, base).collect()}
+    assert failures == {2: "bad_feature", 3: "bad_setting"}
+    report = {r.experiment_id: r for r in experiments.experiment_report(spark, base, state).collect()}
+    assert set(report) == {1, 4} and len(calls) == 4
+    for r in report.values():
+        assert sum(map(sum, r.confusion)) == r.n_test and len(r.confusion) == len(r.classes)
+        assert abs(sum(row[i] for i, row in enumerate(r.confusion)) / r.n_test - r.precision) < 1e-12
+
+
 def test_site_stream_keeps_newest_when_older_versions_arrive_late(spark, sf0001):
     from tabular_learn.plans.sites import site_latest_version
     from tabular_learn.streaming.sites import site_stream_ingest
