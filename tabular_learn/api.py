@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tabular_learn.functions.hashing import DEFAULT_SEED, keyed_bucket, side_of
 from tabular_learn.functions.numbers import strip_line
+from tabular_learn.functions.text import labeled_point_text
 from tabular_learn.operators import classification as cls
 from tabular_learn.operators.features import feature_array
 from tabular_learn.operators.learners import Settings, canonical_menu_name, fit, predict
 from tabular_learn.operators.regression import regression_metrics
-from tabular_learn.sources import tsv
+from tabular_learn.sources import fs, tsv
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
@@ -77,6 +78,7 @@ class Evaluation:
     metrics: DataFrame
     confusion: DataFrame | None
     params: DataFrame
+    confusion_table: DataFrame | None = None
 
 
 def _settings(algorithm: str, params: dict) -> Settings:
@@ -99,7 +101,8 @@ def train_and_evaluate(
     With ``key`` the split is the md5 bucket of that column, which no partitioning
     or rerun changes; without it Spark's seeded ``randomSplit`` is used. A test
     DataFrame is bound to the training features by name when it has them, else
-    by position.
+    by position. ``confusion`` has the pairs of classes that occur, and ``confusion_table``
+    the square table with a row of ``counts`` for each actual class.
     """
     s = _settings(algorithm, params)
     feats = list(features) if features is not None else [c for c in train.columns if c != label]
@@ -118,7 +121,8 @@ def train_and_evaluate(
             if len(test.columns) != len(train.columns):
                 raise ValueError("test width differs from training width")
             te = bind(test.toDF(*train.columns), label, feats)
-    model = fit(tr.select("label", "features"), s)
+    row_key = [F.col(f"`{key}`").alias("_key")] if key is not None else []
+    model = fit(tr.select("label", "features", *row_key), s, key_col="_key" if row_key else None)
     scored = predict(model, te, s)
     usable = cls.usable_pairs(scored).withColumn("_g", F.lit(0))
     if s.task == "classification":
@@ -129,17 +133,17 @@ def train_and_evaluate(
         metrics = err.join(auc, "_g", "left").select(
             F.col("n").cast("bigint").alias("n_test"), error.alias("test_error"), (1 - error).alias("precision"), "auc"
         )
-        confusion = cells.drop("_g")
+        confusion, table = cells.drop("_g"), cls.confusion_table(cells, ["_g"]).drop("_g")
     else:
         metrics = regression_metrics(usable, ["_g"]).drop("_g").withColumnRenamed("n", "n_test")
-        confusion = None
+        confusion = table = None
     spark = train.sparkSession
     params_df = spark.createDataFrame(
         [(s.algorithm, s.num_trees, s.num_classes, s.max_depth, s.max_bins, s.impurity, s.feature_subset_strategy, int(s.seed))],
         "algorithm string, num_trees int, num_classes int, max_depth int, max_bins int, impurity string, "
         "feature_subset_strategy string, seed bigint",
     )
-    return Evaluation(s, model, feats, scored.drop("features"), metrics, confusion, params_df)
+    return Evaluation(s, model, feats, scored.drop("features"), metrics, confusion, params_df, table)
 
 
 def score(result: Evaluation, df: DataFrame) -> DataFrame:
@@ -148,3 +152,16 @@ def score(result: Evaluation, df: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"columns missing for scoring: {missing}")
     return predict(result.model, bind(df, None, result.feature_names), result.settings).drop("features")
+
+
+def relabel(result: Evaluation, df: DataFrame, out_dir: str) -> DataFrame:
+    """Give every row the predicted label and save the rows as labelled-point text in a new folder.
+
+    A label column in ``df`` is ignored. Returns the saved text, one row per line.
+    """
+    scored = predict(result.model, bind(df, None, result.feature_names), result.settings)
+    work = fs.fresh_dir(df.sparkSession, "relabel")
+    scored.select("prediction", "features").write.parquet(work)
+    text = labeled_point_text(F.col("prediction"), F.col("features")).alias("value")
+    df.sparkSession.read.parquet(work).select(text).write.text(out_dir)
+    return df.sparkSession.read.text(out_dir)

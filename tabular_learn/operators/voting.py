@@ -7,8 +7,8 @@ most votes wins, ties go to the lowest class.
 Scoring makes one JVM model call per row that returns every tree's leaf index
 (Spark ML's ``leafCol``), then looks up each leaf's class in a small table read
 from the fitted model (leaves numbered in pre-order, as Spark numbers them) and
-counts votes with array folds. The plan stays the same size for 10 or 500
-trees, runs no Python, and needs no shuffle.
+counts votes with array folds. It runs no Python and needs no shuffle; the table
+grows with the number of trees and leaves.
 """
 
 from __future__ import annotations

@@ -65,3 +65,14 @@ def test_holdout_binds_test_by_position_and_checks_width(spark):
     wide = spark.createDataFrame([(1.0, 11.0, 5.0)], "a double, b double, c double")
     with pytest.raises(ValueError):
         api.train_and_evaluate(train, "y", test=wide)
+
+
+def test_relabel_and_square_confusion_table(spark, tmp_path):
+    rows = [(i, float(i % 10), float(i % 10 > 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k bigint, x double, y double")
+    result = api.train_and_evaluate(df, "y", features=["x"], key="k")
+    table = {r.actual: list(r.counts) for r in result.confusion_table.collect()}
+    n = result.metrics.first().n_test
+    assert set(table) == {0.0, 1.0} and table[0.0][1] == table[1.0][0] == 0 and sum(map(sum, table.values())) == n
+    text = {r.value for r in api.relabel(result, df.withColumn("y", F.lit(7.0)), str(tmp_path / "out")).collect()}
+    assert text == {f"({float(x > 5)},[{float(x)}])" for x in range(10)}
