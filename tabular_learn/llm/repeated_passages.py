@@ -6,6 +6,9 @@ anchor occurs twice travel, and each anchor's stretches meet in one place. There
 of all suffixes are derived from a Burrows-Wheeler transform: intervals of suffixes with a common
 prefix are extended backwards by one character at a time, breadth first, so common prefixes come out
 by increasing value, and the search stops at ``length``. Suffixes not yet told apart are repeats.
+
+Stretches of one anchor may be too many for one place, as those of a footer that millions of texts
+share are. Their strings are hashed one by one and counted instead, which splits over any number of tasks.
 """
 
 from __future__ import annotations
@@ -14,19 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_learn.llm.storage import documents, stored
 from tabular_learn.llm.words import mixed, pieces, text_buffer
 
-GRAM, FINE_GRAM = 64, 184
+GRAM = 64
 BLOCK_BYTES = 1 << 20
-#: An anchor whose stretches hold more than this is split by longer anchors.
+#: The strings of an anchor whose stretches hold more than this are counted by hash.
 HOT_BYTES = 4 << 20
 SIEVE_BITS = 26
 _PIECE = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SECOND = np.uint64(0xD1B54A32D192ED03)
 
 
 def _least(values: np.ndarray, window: int) -> np.ndarray:
@@ -39,9 +44,9 @@ def _least(values: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, gram: int, seed: np.uint64 = _ODD) -> np.ndarray:
     """Hashes of all ``gram``-byte strings, joined from those of 1, 2, 4, .. bytes."""
-    power, width, have, total = mixed(data.astype(np.uint64) + _ODD), 1, 0, None
+    power, width, have, total = mixed(data.astype(np.uint64) + seed), 1, 0, None
     while True:
         if gram & width:
             total = power if total is None else total[: len(power) - have] * _ODD + power[have:]
@@ -95,10 +100,14 @@ def _sieve(texts: DataFrame, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
     counts = texts.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return _bit_table(counts.where("n > 1"))
+
+
+def _bit_table(anchors: DataFrame) -> np.ndarray:
+    """Marks the low bits of every ``anchor``."""
     bit = F.col("anchor").bitwiseAND((1 << SIEVE_BITS) - 1)  # anchors are small numbers: only their low bits are even
     marks = (
-        counts.where("n > 1")
-        .groupBy(F.shiftright(bit, 6).alias("word"))
+        anchors.groupBy(F.shiftright(bit, 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
         .toArrow()
     )
@@ -107,6 +116,12 @@ def _sieve(texts: DataFrame, length: int) -> np.ndarray:
     return words.view(np.uint64)
 
 
+def _marked(marks: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Places of the anchors that a bit table marks."""
+    bit = anchor & np.uint64((1 << SIEVE_BITS) - 1)
+    return np.flatnonzero(marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+
+
 def _candidates(texts: DataFrame, length: int) -> DataFrame:
     """The stretches that pass the sieve: anchor, bytes, text key and place in the text."""
     sieve = texts.sparkSession.sparkContext.broadcast(_sieve(texts, length))
@@ -117,8 +132,7 @@ def _candidates(texts: DataFrame, length: int) -> DataFrame:
             for piece in pieces(batch, "text", _PIECE):
                 data, bounds = text_buffer(piece.column("text"))
                 anchor, text, first, last = _stretches(data, bounds, length, GRAM)
-                bit = anchor & np.uint64((1 << SIEVE_BITS) - 1)
-                some = np.flatnonzero(marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                some = _marked(marks, anchor)
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -215,7 +229,7 @@ def _repeats(stretches: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _compare(stretches: DataFrame, length: int) -> DataFrame:
-    """Repeated strings among the stretches of each anchor; ``seg`` and ``offset`` say where a stretch lies."""
+    """Repeated strings among the stretches of each anchor; ``seg`` names a stretch."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -223,8 +237,8 @@ def _compare(stretches: DataFrame, length: int) -> DataFrame:
 
         def done() -> pa.RecordBatch:
             owner, first, last = _repeats([h[1] for h in held], length)
-            seg, offset = (np.array([h[i] for h in held], dtype=np.int64)[owner] for i in (2, 3))
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (seg, first + offset, last + offset)], ["seg", "low", "high"])
+            seg = np.array([h[2] for h in held], dtype=np.int64)[owner]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (seg, first, last)], ["seg", "low", "high"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -236,23 +250,37 @@ def _compare(stretches: DataFrame, length: int) -> DataFrame:
         if held:
             yield done()
 
-    together = stretches.select("anchor", "bytes", "seg", "offset").repartition("anchor").sortWithinPartitions("anchor")
+    together = stretches.select("anchor", "bytes", "seg").repartition("anchor").sortWithinPartitions("anchor")
     return together.mapInArrow(search, "seg bigint, low bigint, high bigint")
 
 
-def _split(stretches: DataFrame, length: int) -> DataFrame:
-    """Cut stretches of very frequent anchors anew by longer, and so rarer, anchors."""
+def _count(stretches: DataFrame, length: int) -> DataFrame:
+    """What ``_compare`` finds, by counting the hashes (of 128 bits) of all strings."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, seg in zip(batch.column("bytes").to_pylist(), batch.column("seg").to_pylist()):
-                data = np.frombuffer(one, dtype=np.uint8)
-                anchor, _, first, last = _stretches(data, np.array([0, len(data)]), length, FINE_GRAM)
-                texts = pa.array([one[a : b + length] for a, b in zip(first, last)], pa.binary())
-                columns = [pa.array(anchor.view(np.int64)), texts, pa.array(np.full(len(first), seg)), pa.array(first)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "bytes", "seg", "offset"])
+    def strings(marks: Broadcast | None = None):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for piece in pieces(batch, "bytes", _PIECE):
+                    texts = piece.column("bytes").to_pylist()
+                    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+                    bounds = np.append(0, np.cumsum([len(t) for t in texts]))
+                    anchor, text, first, last = _stretches(data, bounds, length, length)
+                    some = np.arange(len(anchor)) if marks is None else _marked(marks.value, anchor)
+                    anchor, text, first, last = anchor[some], text[some], first[some], last[some]
+                    second = _gram_hashes(data, length, _SECOND)[first]
+                    columns = [pa.array(x) for x in (anchor.view(np.int64), second.view(np.int64), first - bounds[text], last - bounds[text])]
+                    yield pa.RecordBatch.from_arrays([*columns, piece.column("seg").take(pa.array(text))], ["anchor", "second", "low", "high", "seg"])
+
+        return stretches.select("bytes", "seg").mapInArrow(cut, "anchor bigint, second bigint, low bigint, high bigint, seg bigint")
 
-    return stretches.mapInArrow(cut, "anchor bigint, bytes binary, seg bigint, offset bigint")
+    size = F.col("high") - F.col("low") + 1
+    twice = strings().groupBy("anchor", "second").agg(F.sum(size).alias("n")).where("n > 1").select("anchor", "second")
+    twice = stored(twice, "frequent-strings")
+    marks = stretches.sparkSession.sparkContext.broadcast(_bit_table(twice))
+    before = F.sum(size).over(Window.partitionBy("seg").orderBy("low").rowsBetween(Window.unboundedPreceding, -1))
+    found = strings(marks).join(twice, ["anchor", "second"]).select("seg", "low", "high")
+    runs = found.withColumn("run", F.col("low") - F.coalesce(before, F.lit(0))).groupBy("seg", "run")  # neighbours agree on it
+    return runs.agg(F.min("low").alias("low"), F.max("high").alias("high")).select("seg", "low", "high")
 
 
 def repeated_passages(docs: DataFrame, length: int = 200, text_column: str = "text") -> DataFrame:
@@ -266,13 +294,14 @@ def repeated_passages(docs: DataFrame, length: int = 200, text_column: str = "te
     seg = F.xxhash64("anchor", "bytes").alias("seg")
     found = stored(_candidates(texts, length), "stretches")
     distinct = found.groupBy("anchor", "bytes").agg(F.count("*").alias("n"))
-    distinct = stored(distinct.select("anchor", "bytes", "n", seg, F.lit(0).cast("bigint").alias("offset")), "distinct-stretches")
+    distinct = stored(distinct.select("anchor", "bytes", "n", seg), "distinct-stretches")
     by_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum(F.octet_length("bytes")).alias("size"))
     # a stretch that is alone may still repeat itself; one that occurs twice as it is needs no search
     shared = distinct.join(by_anchor, "anchor").where("forms > 1 or n = 1")
-    hot = F.col("size") > HOT_BYTES
-    own = ["anchor", "bytes", "seg", "offset"]
-    apart = _compare(shared.where(~hot).select(own).union(_split(shared.where(hot).select(own), length)), length)
+    frequent = stored(shared.where(F.col("size") > HOT_BYTES).select("bytes", "seg"), "frequent-stretches")
+    apart = _compare(shared.where(F.col("size") <= HOT_BYTES), length)
+    if not frequent.isEmpty():
+        apart = apart.union(_count(frequent, length))
     equal = distinct.where("n > 1").select("seg", F.lit(0).cast("bigint"), (F.octet_length("bytes") - length).cast("bigint"))
     ranges = stored(apart.union(equal), "ranges")
     places = found.select(seg, "k1", "k2", "start").join(ranges, "seg")

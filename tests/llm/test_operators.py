@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tabular_learn.llm import repeated_passages
 from tabular_learn.llm.decontamination import benchmark_overlap
 from tabular_learn.llm.language import languages
 from tabular_learn.llm.licences import file_licences
@@ -123,8 +124,8 @@ def test_mixing(docs, empty, rows):
     assert mixed_documents(empty).count() == 0
 
 
-def test_repeated_passages(docs, empty, rows):
-    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
+def without_strings(texts):
+    """Id, size, removed bytes, removed runs and digest of the rest, by counting all 200-byte strings."""
     often = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
     expected = set()
     for i, t in texts:
@@ -134,11 +135,33 @@ def test_repeated_passages(docs, empty, rows):
                 gone[k : k + 200] = b"\1" * 200
         rest = bytes(c for c, g in zip(t, gone) if not g)
         expected.add((i, len(t), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(rest).hexdigest()))
+    return expected
+
+
+def test_repeated_passages(docs, empty, rows):
     found = without_repeats(docs).withColumn("rest", F.sha2("rest", 256)).collect()
-    assert len(found) == len(rows) and {tuple(r) for r in found} == expected
+    assert len(found) == len(rows) and {tuple(r) for r in found} == without_strings([(i, (t or "").encode()) for i, t, *_ in rows])
     assert without_repeats(empty).count() == 0
 
 
+def test_passage_shared_by_many_texts(spark, monkeypatch):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    footer = letters(230)
+    texts = [(i, letters(rng.randrange(300)) + footer + letters(rng.randrange(300))) for i in range(400)] + [(400, "ab" * 900), (401, letters(900))]
+    compare, sizes = repeated_passages._compare, []
+
+    def measured(stretches, length):
+        sizes.append(stretches.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).agg(F.max("size")).first()[0] or 0)
+        return compare(stretches, length)
+
+    monkeypatch.setattr(repeated_passages, "HOT_BYTES", 1500)
+    monkeypatch.setattr(repeated_passages, "_compare", measured)
+    found = without_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).withColumn("rest", F.sha2("rest", 256)).collect()
+    assert {tuple(r) for r in found} == without_strings([(i, t.encode()) for i, t in texts])
+    assert max(sizes) <= 1500  # what one task holds at once
+
+
 def test_token_counts(docs, empty, rows):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
