@@ -63,7 +63,7 @@ def _close_pairs(grams: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     edge = np.zeros(window - 1, dtype=np.uint64)
     used = np.flatnonzero(~_least(~np.concatenate([edge, anchor, edge]), window) == grams)
     value = grams[used]
-    return value[1:][(value[1:] == value[:-1]) & (np.diff(used) < window)]
+    return value[1:][(value[1:] == value[:-1]) & (np.diff(used) <= window)]
 
 
 def _stretches(

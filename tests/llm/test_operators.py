@@ -162,6 +162,13 @@ def test_passage_shared_by_many_texts(spark, monkeypatch):
     assert max(sizes) <= 1500  # what one task holds at once
 
 
+def test_line_repeated_in_one_text(spark):
+    rng = random.Random(4)
+    texts = [(n, ("".join(rng.choice("abcdefgh ") for _ in range(n)) + "\n") * 6) for n in (99, 135, 136, 137, 150)]
+    found = without_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).withColumn("rest", F.sha2("rest", 256)).collect()
+    assert {tuple(r) for r in found} == without_strings([(i, t.encode()) for i, t in texts])
+
+
 def test_token_counts(docs, empty, rows):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
