@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabular_learn.llm import repeated_passages
 from tabular_learn.llm.decontamination import benchmark_overlap
 from tabular_learn.llm.language import languages
-from tabular_learn.llm.licences import file_licences
+from tabular_learn.llm.licences import file_licences, licence_texts
 from tabular_learn.llm.mixing import mixed_documents
 from tabular_learn.llm.near_duplicates import near_duplicates
 from tabular_learn.llm.quality import judged_documents
@@ -209,3 +209,23 @@ def test_licences(spark):
     assert found == {
         "a/LICENSE": ("MIT", None), "a/b/c/x.py": ("MIT", "a"), "y.py": (None, None), None: (None, None), "a/z": ("MIT", "a"), "a/b/own.py": ("Apache-2.0", None),
     }
+
+
+def test_licence_texts_and_headers(spark):
+    gpl = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\nimport os\n"
+    texts = licence_texts()
+    files = {f"{name}/LICENSE": (text, name) for name, (text,) in texts.items()}
+    body = texts["MIT"][0][texts["MIT"][0].index("Permission") :]
+    files |= {
+        "1/LICENSE": ("MIT License", "MIT"),
+        "2/LICENSE": ("Apache License", "Apache-2.0"),
+        "3/LICENSE": ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+        "4/a.c": ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", "MIT OR Apache-2.0"),
+        "5/a.c": ("Copyright (c) 2020 Example Inc. All rights reserved.", "proprietary"),  # made up for this test
+        "6/COPYING": (body, "MIT"),
+        "7/a.py": (gpl + "x = 1\n" * 200, "GPL-2.0"),
+        "8/a.py": ("".join(f"# {line}\n" for line in texts["BSD-2-Clause"][0].split("\n")) + "x = 1\n" * 200, "BSD-2-Clause"),
+        "9/a.txt": ("A driving license is free of charge for the old.", None),
+    }
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.licence for r in file_licences(table).collect()} == {path: name for path, (_, name) in files.items()}
