@@ -13,4 +13,7 @@ Each module holds one operator over any table with a text column, and the job
 * ``repeated_passages``  -- long byte strings that occur more than once in the corpus
 * ``mixing``             -- copies per document that bring each source to its target weight
 * ``toxicity``           -- abusive terms, misspelt ones included, scored in their context
+* ``merkle_manifest``    -- digests that prove which rows a dataset holds
+* ``simhash``            -- groups of documents whose 64-bit fingerprints differ in a few bits
+* ``fill_in_middle``     -- texts cut and reordered for training a model to fill in their middle
 """
