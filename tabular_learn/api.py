@@ -53,7 +53,11 @@ def read_named(spark: SparkSession, path: str) -> DataFrame:
 
 def bind(df: DataFrame, label: str | None, features: Sequence[str] | None = None) -> DataFrame:
     """Add ``label`` (double) and ``features`` (array<double>, in column order), keeping the
-    other columns so predictions can be joined back. ``label=None`` binds features only."""
+    other columns so predictions can be joined back. ``label=None`` binds features only.
+
+    Columns that already have the name of an added one, or of the later ``prediction``, count as
+    features like any other, and then give way to it.
+    """
     cols = list(df.columns)
     if label is not None and label not in cols:
         raise ValueError(f"unknown label column {label!r}; columns are {cols}")
@@ -63,10 +67,11 @@ def bind(df: DataFrame, label: str | None, features: Sequence[str] | None = None
     missing = [c for c in feats if c not in cols]
     if missing:
         raise ValueError(f"unknown feature columns {missing}")
-    out = df
+    added = [feature_array(feats).alias("features")]
     if label is not None:
-        out = out.withColumn("label", F.col(f"`{label}`").cast("double"))
-    return out.withColumn("features", feature_array(feats))
+        added.append(F.col(f"`{label}`").cast("double").alias("label"))
+    replaced = {"features", "features_vec", "prediction"} | ({"label"} if label is not None else set())
+    return df.select(*(F.col(f"`{c}`") for c in cols if c not in replaced), *added)
 
 
 @dataclass
@@ -106,10 +111,11 @@ def train_and_evaluate(
     """
     s = _settings(algorithm, params)
     feats = list(features) if features is not None else [c for c in train.columns if c != label]
-    bound = bind(train, label, feats)
+    row_key = [] if key is None else ["_key"]
+    bound = bind(train if key is None else train.withColumn("_key", F.col(f"`{key}`")), label, feats)
     if test is None:
         if key is not None:
-            sided = bound.withColumn("_side", side_of(keyed_bucket(F.col(f"`{key}`"), seed)))
+            sided = bound.withColumn("_side", side_of(keyed_bucket(F.col("_key"), seed)))
             tr, te = sided.where("_side = 'train'").drop("_side"), sided.where("_side = 'test'").drop("_side")
         else:
             tr, te = bound.randomSplit([0.7, 0.3], seed)
@@ -121,9 +127,8 @@ def train_and_evaluate(
             if len(test.columns) != len(train.columns):
                 raise ValueError("test width differs from training width")
             te = bind(test.toDF(*train.columns), label, feats)
-    row_key = [F.col(f"`{key}`").alias("_key")] if key is not None else []
     model = fit(tr.select("label", "features", *row_key), s, key_col="_key" if row_key else None)
-    scored = predict(model, te, s)
+    scored = predict(model, te.drop("_key"), s)
     usable = cls.usable_pairs(scored).withColumn("_g", F.lit(0))
     if s.task == "classification":
         cells = cls.confusion_cells(usable, ["_g"])

@@ -76,3 +76,17 @@ def test_relabel_and_square_confusion_table(spark, tmp_path):
     assert set(table) == {0.0, 1.0} and table[0.0][1] == table[1.0][0] == 0 and sum(map(sum, table.values())) == n
     text = {r.value for r in api.relabel(result, df.withColumn("y", F.lit(7.0)), str(tmp_path / "out")).collect()}
     assert text == {f"({float(x > 5)},[{float(x)}])" for x in range(10)}
+
+
+def test_columns_named_like_the_added_ones(spark):
+    rows = [(float(i), float(i % 7), float(i % 3), float(i % 2)) for i in range(200)]
+    df = spark.createDataFrame(rows, "label double, features double, prediction double, target double")
+    row = api.bind(df, "target").first()
+    assert row["features"] == [0.0, 0.0, 0.0] and row["label"] == 0.0
+    last = api.bind(df, "target").where("label = 1").first()
+    assert last["features"] == [1.0, 1.0, 1.0]  # three features, and the target is none of them
+    for algorithm in ("random forest for classification", "linear model for classification"):
+        result = api.train_and_evaluate(df, "target", algorithm=algorithm, key="label")
+        assert result.feature_names == ["label", "features", "prediction"]
+        assert result.metrics.first()["test_error"] > 0.2  # the target can't be told from the others
+        assert api.score(result, df).where("prediction in (0, 1)").count() == 200
