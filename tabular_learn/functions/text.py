@@ -2,9 +2,9 @@
 
 Each number is the shortest decimal that reads back to the same double, with at
 least one digit after the point, written in scientific form (``1.0E-4``) below
-0.001 and from 10 million up. Python's ``repr`` gives the shortest digits; the
+0.001 and from 10 million up. Arrow and Python's ``repr`` give the shortest digits; the
 JVM's own double-to-text conversion on Java 17 does not always, so the text is
-built in an Arrow-batched pandas function. It only runs on the export path.
+built from whole Arrow columns. It only runs on the export path.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ import math
 import sys
 from decimal import Decimal
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -49,17 +51,23 @@ def java_double_text(x: float | None) -> str:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp10}"
 
 
-@F.pandas_udf(StringType())
-def _labeled_point_text(label: pd.Series, features: pd.Series) -> pd.Series:
-    out = []
-    for lab, feats in zip(label, features):
-        lab_text = java_double_text(None if pd.isna(lab) else float(lab))
-        if feats is None:
-            out.append(None)
-            continue
-        inner = ",".join(java_double_text(None if v is None else float(v)) for v in feats)
-        out.append(f"({lab_text},[{inner}])")
-    return pd.Series(out, dtype=object)
+def number_texts(values: pa.Array) -> pa.Array:
+    """``java_double_text`` of every value; Arrow writes all but the scientific and special forms."""
+    numbers = pc.fill_null(values, math.nan)
+    x = numbers.to_numpy(zero_copy_only=False)
+    texts = numbers.cast(pa.string())
+    texts = pc.if_else(pc.match_substring(texts, "."), texts, pc.binary_join_element_wise(texts, "0", "."))
+    others = ~((np.abs(x) >= 1e-3) & (np.abs(x) < 1e7) | (x == 0))
+    if others.any():
+        texts = pc.replace_with_mask(texts, pa.array(others), pa.array(map(java_double_text, x[others].tolist()), pa.string()))
+    return texts
+
+
+@F.arrow_udf(StringType())
+def _labeled_point_text(label: pa.Array, features: pa.Array) -> pa.Array:
+    lists = pa.ListArray.from_arrays(features.offsets, number_texts(features.values))
+    text = pc.binary_join_element_wise("(", number_texts(label), ",[", pc.binary_join(lists, ","), "])", "")
+    return pc.if_else(pc.is_null(features), None, text)
 
 
 def labeled_point_text(label: Column, features: Column) -> Column:

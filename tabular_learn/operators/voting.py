@@ -13,13 +13,14 @@ grows with the number of trees and leaves.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def vote_counts_of(votes: Column, num_classes: int) -> Column:
     """Per-class counts of an array of class votes, in one pass over the array."""
     zeros = F.array_repeat(F.lit(0), num_classes)
@@ -91,9 +92,9 @@ def leaf_classes(model: RandomForestClassificationModel) -> list[list[float]]:
     return tables
 
 
-def _table_literal(tables: list[list[float]]) -> Column:
-    inner = ", ".join("array(" + ", ".join(f"{x!r}D" for x in t) + ")" for t in tables)
-    return F.expr(f"array({inner})")
+def _constant_table(tables: list[list[float]]) -> Column:
+    """The table as one constant, so that the plan has the same size for any forest."""
+    return F.from_json(F.lit(json.dumps(tables)), "array<array<double>>")
 
 
 def hard_vote(
@@ -106,7 +107,7 @@ def hard_vote(
 ) -> DataFrame:
     """Add ``prediction_col`` by one vote per tree (and the per-class counts if asked)."""
     k = int(num_classes or model.numClasses)
-    table = _table_literal(leaf_classes(model))
+    table = _constant_table(leaf_classes(model))
     m = model.copy()
     m.setFeaturesCol(features_col)
     m.setLeafCol("_leaves")

@@ -1,10 +1,13 @@
 """Labelled-point text, one vote per tree, and the naive Bayes rule."""
 
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from tabular_learn.functions.text import java_double_text, labeled_point_text
+from tabular_learn.functions.text import java_double_text, labeled_point_text, number_texts
 from tabular_learn.operators.features import with_vector
 from tabular_learn.operators.learners import naive_bayes_prediction
 from tabular_learn.operators.voting import hard_vote, vote_counts, winner
@@ -25,6 +28,28 @@ def test_labeled_point_text(spark):
     assert df.select(labeled_point_text(F.col("label"), F.col("features"))).first()[0] == "(1.0,[7.0,1.0E-4])"
 
 
+def test_number_texts_equal_one_by_one():
+    rng = random.Random(1)
+    values = [rng.choice([1, -1]) * rng.random() * 10 ** rng.randrange(-9, 12) for _ in range(5000)]
+    values += [None, float("nan"), float("inf"), 0.0, -0.0, 5e-324, 1e-3, 0.001 - 1e-18, 1e7, 1e22, 1.0, 100.0]
+    assert number_texts(pa.array(values, pa.float64())).to_pylist() == [java_double_text(v) for v in values]
+
+
+def test_labeled_point_text_of_nulls(spark):
+    df = spark.createDataFrame([(None, [1.5, None]), (0.0, None), (2.0, [])], "label double, features array<double>").coalesce(1)
+    assert [r[0] for r in df.select(labeled_point_text(F.col("label"), F.col("features"))).collect()] == ["(NaN,[1.5,NaN])", None, "(2.0,[])"]
+
+
+def test_plan_does_not_grow_with_the_forest(spark):
+    rows = [(float((i * 13) % 3), [float(i % 7), float((i * 5) % 11), float((i * 3) % 13)]) for i in range(900)]
+    df = with_vector(spark.createDataFrame(rows, "label double, features array<double>"))
+    nodes = []
+    for trees, depth in ((2, 1), (40, 6)):
+        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featuresCol="features_vec").fit(df)
+        nodes.append(hard_vote(model, df)._jdf.queryExecution().analyzed().toString().count("array("))
+    assert nodes[0] == nodes[1]
+
+
 def test_vote_ties_go_to_the_lowest_class(spark):
     df = spark.createDataFrame([(1.0, 0.0, 1.0, 0.0), (2.0, 2.0, 1.0, 1.0), (0.0, 1.0, 2.0, 2.0)], "a double, b double, c double, d double")
     out = df.select(winner(vote_counts(["a", "b", "c", "d"], 3)).alias("p")).collect()
