@@ -15,4 +15,4 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming jobs with restartable checkpoints
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -10,6 +10,7 @@ request metadata -- one row per experiment -- and fitted models reach the driver
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,7 @@ from tabular_learn.operators import classification as cls
 from tabular_learn.operators.features import without_position
 from tabular_learn.operators.learners import MENU, Settings, fit, predict
 from tabular_learn.operators.regression import regression_metrics
+from tabular_learn.operators.versions import latest_versions
 from tabular_learn.plans.files import file_facts
 from tabular_learn.sources import fs, tsv
 from tabular_learn.sources.tables import read_table
@@ -545,7 +547,8 @@ def _recorded(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, state: str) -> DataFrame:
-    return _recorded(spark, f"{state}/results", RESULT_SCHEMA).dropDuplicates(["experiment_id"])
+    """The last record of every experiment."""
+    return latest_versions(_recorded(spark, f"{state}/results", RESULT_SCHEMA), "experiment_id", "attempt")
 
 
 def _pages(rows: Iterator, size: int) -> Iterator[list]:
@@ -559,26 +562,32 @@ def experiment_batch(
     """Run every submitted experiment once and record results, rejections, confusion cells,
     settings and unlabelled predictions under ``state_dir``.
 
-    Each call takes up the requests without a recorded result, so it goes on after a stop and picks
-    up requests and files that came since. A request that its own settings or data keep from
-    training gets its row counts and an entry in ``errors``. Any other trouble is retried once, then
-    left for the next call; until then its row has counts but no metrics. Experiments run as
-    concurrent Spark jobs and don't stop each other.
+    Each call takes up the requests that haven't run yet, so it goes on after a stop and picks up
+    requests and files that came since. A request that its own settings or data keep from
+    training gets its row counts and an entry in ``errors``. Such requests and rejected ones are
+    checked again by each call, and recorded anew once the outcome differs. Any other trouble is
+    retried once, then left for the next call; until then its row has counts but no metrics.
+    Experiments run as concurrent Spark jobs and don't stop each other.
     """
     state = state_dir or fs.stable_dir(spark, "experiment_batch", base_dir)
     columns = [c.split()[0] for c in RESULT_SCHEMA.split(", ")]
     requests = read_table(spark, base_dir, "experiments")
-    todo = requests.join(_results(spark, state).select("experiment_id"), "experiment_id", "left_anti")
+    known = _results(spark, state)
+    untrained = _recorded(spark, f"{state}/errors", ERROR_SCHEMA).select("experiment_id", "attempt")
+    ran = known.where("status = 'ok'").join(untrained, ["experiment_id", "attempt"], "left_anti")
+    todo = requests.join(ran, "experiment_id", "left_anti")
     if todo.isEmpty():
-        return _results(spark, state).select(columns)
+        return known.select(columns)
     data = ExperimentData(spark, base_dir, requests=todo)
     checked = data.checked()
     unmeasured = checked.select([c if c in checked.columns else F.lit(None).cast("double").alias(c) for c in columns])
     stuck = checked.where("obstacle is not null").select("experiment_id", "obstacle.reason", "obstacle.message")
-    first = _new_attempt()
-    _commit(stuck, f"{state}/errors", first)
     closed = checked.where("status = 'rejected' or obstacle is not null").select("experiment_id")
-    _commit(unmeasured.join(closed, "experiment_id", "left_semi"), f"{state}/results", first)
+    changed = data._written(unmeasured.join(closed, "experiment_id", "left_semi").subtract(known.select(columns)), "changed")
+    if not changed.isEmpty():
+        first = _new_attempt()
+        _commit(stuck.join(changed, "experiment_id", "left_semi"), f"{state}/errors", first)
+        _commit(changed, f"{state}/results", first)
     parsed = data.parsed_by_file()
 
     def run_one(request) -> None:
@@ -605,11 +614,13 @@ def experiment_batch(
         for page in _pages(ready.toLocalIterator(), parallelism * 8):
             list(pool.map(run_one, page))
     done = _results(spark, state).select(columns)
-    return done.union(unmeasured.join(done.select("experiment_id"), "experiment_id", "left_anti"))
+    waiting = unmeasured.join(ready, "experiment_id", "left_semi").join(done.where("status = 'ok'"), "experiment_id", "left_anti")
+    return done.join(waiting, "experiment_id", "left_anti").union(waiting)
 
 
 def _new_attempt() -> str:
-    return f"run-{uuid.uuid4().hex}"
+    """A name that sorts behind those of earlier attempts."""
+    return f"run-{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
 def experiment_confusion_cells(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

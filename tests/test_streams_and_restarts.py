@@ -113,6 +113,13 @@ def test_experiment_batch_takes_new_requests_and_retries(spark, monkeypatch):
     for r in report.values():
         assert sum(map(sum, r.confusion)) == r.n_test and len(r.confusion) == len(r.classes)
         assert abs(sum(row[i] for i, row in enumerate(r.confusion)) / r.n_test - r.precision) < 1e-12
+    # the file that request 5 lacked arrives
+    lines_df(spark, {9: body}).write.mode("append").parquet(f"{base}/tsv_lines.parquet")
+    spark.createDataFrame([(9, "/x/9.tsv")], "file_id bigint, path string").write.mode("append").parquet(f"{base}/tsv_files.parquet")
+    third = run()
+    assert third[5].status == "ok" and third[5].test_error is not None and len(calls) == 5
+    assert {i: third[i] for i in (1, 2, 3, 4)} == {i: second[i] for i in (1, 2, 3, 4)}
+    assert set(r.experiment_id for r in experiments.experiment_report(spark, base, state).collect()) == {1, 4, 5}
 
 
 def test_site_stream_keeps_newest_when_older_versions_arrive_late(spark, sf0001):
