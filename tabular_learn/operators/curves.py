@@ -169,6 +169,17 @@ def _bin_index(edges: Column, score: Column, size: int) -> Column:
     return F.aggregate(F.array(*[F.lit(x) for x in steps]), F.lit(0), advance)
 
 
+def place_among(starts: Column, value: Column) -> Column:
+    """How many of the ascending ``starts`` are not above ``value``, by binary search."""
+    bits = F.array(*[F.lit(1 << k) for k in reversed(range(31))])
+
+    def advance(found: Column, step: Column) -> Column:
+        inside = found <= F.size(starts) - step
+        return F.when(inside & (F.try_element_at(starts, F.when(inside, found + step).otherwise(1)) <= value), found + step).otherwise(found)
+
+    return F.aggregate(bits, F.lit(0), advance)
+
+
 def binned_auc(
     rows: DataFrame, group_cols: Sequence[str], max_bins: int = BINNED_AUC_MAX_BINS,
     accuracy: int = 100000,

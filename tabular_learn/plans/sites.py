@@ -22,9 +22,9 @@ from tabular_learn.operators.features import (
 )
 from tabular_learn.operators.versions import latest_versions
 from tabular_learn.sources import fs
+from tabular_learn.sources.bucketed import BucketedTable
 from tabular_learn.sources.tables import read_table
 from tabular_learn.sources.tsv import read_tsv
-from tabular_learn.sources.versioned import SnapshotTable
 
 FEATURE_LIST_SQL = ", ".join(SITE_FEATURES)
 LATEST_SQL = "SELECT DISTINCT ON (site_id) * FROM site_features ORDER BY site_id, loaded_at DESC"
@@ -301,12 +301,11 @@ def site_merge_upsert(
 ) -> DataFrame:
     """Merge site deliveries into a curated table keyed by site_id, newest version winning.
 
-    Deliveries are taken one calendar month of ``loaded_at`` at a time. Each merge
-    reduces (current table + batch) to the latest version per site and commits it
-    as a new snapshot, so re-running a batch changes nothing and a failed batch
-    leaves the previous snapshot in force. The final snapshot is returned.
+    Deliveries are taken one calendar month of ``loaded_at`` at a time. Each merge rewrites only the
+    buckets that its sites fall into, re-running a batch changes nothing, and a failed batch leaves
+    the table as it was. The final table is returned.
     """
-    table = SnapshotTable(spark, table_dir or fs.fresh_dir(spark, "site_merge_upsert"))
+    table = BucketedTable(spark, table_dir or fs.fresh_dir(spark, "site_merge_upsert"))
     src = batches if batches is not None else sites(spark, base_dir)
     month = F.date_trunc("month", F.col("loaded_at"))
     # Month starts only (a handful of rows); each batch is then a loaded_at range that
@@ -314,16 +313,8 @@ def site_merge_upsert(
     starts = [r[0] for r in src.select(month.alias("m")).distinct().orderBy("m").collect()]
     for start in starts:
         end = F.add_months(F.lit(start), 1).cast("timestamp")
-        batch = src.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < end))
-        merge_batch(table, batch)
-    return table.read()
-
-
-def merge_batch(table: SnapshotTable, batch: DataFrame) -> int:
-    """Merge one batch into the snapshot table; returns the committed snapshot number."""
-    current = table.read()
-    combined = batch if current is None else current.unionByName(batch)
-    return table.commit(latest_versions(combined))
+        table.merge(src.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < end)))
+    return table.read() if starts else src
 
 
 RELABEL_SITES_SQL = f"""

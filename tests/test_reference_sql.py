@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from tabular_learn.plans import experiments, files, runs, site_models, sites
+from tabular_learn.plans import experiments, files, run_studies, runs, site_models, sites
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
 from tabular_learn.streaming.sites import site_stream_ingest
@@ -30,6 +30,8 @@ CASES = [
     (runs.algorithm_leaderboard, runs.ALGORITHM_LEADERBOARD_SQL),
     (runs.vote_tie_check_by_run, runs.VOTE_TIE_CHECK_SQL),
     (runs.misclassified_sites_with_features, runs.MISCLASSIFIED_SITES_SQL),
+    (run_studies.stale_predictions, run_studies.STALE_PREDICTIONS_SQL),
+    (run_studies.run_pair_comparison, run_studies.RUN_PAIR_COMPARISON_SQL),
     (sites.site_latest_version, sites.LATEST_SQL),
     (sites.training_rows, sites.TRAINING_ROWS_SQL),
     (sites.training_rows_rejected, sites.TRAINING_ROWS_REJECTED_SQL),

@@ -157,3 +157,28 @@ def test_request_stream_ignores_a_late_resubmission(spark, sf0001):
     assert first == second
     want = sorted(tuple(r) for r in experiments.experiment_validation(spark, sf0001).collect())
     assert second == want
+
+
+def test_predictions_follow_corrections(spark, sf0001):
+    from tabular_learn.operators.features import SITE_FEATURES, all_usable
+    from tabular_learn.plans.site_models import rf_classifier_sites
+    from tabular_learn.plans.sites import site_latest_version
+    from tabular_learn.streaming.sites import site_scoring_stream
+
+    rows = spark.read.parquet(os.path.join(sf0001, "site_features.parquet"))
+    base, state = tempfile.mkdtemp(prefix="tl-stream-"), tempfile.mkdtemp(prefix="tl-state-")
+    src = f"{base}/site_features.parquet"
+    _arrive(rows, src, [rows])
+    first = {r.site_id: (r.loaded_at, r.prediction) for r in site_scoring_stream(spark, base, state).collect()}
+    usable = {r.site_id: r.loaded_at for r in site_latest_version(spark, sf0001).where(all_usable(SITE_FEATURES)).collect()}
+    assert {i: at for i, (at, _) in first.items()} == usable
+    assert all(first[r.site_id][1] == r.prediction for r in rf_classifier_sites(spark, sf0001).collect())
+    # one site loses a feature, then an older complete version of it arrives late; another one is repeated
+    lost, kept = sorted(first)[:2]
+    newer = rows.where(F.col("site_id") == lost).limit(1).withColumns({"depth": F.lit(None).cast("double"), "loaded_at": F.lit("2027-01-01").cast("timestamp")})
+    _arrive(rows, src, [newer])
+    second = {r.site_id for r in site_scoring_stream(spark, base, state).collect()}
+    assert second == set(first) - {lost}
+    _arrive(rows, src, [rows.where(F.col("site_id").isin(lost, kept))])
+    third = {r.site_id: (r.loaded_at, r.prediction) for r in site_scoring_stream(spark, base, state).collect()}
+    assert third == {i: first[i] for i in second} and len(os.listdir(f"{state}/models")) == 2  # the forest is fitted once

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabular_learn.functions.hashing import keyed_bucket
 from tabular_learn.operators.versions import latest_versions
 from tabular_learn.plans import experiments, sites
+from tabular_learn.sources.bucketed import BucketedTable
 from tabular_learn.sources.versioned import SnapshotTable
 from tests.helpers import write_tables
 
@@ -22,15 +23,25 @@ def test_latest_versions_keeps_newest_and_drops_copies(spark):
 
 
 def test_merge_is_idempotent_and_ignores_older_rows(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"))
+    table = BucketedTable(spark, str(tmp_path / "t"), buckets=4)
     new = spark.createDataFrame([(1, T0 + dt.timedelta(days=5), "new")], "site_id bigint, loaded_at timestamp, v string")
     old = spark.createDataFrame([(1, T0, "old"), (2, T0, "two")], "site_id bigint, loaded_at timestamp, v string")
-    sites.merge_batch(table, new)
-    sites.merge_batch(table, old)
-    sites.merge_batch(table, old)
-    got = sorted((r["site_id"], r["v"]) for r in table.read().collect())
-    assert got == [(1, "new"), (2, "two")]
-    assert table.current_version() == 3
+    assert table.read() is None and table.merge(new.limit(0)) is None
+    assert [table.merge(batch) for batch in (new, old, old)] == [1, 2, 3]
+    rows = lambda version=None: sorted((r["site_id"], r["v"]) for r in table.read(version).collect())
+    assert rows() == [(1, "new"), (2, "two")] and rows(1) == [(1, "new")]
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), buckets=8)
+    sites = spark.range(200).select(F.col("id").alias("site_id"), F.lit(T0).alias("loaded_at"), F.lit("a").alias("v"))
+    table.merge(sites)
+    before = table._folders()
+    table.merge(sites.where("site_id = 7").withColumns({"loaded_at": F.lit(T0 + dt.timedelta(days=1)), "v": F.lit("b")}))
+    after = table._folders()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert table.read().count() == 200 and [r.site_id for r in table.read().where("v = 'b'").collect()] == [7]
+    assert table.read(1).where("v = 'b'").isEmpty()
 
 
 def test_snapshot_ignores_uncommitted_folder(spark, tmp_path):
