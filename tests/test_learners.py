@@ -22,7 +22,7 @@ def _error_and_baseline(spark, sf, scored):
 
 
 @pytest.mark.parametrize("job", [site_models.rf_classifier_sites, site_models.gbt_classifier_sites,
-                                 site_models.logistic_classifier_sites])
+                                 site_models.logistic_classifier_sites, site_models.svm_classifier_sites])
 def test_classifiers_beat_the_floor(spark, sf001, job):
     n, err, base = _error_and_baseline(spark, sf001, job(spark, sf001))
     assert n >= 1000

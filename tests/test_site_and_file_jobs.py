@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabular_learn.plans import experiments, site_models
+from tests.helpers import lines_df, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -41,13 +42,27 @@ def test_unlabelled_sites_are_scored(spark, sf0001):
     assert not found.isEmpty() and found.where("prediction not in (0, 1)").isEmpty()
 
 
-def test_split_and_holdout_experiments(spark, sf001):
-    for job in (experiments.split_experiment, experiments.holdout_experiment):
-        row = job(spark, sf001).first()
-        assert row is None or row.n_train + row.n_test == row.n_rows
-    sides = experiments.train_test_split_random(spark, sf001)
-    shares = sides.groupBy("experiment_id").agg(F.count("*").alias("n"), F.avg((F.col("side") == "train").cast("double")).alias("p"))
-    assert shares.where("n > 1000 and abs(p - 0.7) > 0.07").isEmpty()
+@pytest.mark.parametrize("job, kind", [(experiments.split_experiment, "alone"), (experiments.holdout_experiment, "labelled")])
+def test_one_experiment_reports_on_all_its_lines(spark, sf01, job, kind):
+    row = job(spark, sf01).first()
+    request = spark.read.parquet(f"{sf01}/experiments.parquet").where(F.col("experiment_id") == row.experiment_id).first()
+    lines = experiments.ExperimentData(spark, sf01).parsed().groupBy("file_id").count()
+    n = {r.file_id: r["count"] for r in lines.where(F.col("file_id").isin(request.train_file_id, request.test_file_id or 0)).collect()}
+    if kind == "alone":
+        assert request.test_file_id is None and row.n_train + row.n_test == row.n_rows == n[request.train_file_id]
+    else:
+        assert (row.n_train, row.n_test) == (n[request.train_file_id], n.get(request.test_file_id, 0)) and row.n_test > 0
+    if row.test_error is not None:
+        assert 0 <= row.test_error <= 1 and abs(row.precision + row.test_error - 1) < 1e-12 and row.mse is None
+    else:
+        assert row.mse >= 0 and abs(row.rmse**2 - row.mse) < 1e-6 * row.mse + 1e-12
+
+
+def test_random_split_is_near_its_share(spark, sf001, sf01):
+    for data in (sf001, sf01):
+        sides = experiments.train_test_split_random(spark, data)
+        counts = sides.groupBy("experiment_id").agg(F.count("*").alias("n"), F.expr("count_if(side = 'test')").alias("test")).collect()
+        assert counts and all(abs(r.test - 0.3 * r.n) <= 4 * (0.21 * r.n) ** 0.5 + 1 for r in counts)
 
 
 def test_relabelled_and_scored_files(spark, sf01, tmp_path):
@@ -55,4 +70,22 @@ def test_relabelled_and_scored_files(spark, sf01, tmp_path):
     folders = glob.glob(f"{tmp_path}/**/*_labelDirectory", recursive=True)
     assert len(folders) == 1 and spark.read.text(folders[0]).exceptAll(rows.select("text")).isEmpty()
     assert rows.count() == spark.read.text(folders[0]).count() > 0
-    assert experiments.score_unlabeled_file(spark, sf01).columns == ["experiment_id", "line_no", "prediction"]
+
+
+@pytest.mark.parametrize("algorithm", ["Random Forest for Classification", "Naive Bayes for Classification"])
+def test_every_line_of_an_unlabelled_file_is_scored(spark, algorithm):
+    train = "x\ty\tclass\n" + "\n".join(f"{i % 10}\t{i % 3}\t{int(i % 10 > 5)}" for i in range(300))
+    unlabelled = "X\tother\n9\t1\n0\t1\nNaN\t2\nInfinity\t0"  # bound by position
+    params = "params array<struct<name string, value string>>"
+    base = write_tables(spark, {
+        "tsv_lines": lines_df(spark, {1: train, 2: unlabelled}),
+        "tsv_files": spark.createDataFrame([(1, "/a"), (2, "/b")], "file_id bigint, path string"),
+        "experiments": spark.createDataFrame(
+            [(5, 1, 2, "class", algorithm, [], False)],
+            f"experiment_id bigint, train_file_id bigint, test_file_id bigint, label_name string, algorithm string, {params}, test_labeled boolean",
+        ),
+    })
+    found = {r.line_no: (r.experiment_id, r.prediction) for r in experiments.score_unlabeled_file(spark, base).collect()}
+    assert set(found) == {2, 3, 4, 5} and all(e == 5 and p in (0.0, 1.0) for e, p in found.values())
+    if algorithm.startswith("Random"):
+        assert (found[2][1], found[3][1]) == (1.0, 0.0)
