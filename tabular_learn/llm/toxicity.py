@@ -26,11 +26,12 @@ from tabular_learn.llm.words import pieces
 
 #: Labelled documents that the lexicon and the model are learnt from, at most.
 TRAINING_DOCS = 50_000
-MAX_TERMS = 20_000
-MIN_DOCS, MIN_EVIDENCE, MIN_STEM = 4, 12.0, 3
+MIN_DOCS, MIN_EVIDENCE = 4, 12.0
+#: Shortest and longest beginning that can stand for all words that continue it.
+MIN_STEM, MAX_STEM = 3, 24
 CONTEXT = 6
 FEATURES = ["exact", "misspelt", "quoted", "density"]
-_TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+_TOKEN = re.compile(r"[^\W_]+|[\"“”„«»]")
 _MARKS = frozenset("\"“”„«»")
 #: Words that report what someone else said.
 _REPORTING = frozenset("said says wrote quote quoted called dit écrit sagte schrieb dijo escribió".split())
@@ -41,18 +42,23 @@ def allowed_edits(term: str) -> int:
 
 
 class Lexicon:
-    """Whole words and word beginnings, matched within a few edits.
+    """Whole words, matched within a few edits, and word beginnings, matched exactly.
 
     The automaton's state is the set of trie nodes that the letters so far may lead to, each with the
-    fewest edits. It is made deterministic as words come up.
+    fewest edits. It is made deterministic as words come up. A node is left once it has cost more
+    edits than any term below it allows.
     """
 
     def __init__(self, words: list[str], stems: list[str]):
-        self.stems, self.words = frozenset(stems), frozenset(w for w in words if allowed_edits(w))
+        self.stems, self.words = frozenset(stems), frozenset(words)
         self.below: dict[str, set[str]] = {}
+        self.most: dict[str, int] = {}  # edits that the terms below a node allow
         for term in self.words | self.stems:
-            for k in range(len(term)):
-                self.below.setdefault(term[:k], set()).add(term[k])
+            edits = allowed_edits(term) if term in self.words else 0
+            for k in range(len(term) + 1):
+                self.most[term[:k]] = max(edits, self.most.get(term[:k], 0))
+                if k < len(term):
+                    self.below.setdefault(term[:k], set()).add(term[k])
         self.machine = Machine(self._closed({"": 0}), self._step)
         self.found = Memo(self._find)
 
@@ -61,9 +67,9 @@ class Lexicon:
         todo = list(nodes.items())
         while todo:
             node, edits = todo.pop()
-            if edits < 2 and len(node) >= 1:  # first letters are rarely missing
+            if edits < self.most.get(node, 0):
                 for letter in self.below.get(node, ()):
-                    if edits + 1 < nodes.get(node + letter, 3):
+                    if edits < min(self.most[node + letter], nodes.get(node + letter, 3) - 1):
                         nodes[node + letter] = edits + 1
                         todo.append((node + letter, edits + 1))
         return tuple(sorted(nodes.items()))
@@ -73,14 +79,14 @@ class Lexicon:
         nodes: dict[str, int] = {}
 
         def reach(node: str, edits: int) -> None:
-            if edits < nodes.get(node, 3):
+            if edits <= self.most.get(node, 0) and edits < nodes.get(node, 3):
                 nodes[node] = edits
 
         for node, edits in key:
             below = self.below.get(node, ())
             if letter in below:
                 reach(node + letter, edits)
-            if node:
+            if edits < self.most.get(node, 0):
                 reach(node, edits + 1)
                 for other in below:
                     reach(node + other, edits + 1)
@@ -89,6 +95,8 @@ class Lexicon:
 
     def _find(self, word: str) -> int:
         """0: no term, 1: a term as it is written, 2: a misspelt term."""
+        if word in self.words:
+            return 1
         state = self.machine.start
         for letter in word:
             state, stem = state[letter]
@@ -124,7 +132,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
             for piece in pieces(batch, "text"):
                 seen: Counter = Counter()
                 for text, toxic in zip(*(c.to_pylist() for c in piece.columns)):
-                    seen.update((w[:24], toxic) for w in set(_TOKEN.findall((text or "").lower())))
+                    seen.update((w, toxic) for w in set(_TOKEN.findall((text or "").lower())))
                 rows = [(w, n * t, n * (1 - t)) for (w, t), n in seen.items()]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (pa.string(), pa.int64(), pa.int64())], ["word", "bad", "good"])
 
@@ -139,13 +147,13 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
     def qualifying(counts: DataFrame) -> list[str]:
         good = counts.where((F.col("bad") >= MIN_DOCS) & (rate > 0.8)).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-        return [r.word for r in good.orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).select("word").collect()]
+        return [r.word for r in good.select("word").collect()]  # at most every word of TRAINING_DOCS texts
 
-    begun = F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.length("word")), lambda k: F.substring("word", F.lit(1), k)))
+    begun = F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM))), lambda k: F.substring("word", F.lit(1), k)))
     stems = words.where(F.length("word") >= MIN_STEM).select(begun.alias("word"), "bad", "good")
     stems = set(qualifying(stems.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))))
     shortest = [s for s in stems if not any(s[:k] in stems for k in range(MIN_STEM, len(s)))]
-    return Lexicon(qualifying(words)[:1000], sorted(shortest))
+    return Lexicon(sorted(qualifying(words)), sorted(shortest))
 
 
 def term_features(docs: DataFrame, lexicon: Lexicon, id_column: str, text_column: str) -> DataFrame:
