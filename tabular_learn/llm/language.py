@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tabular_learn.llm.storage import documents
 from tabular_learn.llm.words import pieces
 
-#: Labelled documents sampled per language, and bytes of each that go into the dictionary.
-SAMPLE_DOCS, SAMPLE_BYTES = 96, 1024
+#: Labelled documents sampled per language, and letters from the start of each that go into the dictionary.
+SAMPLE_DOCS, SAMPLE_CHARS = 96, 1024
 SLICE_BYTES = 4096
 MIN_MARGIN = 0.02
 #: A dictionary does not help to code the few letters of a text below this size. It is appended to
@@ -35,13 +35,14 @@ def held_out(doc_id: Column) -> Column:
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """One dictionary per value of ``lang``, from columns ``id``, ``text`` and ``lang``.
 
-    Takes the first document by hash in each of ``SAMPLE_DOCS`` bins, so the driver gets a bounded
-    sample of each language however many documents it has.
+    Takes the first document by hash in each of ``SAMPLE_DOCS`` bins, and of that its first
+    ``SAMPLE_CHARS`` characters, so the driver gets a bounded sample of each language however many
+    documents it has.
     """
     draw = F.xxhash64("id")
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", draw.alias("draw"), F.pmod(draw, F.lit(SAMPLE_DOCS)).alias("bin"))
     chosen = rows.groupBy("lang", "bin").agg(F.min("draw").alias("draw"))
-    taken = rows.join(chosen, ["lang", "bin", "draw"]).select("lang", "draw", F.substring("text", 1, SAMPLE_BYTES).alias("part"))
+    taken = rows.join(F.broadcast(chosen), ["lang", "bin", "draw"]).select("lang", "draw", F.substring("text", 1, SAMPLE_CHARS).alias("part"))
     samples: dict[str, dict[int, str]] = {}
     for lang, number, part in taken.distinct().toLocalIterator():
         samples.setdefault(lang, {})[number] = part
@@ -50,7 +51,8 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
 
 def letters(text: str | None) -> str:
     """Lower-case words with single spaces between them; empty if there is no letter."""
-    return _OTHER.sub(" ", (text or "").lower()).strip()
+    found = _OTHER.sub(" ", (text or "").lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""  # what is left may be signs like ½
 
 
 class Compressors:
@@ -81,7 +83,8 @@ def languages(docs: DataFrame, samples: dict[str, bytes], id_column: str = "doc_
 
     Returns one row per input row: the id, ``lang_pred``, ``score`` (0 to 1) and ``certain`` (false if
     the runner-up's result is less than 2% larger). Texts that are null or hold no letter get ``und``
-    and score 0, as does everything if there are no samples.
+    and score 0, as does everything if there are no samples. Between equally good languages the first
+    by name wins; repeated rows are treated one by one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(samples)  # a bounded sample per language
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
