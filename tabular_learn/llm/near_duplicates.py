@@ -183,6 +183,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             new = _rest(members, sets, percent)
         new = stored(new, "verified-links")
         links = new if links is None else links.union(new)
+    if links is None:  # bands that only one document's rows share
+        links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false")
     return links
 
 
