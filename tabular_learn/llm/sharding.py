@@ -58,20 +58,24 @@ def plan_slots(loads: dict[int, int], shards: int, previous: dict[int, int] | No
     return placed
 
 
-def slot_map(rows: DataFrame, shards: int, version: int = 1, previous: DataFrame | None = None) -> DataFrame:
+def slot_map(rows: DataFrame, shards: int, slots: int = SLOTS, previous: DataFrame | None = None) -> DataFrame:
     """Plan and store the map of ``rows`` with columns ``virtual_slot`` and ``size``.
 
-    One row per slot in use: ``version``, ``virtual_slot``, ``shard``, ``bytes``, ``rows`` and
-    ``first``, the number of the shard's rows in slots before it.
+    One row for each of the ``slots``, in use or not, so that later rows find their shard as well:
+    ``version``, ``virtual_slot``, ``shard``, ``bytes``, ``rows`` and ``first``, the number of the
+    shard's rows in slots before it. A ``previous`` map is edited: few slots move, and the result is
+    its next version.
     """
-    used = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    before = {r.virtual_slot: r.shard for r in previous.collect()} if previous is not None else None
-    plan = plan_slots({r.virtual_slot: r.bytes for r in used}, shards, before)
+    loads = rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
+    used = {slot: (size, n) for slot, size, n in loads.collect()}  # at most one row per slot
+    before = previous.collect() if previous is not None else []
+    version = 1 + max((r.version for r in before), default=0)
+    plan = plan_slots({s: used.get(s, (0, 0))[0] + 1 for s in range(slots)}, shards, {r.virtual_slot: r.shard for r in before})
     entries, first = [], [0] * shards
-    for r in sorted(used):
-        shard = plan[r.virtual_slot]
-        entries.append([version, r.virtual_slot, shard, r.bytes, r.rows, first[shard]])
-        first[shard] += r.rows
+    for slot, shard in sorted(plan.items()):
+        size, n = used.get(slot, (0, 0))
+        entries.append([version, slot, shard, size, n, first[shard]])
+        first[shard] += n
     names = ["version", "virtual_slot", "shard", "bytes", "rows", "first"]
     row = F.explode(F.from_json(F.lit(json.dumps(entries)), "array<array<bigint>>"))
     values = rows.sparkSession.range(0, 1, 1, 1).select(row.alias("e"))
@@ -79,20 +83,32 @@ def slot_map(rows: DataFrame, shards: int, version: int = 1, previous: DataFrame
     return stored(values.select(*(F.col("e")[i].cast(k).alias(n) for i, (n, k) in enumerate(zip(names, kinds)))), "slot-map")
 
 
+def planned_shards(
+    docs: DataFrame, shards: int = 16, id_column: str = "doc_id", text_column: str = "text", previous: DataFrame | None = None
+) -> DataFrame:
+    """The stored map from slots to shards that gives all shards about the same number of bytes.
+
+    With a ``previous`` map, documents stay where they are except in the few slots that even out the
+    shards, or fill new ones.
+    """
+    slot = virtual_slot(docs[id_column], docs[text_column])
+    return slot_map(docs.select(slot.alias("virtual_slot"), _size(docs[text_column]).alias("size")), shards, previous=previous)
+
+
 def shard_documents(
-    docs: DataFrame, shards: int = 16, id_column: str = "doc_id", text_column: str = "text", slots: int = SLOTS
+    docs: DataFrame, shards: int = 16, id_column: str = "doc_id", text_column: str = "text", plan: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``shard`` to each document so that all shards hold about the same number of bytes.
+    """Add ``shard`` to each document, by a stored ``plan`` (see ``planned_shards``) or a new one.
 
     Returns all input columns, then ``shard`` (which replaces a column of that name). Texts are
-    read twice but never shuffled.
+    read twice but never shuffled. Null and empty texts count one byte. Rows that repeat an id share
+    a shard; rows without one are spread by their text. An empty table gives an empty result.
     """
-    slot = virtual_slot(docs[id_column], docs[text_column], slots)
-    sizes = docs.select(slot.alias("virtual_slot"), _size(docs[text_column]).alias("size"))
-    plan = slot_map(sizes, shards).select("virtual_slot", "shard")
+    plan = planned_shards(docs, shards, id_column, text_column) if plan is None else plan
+    slot = virtual_slot(docs[id_column], docs[text_column])
     rows = docs.select(F.struct("*").alias("doc"), slot.alias("virtual_slot"))
     own = [F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"]
-    return rows.join(F.broadcast(plan), "virtual_slot").select(*own, "shard")  # at most one row per slot
+    return rows.join(F.broadcast(plan.select("virtual_slot", "shard")), "virtual_slot").select(*own, "shard")  # one row per slot
 
 
 def _size(text: Column) -> Column:
@@ -113,7 +129,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     plan = slot_map(rows, 16).select("virtual_slot", "shard", "first")
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
-    return rows.join(F.broadcast(plan), "virtual_slot").select(  # at most one row per slot
+    return rows.join(F.broadcast(plan), "virtual_slot").select(  # one row per slot
         "doc_id",
         "size",
         "text_crc32",
