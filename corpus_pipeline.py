@@ -16,9 +16,9 @@ from tabular_learn.llm.near_duplicates import near_duplicates
 from tabular_learn.llm.quality import judged_documents
 from tabular_learn.llm.sharding import shard_documents
 from tabular_learn.llm.storage import documents, stored
+from tabular_learn.llm.text_columns import words
 
-#: A document that shares this many words with benchmark passages is left out.
-LEAKED_WORDS = 10
+SHORTEST_ITEM = 5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,21 +27,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row for each id.
+    """Keep one document of each group of near duplicates.
 
-    Documents without an id can't be linked and stay.
+    Rows that share an id but not their text are documents of their own; rows equal in both stay
+    once. Documents without an id can't be linked and stay.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("n_chars")
-    found = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").withColumn("_nth", F.row_number().over(same_id))
-    return found.where("_nth = 1").drop("_nth").union(docs.where("doc_id is null"))
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated")).count().where("count > 1").select("repeated")
+    key = F.when(F.col("repeated").isNull(), F.col("doc.doc_id")).otherwise(F.xxhash64("doc.doc_id", "doc.text"))
+    rows = docs.select(F.struct("*").alias("doc")).join(repeated, F.col("doc.doc_id") == F.col("repeated"), "left")
+    rows = rows.select(key.alias("key"), "doc")
+    kept = near_duplicates(rows.select("key", "doc.text"), id_column="key").where("kept").select("key").distinct()
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("doc.n_chars"))
+    found = rows.join(kept, "key", "left_semi").withColumn("nth", nth).where("nth = 1")
+    return found.select("doc.*").union(docs.where("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that repeat benchmark passages."""
+    """Leave out documents that hold a benchmark passage: ten words in a row, or a whole shorter item.
+
+    Items of fewer than ``SHORTEST_ITEM`` words occur by chance and don't count.
+    """
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = benchmark_overlap(docs, benchmark, keep=tuple(docs.columns))
-    return found.where(F.col("n_hit") < LEAKED_WORDS).select(docs.columns)
+    told = benchmark.where(F.size(words(F.col("text"))) >= SHORTEST_ITEM)
+    return benchmark_overlap(docs, told, keep=tuple(docs.columns)).where("n_hit = 0").select(docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

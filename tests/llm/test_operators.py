@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tabular_learn.llm import repeated_passages
 from tabular_learn.llm.decontamination import benchmark_overlap
-from tabular_learn.llm.language import languages
+from tabular_learn.llm.language import languages, letters
 from tabular_learn.llm.licences import file_licences, licence_texts
 from tabular_learn.llm.mixing import mixed_documents
 from tabular_learn.llm.near_duplicates import near_duplicates
 from tabular_learn.llm.quality import judged_documents
 from tabular_learn.llm.repeated_passages import without_repeats
-from tabular_learn.llm.sharding import plan_slots, shard_documents
+from tabular_learn.llm.sharding import plan_slots, planned_shards, shard_documents
 from tabular_learn.llm.token_counts import Tokenizer, read_vocabulary, token_counts
 from tabular_learn.llm.toxicity import Lexicon, toxicity
 
@@ -74,6 +75,13 @@ def test_near_duplicates(docs, empty, rows):
     assert near_duplicates(empty).count() == 0
 
 
+def test_band_shared_by_one_documents_rows_only(spark):
+    base = [f"w{k}" for k in range(200)]
+    rows = [(1, " ".join(base)), (1, " ".join(base[:-1] + ["other"])), (2, "something else entirely")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True), (1, 1, True), (2, 2, True)]
+
+
 def test_benchmark_overlap(spark, docs, empty, rows):
     passage = " ".join(words(rows[11][1])[:25])
     items = spark.createDataFrame([(1, passage), (2, re.sub("[a-z]", lambda m: m[0].upper(), passage)), (3, "one"), (4, None), (5, "...")], "item_id bigint, text string")
@@ -110,6 +118,22 @@ def test_sharding(docs, empty, rows):
     assert sum(first[s] != more[s] for s in loads) < 80
 
 
+def test_sharding_by_an_edited_map(spark, docs):
+    many = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
+    first = planned_shards(many, 8)
+    assert first.count() == 4096 and {r.version for r in first.collect()} == {1}
+    later = many.withColumn("doc_id", F.col("doc_id") + 1_000_000)  # rows the first map never saw
+    assert shard_documents(later, plan=first).count() == 5000
+    second = planned_shards(many, 9, previous=first)
+    old, new = ({r.doc_id: r.shard for r in shard_documents(many, plan=plan).collect()} for plan in (first, second))
+    moved = {i for i in old if old[i] != new[i]}
+    assert {r.version for r in second.collect()} == {2} and set(new.values()) == set(range(9)) and len(moved) < 1000
+    sizes = Counter()
+    for r in many.collect():
+        sizes[new[r.doc_id]] += len(r.text) + 1
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_mixing(docs, empty, rows):
     found = mixed_documents(docs).collect()
     assert len(found) == len(rows)
@@ -188,12 +212,16 @@ def test_languages(docs, empty):
     found = {r.doc_id: r for r in languages(docs, samples).collect()}
     assert {found[i].lang_pred for i in (0, 1, 2)} == {"und"} and found[6].lang_pred == "aa"
     assert all(0 <= r.score <= 1 for r in found.values())
+    assert letters("½ ² Ⅷ 12") == "" and letters("½ a") == "½ a"
     assert languages(empty, samples).count() == 0 and languages(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
 def test_toxicity(spark, docs, empty):
     lexicon = Lexicon(["blockhead"], ["nincom"])  # mild words stand in for abuse in this test
-    assert [lexicon.found[w] for w in ("blockhead", "blokhead", "nincompoop", "block", "head")] == [2, 2, 1, 0, 0]
+    assert [lexicon.found[w] for w in ("blockhead", "blokhead", "nincompoop", "block", "head")] == [1, 2, 1, 0, 0]
+    short = Lexicon(["dolt", "blockhead"], [])
+    assert [short.found[w] for w in ("dolt", "colt", "blockhead", "plockhead", "bl0ckhead", "lockhead", "stockhead", "rockhard")] == [1, 0, 1, 2, 2, 2, 2, 0]
+    assert short.features("a bl0ckhead")[1] > 0
     assert lexicon.features('he said "you blockhead" today')[2] > 0 and lexicon.features(None)[0] == 0
     texts = [(i, "such a fine day " * (i % 5) + ("you nincompoop" if i % 4 == 0 else "dear friend"), i % 4 == 0) for i in range(200)]
     table = spark.createDataFrame([(i, t, int(x)) for i, t, x in texts], "doc_id bigint, text string, toxic int")
@@ -211,6 +239,17 @@ def test_licences(spark):
     }
 
 
+def test_time_of_a_licence_scan_follows_the_length_of_texts(spark):
+    def seconds(n):
+        table = spark.createDataFrame([("a/b", "some license word " * n)], "path string, text string")
+        start = time.monotonic()
+        assert file_licences(table).count() == 1
+        return time.monotonic() - start
+
+    short = min(seconds(500), seconds(500))
+    assert seconds(30_000) < 10 * short + 10
+
+
 def test_licence_texts_and_headers(spark):
     gpl = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\nimport os\n"
     texts = licence_texts()
