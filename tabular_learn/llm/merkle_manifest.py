@@ -21,7 +21,7 @@ from tabular_learn.operators.running import running_totals
 
 WIDTH = 16
 
-_NODES = "tree string, place bigint, n bigint, digest string"
+_NODES = "tree string, place bigint, digest string"
 _PATHS = "tree string, place bigint, before array<string>, after array<string>, top string"
 
 
@@ -36,13 +36,13 @@ def _hash(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def _levels(digests: list[str], n: int, levels: int) -> list[list[str]]:
-    """The nodes of a block and up to ``levels`` above them; ``n`` nodes are in the whole tree."""
-    rows = [digests]
-    while n > 1 and len(rows) <= levels:
+def _levels(block: pd.DataFrame, levels: int) -> list[list[str]]:
+    """The nodes of a block, by place, and those above them: ``levels`` more, or less in a tree of one small block."""
+    rows = [block["digest"].tolist()]
+    others = block["place"].iloc[0] > 0
+    while len(rows) <= levels and (others or len(rows[-1]) > 1):
         below = rows[-1]
         rows.append([_hash("".join(below[i : i + WIDTH])) for i in range(0, len(below), WIDTH)])
-        n = -(-n // WIDTH)
     return rows
 
 
@@ -58,11 +58,9 @@ def _tops(nodes: DataFrame, levels: int) -> DataFrame:
     """The top of every block, as the nodes of the next tree."""
 
     def top(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        n = int(block["n"].iloc[0])
-        digest = _levels(block.sort_values("place")["digest"].tolist(), n, levels)[-1][0]
-        return pd.DataFrame({"tree": [key[0]], "place": [key[1]], "n": [-(-n // WIDTH**levels)], "digest": [digest]})
+        return pd.DataFrame({"tree": [key[0]], "place": [key[1]], "digest": [_levels(block.sort_values("place"), levels)[-1][0]]})
 
-    return nodes.select("tree", "place", "n", "digest").groupBy("tree", _block(levels)).applyInPandas(top, _NODES)
+    return nodes.select("tree", "place", "digest").groupBy("tree", _block(levels)).applyInPandas(top, _NODES)
 
 
 def _block(levels: int) -> Column:
@@ -79,7 +77,7 @@ def _paths(nodes: DataFrame, most: int, levels: int) -> DataFrame:
 
     def join(block: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         block, above = block.sort_values("place"), above.iloc[0]
-        rows = _levels(block["digest"].tolist(), int(block["n"].iloc[0]), levels)
+        rows = _levels(block, levels)
         ways = [list(_siblings(rows, place)) for place in range(len(block))]
         out = block[["tree", "place"]].assign(top=above["top"])
         for side, name in enumerate(("before", "after")):
@@ -94,10 +92,9 @@ def _with_outer(nodes: DataFrame, outer: DataFrame, levels: int):
 
 
 def _placed(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``place`` of each row in its tree, from 0, and ``n``, the tree's number of rows."""
+    """Add ``place`` of each row in its tree, from 0."""
     counted = running_totals(rows.withColumn("place", F.lit(1)), ["tree"], order, ["place"], suffix="_so_far")
-    placed = stored(counted.drop("place").withColumn("place", F.col("place_so_far") - 1).drop("place_so_far", order), "manifest-nodes")
-    return placed.join(placed.groupBy("tree").agg(F.count("*").alias("n")), "tree")
+    return stored(counted.withColumn("place", F.col("place_so_far") - 1).drop("place_so_far", order), "manifest-nodes")
 
 
 def merkle_manifest(
@@ -126,13 +123,13 @@ def merkle_manifest(
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(tree.alias("tree"), F.col(id_column).alias("id"), own.alias("digest"), (came if received else own).alias("received"))
     leaves = _placed(rows.withColumn("order", F.struct("id", "digest")), "order").withColumn("id", F.col("id").cast("string"))
-    most = leaves.agg(F.max("n")).first()[0] or 0
+    most = leaves.agg(F.coalesce(F.max("place") + 1, F.lit(0))).first()[0]
 
     outer = stored(_subtrees(leaves, most, levels), "manifest-outer")
 
     def finish(block: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         block, above = block.sort_values("place"), above.iloc[0]
-        rows = _levels(block["digest"].tolist(), int(block["n"].iloc[0]), levels)
+        rows = _levels(block, levels)
         outside = list(zip(above["before"], above["after"]))
         proofs, folded = [], []
         for place, digest in enumerate(block["received"]):
