@@ -51,6 +51,7 @@ NOTICES = {
 #: Only files, paragraphs and lines that match this are compared.
 TELLING = r"(?i)licen[sc]|rights\s+reserved|redistribution|creative\s+commons|permission\s+(is\s+hereby\s+granted|to\s+use)|free\s+software|unencumbered"
 MIN_COSINE = 0.8
+LENGTH = -1  # in place of a template's number: the vector's own length
 #: A file speaks for its folder if it has such a name, or if its notice makes up this share of its words.
 LICENCE_FILE_NAMES = "(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 LICENCE_FILE_SHARE = 0.5
@@ -104,26 +105,35 @@ def notices(files: DataFrame) -> DataFrame:
         for form, weights in enumerate(template_weights(templates))
         for entry in weights
     ]
+    words = {(full, word): idf for full, _, _, word, idf, _ in entries}
+    entries += [(full, LENGTH, None, word, idf, None) for (full, word), idf in words.items()]
     known = files.sparkSession.createDataFrame(pa.table([pa.array(c) for c in zip(*entries)], ["full", "form", "licence", "word", "idf", "weight"]))
     rarest = F.when(F.col("full"), 1 + math.log(len(licence_texts()))).otherwise(1 + math.log(len(NOTICES)))
     n_words = F.size(words_of(F.col("text"))).alias("n_words")
-    units = files.where(F.col("text").rlike(TELLING)).select("path", n_words, F.posexplode(_units(F.col("text"))).alias("unit", "u"))
-    key = ["path", "n_words", "unit", "full", "in_unit"]
-    told = F.regexp_replace("u.text", _HOLDER, " ")
-    tokens = units.select("path", "n_words", "unit", "u.full", F.size(_plain_words(F.col("u.text"))).alias("in_unit"), F.explode(_plain_words(told)).alias("word"))
-    counted = stored(tokens.groupBy(*key, "word").agg(F.count("*").alias("n")), "notice-words")
-    length = counted.join(known.select("full", "word", "idf").distinct(), ["full", "word"], "left").groupBy(key).agg(
-        F.sqrt(F.sum((F.col("n") * F.coalesce("idf", rarest)) ** 2)).alias("length")
+    # Texts are shuffled once, by row; all that is counted for a row after that stays in its task. Numbers about a text
+    # are worked out before it is cut up: next to explode they'd be worked out for each part.
+    row = F.monotonically_increasing_id().alias("row")
+    telling = files.where(F.col("text").rlike(TELLING)).select(row, "path", "text").repartition("row").select("row", "path", "text", n_words)
+    units = telling.select("row", "path", "n_words", F.posexplode(_units(F.col("text"))).alias("unit", "u"))
+    key = ["row", "path", "n_words", "unit", "full", "in_unit"]
+    told = _plain_words(F.regexp_replace("u.text", _HOLDER, " ")).alias("told")
+    sized = units.select("row", "path", "n_words", "unit", "u.full", F.size(_plain_words(F.col("u.text"))).alias("in_unit"), told)
+    counted = sized.select(*key, F.explode("told").alias("word")).groupBy(*key, "word").agg(F.count("*").alias("n"))
+    own, form = F.col("n") * F.coalesce("idf", rarest), F.coalesce("form", F.lit(LENGTH)).alias("form")
+    product = F.when(form == LENGTH, own * own).otherwise(own * F.col("weight"))
+    dots = counted.join(F.broadcast(known), ["full", "word"], "left").groupBy(*key, form, "licence").agg(F.sum(product).alias("dot"))
+    match = F.when(F.col("form") != LENGTH, F.struct("licence", "dot"))
+    units = dots.groupBy(*key).agg(F.sum(F.when(F.col("form") == LENGTH, F.col("dot"))).alias("squares"), F.collect_list(match).alias("matches"))
+    scored = units.select("path", "n_words", "in_unit", "squares", F.inline("matches")).select(
+        "path", "n_words", "in_unit", "licence", (F.col("dot") / F.sqrt("squares")).alias("cosine")
     )
-    match = counted.join(known, ["full", "word"]).groupBy(*key, "form", "licence").agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("dot"))
-    scored = match.join(length, key).select("path", "n_words", "in_unit", "licence", (F.col("dot") / F.col("length")).alias("cosine"))
     tag = F.regexp_extract("text", _SPDX, 1)
     tagged = files.where(F.col("text").rlike(_SPDX)).select("path", n_words, F.lit(2).alias("in_unit"), tag.alias("licence"), F.lit(2.0).alias("cosine"))
     best = F.struct(
         (F.col("licence") != "proprietary").alias("given"),
         F.round("cosine", 2).alias("near"),
         "in_unit",  # of equally near parts the longest says most
-        F.least("cosine", F.lit(1.0)).alias("cosine"),
+        F.least(F.round("cosine", 9), F.lit(1.0)).alias("cosine"),  # sums of the same numbers differ in their last digits
         "licence",
         (F.col("in_unit") / F.greatest("n_words", "in_unit")).alias("share"),
     )
