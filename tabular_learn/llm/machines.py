@@ -16,43 +16,46 @@ class State(dict):
 
     def __missing__(self, symbol):
         key, output = self.machine.step(self.key, symbol)
-        made = self[symbol] = (self.machine.state(key), output)
-        return made
+        found = self.machine.state(key), output
+        if not self.machine.full:
+            self[symbol] = found
+        return found
 
 
 class Machine:
-    """``step(key, symbol)`` gives the next state's key and the output of that transition."""
+    """``step(key, symbol)`` gives the next state's key and the output of that transition.
+
+    Once there are ``most`` states, further ones are made anew each time: common input came first.
+    """
 
     def __init__(self, start: Hashable, step: Callable[[Hashable, str], tuple[Hashable, int]], most: int = 300_000):
         self.step, self.most = step, most
-        self.first = start
         self.states: dict[Hashable, State] = {}
+        self.start = self.state(start)
+
+    @property
+    def full(self) -> bool:
+        return len(self.states) >= self.most
 
     def state(self, key: Hashable) -> State:
         found = self.states.get(key)
         if found is None:
-            found = self.states[key] = State()
+            found = State()
             found.key, found.machine = key, self
+            if not self.full:
+                self.states[key] = found
         return found
 
-    @property
-    def start(self) -> State:
-        if len(self.states) > self.most:  # bounded memory: forget all and compile anew
-            for state in self.states.values():
-                state.clear()
-            self.states = {}
-        return self.state(self.first)
-
 
 class Memo(dict):
-    """Results by argument, forgotten once there are ``most``."""
+    """Results by argument; the first ``most`` are kept."""
 
     def __init__(self, compute: Callable, most: int = 400_000):
         super().__init__()
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(self) < self.most:
+            self[key] = value
         return value

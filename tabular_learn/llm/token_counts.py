@@ -13,6 +13,7 @@ grouping. Texts of any length are counted chunk by chunk.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
@@ -29,9 +30,23 @@ from tabular_learn.llm.words import pieces
 
 SPACE = "▁"  # how the vocabulary writes a space
 CHUNK_CHARS = 1 << 20
+_NEVER = float("-inf")
 _CUT = re.compile(f"[^ {SPACE}][ {SPACE}]")  # a run of spaces starts after its first character
 
 
+def merged(text: str, scores: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
+    """The pieces after all merges by falling score, leftmost first among equals, and the last two merged."""
+    parts, last = list(text), None
+    while True:
+        pairs = enumerate(map("".join, zip(parts, parts[1:])))
+        options = [(scores[both], -i) for i, both in pairs if both in scores]
+        if not options:
+            return parts, last
+        at = -max(options)[1]
+        last = parts[at], parts[at + 1]
+        parts[at : at + 2] = ["".join(last)]
+
+
 class Tokenizer:
     """Counts the pieces of texts for a vocabulary of pieces and their scores."""
 
@@ -39,38 +54,45 @@ class Tokenizer:
         self.scores = scores
         self.letters = {p for p in scores if len(p) == 1}
         self.begun = {p[:k] for p in scores for k in range(1, len(p))}
-        self.merged = lru_cache(maxsize=200_000)(self._merged)
+        found = {p: merged(p, scores) for p in scores}
+        self.halves = {p: last for p, (parts, last) in found.items() if len(parts) == 1}  # null for letters
+        late = [p for p, last in self.halves.items() if last and any(scores[p] >= scores[h] for h in last if len(h) > 1)]
+        self.unordered = {*late, *"".join(late)}  # pieces no worse than their halves, and their letters
         self.apart = lru_cache(maxsize=1_000_000)(self._apart)
         self.machine = Machine((("", None, 0),), self._step)
         self.tokens = Memo(self._run)
         alone = "" if any("\n" in p for p in scores) else "\n"  # lines are cut too if no piece has line feeds
         self.stretches = re.compile(f"[ {SPACE}]+[^ {SPACE}{alone}]*|[^ {SPACE}{alone}]+" + (f"|{alone}+" if alone else ""))
 
-    def _merged(self, text: str) -> tuple[tuple[str, ...], frozenset, frozenset]:
-        """The pieces after merging, and all first and last pieces there were meanwhile."""
-        parts = list(text)
-        firsts, lasts = {parts[0]}, {parts[-1]}
-        while True:
-            pairs = enumerate(map("".join, zip(parts, parts[1:])))
-            options = [(self.scores[both], -i) for i, both in pairs if both in self.scores]
-            if not options:
-                return tuple(parts), frozenset(firsts), frozenset(lasts)
-            at = -max(options)[1]  # the best score, leftmost among equals
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            firsts.add(parts[0])
-            lasts.add(parts[-1])
-
     def _apart(self, left: str | None, right: str) -> bool:
-        """Whether ``right`` is one piece and stays apart from ``left``."""
-        pieces, firsts, _ = self.merged(right)
-        if len(pieces) > 1 or left is None:
-            return len(pieces) == 1
-        if any(a + b in self.scores for a in self.merged(left)[2] for b in firsts):
-            return self.merged(left + right)[0] == (left, right)
+        """Whether ``right`` is one piece and stays apart from the piece ``left``.
+
+        Both pieces are taken apart again from the last merge back, as far as their ends at the
+        border are concerned. They don't stay apart if two such ends would have been merged before
+        one of them went into a larger piece.
+        """
+        if right not in self.halves:
+            return False
+        if left is not None and ({left, right} & self.unordered or {left[-1], right[0]} <= self.unordered):
+            return merged(left + right, self.scores)[0] == [left, right]
+        scores, left_end, right_end = self.scores, _NEVER, _NEVER  # the scores at which either end is used up
+        while left is not None:
+            both = scores.get(left + right)
+            if both is not None and both > left_end and both >= right_end:
+                return False
+            a, b = self.halves[left], self.halves[right]
+            if b and (not a or scores[right] <= scores[left]):
+                right_end, right = scores[right], b[0]
+            elif a:
+                left_end, left = scores[left], a[1]
+            else:
+                break
         return True
 
     def _step(self, key: tuple, letter: str) -> tuple[tuple, int]:
         """``key`` holds (unfinished piece, piece before it, tokens up to there less tokens so far)."""
+        if letter not in self.letters:  # unknown characters become one token per byte
+            return self.machine.start.key, len(letter.encode())
         going, last, change = [], None, 0
         for begun, before, behind in key:
             text = begun + letter
@@ -78,17 +100,17 @@ class Tokenizer:
                 last, change = text, behind + 1
             if text in self.begun:
                 going.append((text, before, behind))
-        return (*((t, b, n - change) for t, b, n in going), ("", last, 0)), change
+        if change:
+            going = [(text, before, behind - change) for text, before, behind in going]
+        going.append(("", last, 0))
+        return tuple(going), change
 
     def _run(self, word: str) -> int:
         """Tokens of a stretch that starts and ends where no piece reaches over."""
         state, total = self.machine.start, 0
         for letter in word.replace(" ", SPACE):
-            if letter in self.letters:
-                state, change = state[letter]
-                total += change
-            else:  # unknown characters become one token per byte
-                state, total = self.machine.start, total + len(letter.encode())
+            state, change = state[letter]
+            total += change
         return total
 
     def _count(self, text: str) -> int:
@@ -145,12 +167,16 @@ def token_counts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizers.get(name) or _tokenizers.setdefault(name, Tokenizer(vocabulary.value))
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                texts = piece.column(1)
-                n = pa.array([tokenizer.count(t) for t in texts.to_pylist()], pa.int64())
-                size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([piece.column(0), size, n], ["id", "n_bytes", "n_tokens"])
+        gc.disable()  # the compiled states are kept anyway, and searching them for garbage takes a sixth of the time
+        try:
+            for batch in batches:
+                for piece in pieces(batch, "text"):
+                    texts = piece.column(1)
+                    n = pa.array([tokenizer.count(t) for t in texts.to_pylist()], pa.int64())
+                    size = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
+                    yield pa.RecordBatch.from_arrays([piece.column(0), size, n], ["id", "n_bytes", "n_tokens"])
+        finally:
+            gc.enable()
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(count, f"id {kind}, n_bytes bigint, n_tokens bigint").withColumnRenamed("id", id_column)
