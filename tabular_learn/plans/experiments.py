@@ -521,6 +521,55 @@ def relabel_test_file(
     return table
 
 
+def _first_classes(spark: SparkSession, base_dir: str, num_classes: int) -> tuple[int, str] | None:
+    """The lowest clean file with a column that holds several classes and nothing else, and its name."""
+    lines = read_table(spark, base_dir, "tsv_lines")
+    clean = file_facts(lines).where("n_bad_lines = 0 and n_data_lines > 0 and not duplicate_names").select("file_id", "names")
+    rows = tsv.data_lines(lines.join(clean, "file_id", "left_semi")).select("file_id", F.posexplode(parse_cells(F.col("cells"))).alias("at", "v"))
+    columns = rows.groupBy("file_id", "at").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.bool_and(is_whole(F.col("v"))).alias("whole"))
+    found = columns.where((F.col("lo") >= 0) & (F.col("hi") < num_classes) & (F.col("lo") < F.col("hi")) & F.col("whole"))
+    row = found.join(clean, "file_id").orderBy("file_id", F.desc("at")).select("file_id", F.get("names", F.col("at"))).first()
+    return None if row is None else tuple(row)
+
+
+def relabel_file(
+    spark: SparkSession, base_dir: str, train_file: int | None = None, label: str | None = None, test_file: int | None = None,
+    num_trees: int = 10, num_classes: int = 2, out_dir: str | None = None,
+) -> DataFrame:
+    """Train the default forest on any uploaded file and save its test rows with predicted labels.
+
+    Needs no experiment request. With a test file all of it is tested, bound by position, and all of
+    the training file trains; otherwise the latter is split 70/30. The labelled-point text goes to
+    ``out_dir``. Files or labels that can't be used raise an error that says why. Without a training
+    file, the first is taken that has a column of classes, the last such column being the label.
+    """
+    schema = "file_id bigint, line_no bigint, prediction double, features array<double>, text string"
+    if train_file is None:
+        chosen = _first_classes(spark, base_dir, num_classes)
+        if chosen is None:
+            return spark.createDataFrame([], schema)
+        train_file, label = chosen
+    params = [("numTrees", str(num_trees)), ("numClasses", str(num_classes))]
+    request = spark.createDataFrame(
+        [(train_file, train_file, test_file, label, "Random Forest for Classification", params, True)],
+        "experiment_id bigint, train_file_id bigint, test_file_id bigint, label_name string, algorithm string, "
+        "params array<struct<name string, value string>>, test_labeled boolean",
+    )
+    data = ExperimentData(spark, base_dir, requests=request)
+    checked = data.checked().first()
+    problem = checked["reason"] or (checked["obstacle"] and checked["obstacle"]["message"])
+    if problem:
+        raise ValueError(f"can't relabel with file {train_file} and label {label!r}: {problem}")
+    scored = run_experiment(data._written(data.parsed(), "parsed"), checked).predictions
+    work = fs.fresh_dir(spark, "relabel_file")
+    file_id = F.lit(test_file or train_file).cast("bigint").alias("file_id")
+    text = labeled_point_text(F.col("prediction"), F.col("features")).alias("text")
+    scored.select(file_id, "line_no", "prediction", "features", text).write.parquet(f"{work}/rows")
+    table = spark.read.parquet(f"{work}/rows")
+    table.select("text").write.text(out_dir or f"{work}/text")
+    return table
+
+
 def score_unlabeled_file(spark: SparkSession, base_dir: str, experiment_id: int | None = None) -> DataFrame:
     """Predictions for every row of an unlabelled test file, written as a table."""
     request, parsed = _chosen(spark, base_dir, experiment_id, "test_file_id is not null and not test_is_labelled")

@@ -31,7 +31,8 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tl-ckpt-"))
+        session.stop()  # it can only be set when a session starts
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tl-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

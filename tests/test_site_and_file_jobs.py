@@ -89,3 +89,19 @@ def test_every_line_of_an_unlabelled_file_is_scored(spark, algorithm):
     assert set(found) == {2, 3, 4, 5} and all(e == 5 and p in (0.0, 1.0) for e, p in found.values())
     if algorithm.startswith("Random"):
         assert (found[2][1], found[3][1]) == (1.0, 0.0)
+
+
+def test_any_file_can_be_relabelled(spark, tmp_path):
+    body = "\n".join(f"{i % 10}\t{int(i % 10 > 5)}\t0.5" for i in range(300))
+    files = {1: "x\ty\n1\tbad", 2: "x\tclass\tz\n" + body, 3: "A\tB\tC\n9\t0\t0.5\n0\t1\t0.5", 4: "a\tb\n1\t2"}
+    named = spark.createDataFrame([(i, f"/{i}") for i in files], "file_id bigint, path string")
+    base = write_tables(spark, {"tsv_lines": lines_df(spark, files), "tsv_files": named})
+    split = experiments.relabel_file(spark, base).collect()
+    assert {r.file_id for r in split} == {2} and 50 < len(split) < 130
+    assert all(r.prediction == float(r.features[0] > 5) and r.text == f"({r.prediction},[{r.features[0]},0.5])" for r in split)
+    found = experiments.relabel_file(spark, base, 2, "class", 3, out_dir=f"{tmp_path}/out")
+    assert {(r.file_id, r.line_no, r.text) for r in found.collect()} == {(3, 2, "(1.0,[9.0,0.5])"), (3, 3, "(0.0,[0.0,0.5])")}
+    assert {r.value for r in spark.read.text(f"{tmp_path}/out").collect()} == {r.text for r in found.collect()}
+    for train, label, test in ((1, "y", None), (2, "nope", None), (2, "x", None), (2, "class", 4)):
+        with pytest.raises(ValueError, match="can't relabel"):
+            experiments.relabel_file(spark, base, train, label, test)
