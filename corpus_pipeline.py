@@ -33,6 +33,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     once. Documents without an id can't be linked and stay.
     """
     repeated = docs.groupBy(F.col("doc_id").alias("repeated")).count().where("count > 1").select("repeated")
+    repeated = stored(repeated, "repeated-ids")  # rarely any: with a known size, the join below needn't shuffle texts
     key = F.when(F.col("repeated").isNull(), F.col("doc.doc_id")).otherwise(F.xxhash64("doc.doc_id", "doc.text"))
     rows = docs.select(F.struct("*").alias("doc")).join(repeated, F.col("doc.doc_id") == F.col("repeated"), "left")
     rows = rows.select(key.alias("key"), "doc")
