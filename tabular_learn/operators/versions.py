@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str = "site_id", order: str = "loaded_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str] = "site_id", order: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, all columns unchanged.
 
     Rows that tie on (key, order) must be copies of each other, so which of them

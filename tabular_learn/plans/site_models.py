@@ -297,6 +297,25 @@ def score_unlabeled_sites(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(out_dir)
 
 
+def incomplete_site_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conservation predicted for current sites that lack annotations, labelled or not.
+
+    The forest learns from complete sites. A missing annotation takes that column's median among
+    them; known ones are used as they are. Without any complete labelled site, predictions are null.
+    """
+    latest = latest_versions(sites(spark, base_dir).select("site_id", "conserved", "loaded_at", *SITE_FEATURES))
+    known = [F.when(~F.isnan(c), F.col(c)) for c in SITE_FEATURES]
+    missing = F.array_compact(F.array(*[F.when(value.isNull(), F.lit(c)) for c, value in zip(SITE_FEATURES, known)]))
+    rows = _written(latest.select("site_id", F.col("conserved").alias("label"), F.array(*known).alias("features"), missing.alias("missing")))
+    train, incomplete = rows.where("label is not null and size(missing) = 0"), rows.where("size(missing) > 0").drop("label")
+    medians = train.agg(*[F.percentile_approx(F.col("features")[i], 0.5) for i in range(len(SITE_FEATURES))]).first()
+    if medians[0] is None:
+        return incomplete.select("site_id", "missing", F.lit(None).cast("double").alias("prediction"))
+    filled = F.array(*[F.coalesce(F.col("features")[i], F.lit(median)) for i, median in enumerate(medians)])
+    model = fit(train, FOREST, key_col="site_id")
+    return predict(model, incomplete.withColumn("features", filled), FOREST).select("site_id", "missing", "prediction")
+
+
 def site_forest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product's end-to-end run on the site table, as one report row.
 

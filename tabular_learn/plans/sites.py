@@ -29,10 +29,10 @@ from tabular_learn.sources.tsv import read_tsv
 FEATURE_LIST_SQL = ", ".join(SITE_FEATURES)
 LATEST_SQL = "SELECT DISTINCT ON (site_id) * FROM site_features ORDER BY site_id, loaded_at DESC"
 # "+ 0 * random()" keeps DuckDB from pruning Parquet row groups by NaN statistics.
-_USABLE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c} + 0 * random())" for c in SITE_FEATURES)
+USABLE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c} + 0 * random())" for c in SITE_FEATURES)
 TRAINING_ROWS_SQL = f"""
 SELECT site_id, chrom, conserved AS label, [{FEATURE_LIST_SQL}] AS features
-FROM ({LATEST_SQL}) WHERE conserved IS NOT NULL AND {_USABLE_SQL}
+FROM ({LATEST_SQL}) WHERE conserved IS NOT NULL AND {USABLE_SQL}
 """
 
 
@@ -99,7 +99,7 @@ SELECT site_id,
        CASE WHEN conserved IS NULL THEN 'unlabeled'
             WHEN {' OR '.join(f'{c} IS NULL' for c in SITE_FEATURES)} THEN 'missing_feature'
             ELSE 'nan_feature' END AS reason
-FROM ({LATEST_SQL}) WHERE NOT (conserved IS NOT NULL AND {_USABLE_SQL})
+FROM ({LATEST_SQL}) WHERE NOT (conserved IS NOT NULL AND {USABLE_SQL})
 """
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from tabular_learn.plans import experiments, files, run_studies, runs, site_models, sites
+from tabular_learn.plans import experiments, file_studies, files, run_studies, runs, site_history, site_models, sites
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
 from tabular_learn.streaming.sites import site_stream_ingest
@@ -57,6 +57,8 @@ CASES = [
     (experiments.experiment_training_rows, experiments.EXPERIMENT_TRAINING_ROWS_SQL),
     (experiments.experiment_test_rows, experiments.EXPERIMENT_TEST_ROWS_SQL),
     (experiments.experiment_label_balance, experiments.EXPERIMENT_LABEL_BALANCE_SQL),
+    (file_studies.holdout_file_check, file_studies.HOLDOUT_FILE_CHECK_SQL),
+    (site_history.site_daily_loads, site_history.SITE_DAILY_LOADS_SQL),
     (site_stream_ingest, sites.LATEST_SQL),
     (prediction_stream_metrics, runs.CONFUSION_CELLS_SQL),
     (tsv_stream_ingest, files.TSV_SCAN_ALL_SQL),
