@@ -1,10 +1,12 @@
 """Copies per document that bring every source to its target weight, by entropy balancing.
 
 Among all ways to repeat or thin out documents that meet the token targets, entropy balancing takes
-the one closest to the corpus as it is, measured per token. Its solution gives each document an
-exponential rate whose exponent solves a convex problem with one unknown per source; Newton's method
-finds it for all sources at once. Rates are then rounded to whole copies, size class by size class,
-so that what large documents miss is made up for by smaller ones.
+the one closest to the corpus as it is. A document counts by its words plus ``STEADY_WORDS``: short
+texts hardly change a total, so they stay near one copy, and long ones of a source get nearly equal
+rates. The solution gives each document the rate ``exp(x * pull)``, where ``pull`` is the share of
+its words in what it counts, and ``x`` solves a convex problem with one unknown per source. Newton
+steps find it from sums over the source's documents. Rates are then rounded to whole copies, size
+class by size class, so that what large documents miss is made up for by smaller ones.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from tabular_learn.llm.text_columns import words
 
 MAX_COPIES = 3
 NEWTON_STEPS = 64
+STEADY_WORDS = 100
 _EXACT_SIZES = 1024
 
 
@@ -47,34 +50,70 @@ def token_targets(sources: DataFrame) -> DataFrame:
         level, known = (total - (row[0] or 0)) / row[1], row[2]
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """``exp(x)`` at the minimum of ``size * exp(x) - target * x``, by Newton steps from zero."""
-    step = lambda x, _: x - 1 + target / (size * F.exp(x))
-    x = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when(target > 0, F.least(F.round(F.exp(x), 12), F.lit(float(MAX_COPIES)))).otherwise(0.0)
+def _pull(c: Column) -> Column:
+    return F.when(c["tokens"] > 0, c["tokens"] / (c["tokens"] + STEADY_WORDS * c["n"])).otherwise(0.0)
 
 
-def _extra_by_class(classes: DataFrame) -> DataFrame:
-    """How many documents of each size class get one more copy than the whole part of the rate.
+def _rate(exponent: Column, c: Column) -> Column:
+    return F.least(F.round(F.exp(exponent * _pull(c)), 9), F.lit(float(MAX_COPIES)))
 
-    Goes from the largest class to the smallest and carries on what rounding leaves, in tokens. The
-    number of classes per source is bounded by the logarithm of the longest text.
+
+def balancing_exponent(classes: Column, target: Column) -> Column:
+    """The ``x`` at which the documents' rates, none above ``MAX_COPIES``, meet the source's ``target``.
+
+    ``classes`` lists a source's documents by size. A Newton step that leaves the range known to hold
+    the solution is replaced by the middle of that range.
+    """
+    widest = 50.0 * (STEADY_WORDS + 1)
+
+    def step(state: Column, _: Column) -> Column:
+        x = state["x"]
+
+        def add(sums: Column, c: Column) -> Column:
+            rate = F.least(F.exp(x * _pull(c)), F.lit(float(MAX_COPIES)))
+            slope = F.when(rate < MAX_COPIES, rate * c["tokens"] * _pull(c)).otherwise(0.0)
+            return F.struct((sums["taken"] + rate * c["tokens"]).alias("taken"), (sums["slope"] + slope).alias("slope"))
+
+        def move(sums: Column) -> Column:
+            low = F.when(sums["taken"] < target, x).otherwise(state["low"])
+            high = F.when(sums["taken"] < target, state["high"]).otherwise(x)
+            newton = x + F.try_divide(target - sums["taken"], sums["slope"])
+            inside = (newton >= low) & (newton <= high)
+            return F.struct(low.alias("low"), high.alias("high"), F.when(inside, newton).otherwise((low + high) / 2).alias("x"))
+
+        return F.aggregate(classes, F.struct(F.lit(0.0).alias("taken"), F.lit(0.0).alias("slope")), add, move)
+
+    start = F.struct(F.lit(-widest).alias("low"), F.lit(widest).alias("high"), F.lit(0.0).alias("x"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, step)["x"]
+
+
+def _copies_by_class(classes: Column, exponent: Column) -> Column:
+    """Each size class with its ``rate``, and the copies of its documents: all get ``whole`` ones and
+    ``extra`` of them one more.
+
+    Goes from the largest class to the smallest and carries on what rounding leaves, in tokens. To
+    make up for that, a class may give up to one copy per document more or less than its rate.
     """
-    each = F.sort_array(F.collect_list(F.struct("class", "n", "tokens")), asc=False)
 
-    def give(state: Column, c: Column) -> Column:
-        want = state["left"] + F.col("part") * c["tokens"]
-        mean = c["tokens"] / c["n"]
-        m = F.when(c["tokens"] > 0, F.greatest(F.lit(0.0), F.least(F.round(want / mean), c["n"].cast("double")))).otherwise(0.0)
-        return F.struct(
-            (want - m * F.coalesce(mean, F.lit(0.0))).alias("left"),
-            F.concat(state["given"], F.array(F.struct(c["class"].alias("class"), c["n"].alias("n"), m.cast("bigint").alias("extra")))).alias("given"),
-        )
+    def copies(state: Column, c: Column) -> Column:
+        rate = _rate(exponent, c)
+        wanted = F.round(F.try_divide(state["left"] + rate * c["tokens"], c["tokens"] / c["n"]))
+        least, most = F.ceil(c["n"] * F.greatest(rate - 1, F.lit(0.0))), F.floor(c["n"] * F.least(rate + 1, F.lit(float(MAX_COPIES))))
+        return F.when(c["tokens"] > 0, F.greatest(least, F.least(most, wanted)).cast("bigint")).otherwise(c["n"])
+
+    def settle(state: Column, c: Column) -> Column:
+        def given(n: Column) -> Column:
+            row = F.struct(
+                c["class"].alias("class"), c["n"].alias("class_n"), _rate(exponent, c).alias("rate"),
+                F.floor(n / c["n"]).alias("whole"), (n % c["n"]).alias("extra"),
+            )
+            left = state["left"] + _rate(exponent, c) * c["tokens"] - n * c["tokens"] / c["n"]
+            return F.struct(left.alias("left"), F.concat(state["given"], F.array(row)).alias("given"))
 
-    none = F.expr("cast(array() as array<struct<class:int,n:bigint,extra:bigint>>)")
-    start = F.struct(F.lit(0.0).alias("left"), none.alias("given"))
-    given = classes.groupBy("source_no", "part").agg(each.alias("each")).select("source_no", F.aggregate("each", start, give)["given"].alias("given"))
-    return given.select("source_no", F.inline("given"))
+        return F.transform(F.array(copies(state, c)), given)[0]  # works the copies out once
+
+    none = F.expr("cast(array() as array<struct<class:int,class_n:bigint,rate:double,whole:bigint,extra:bigint>>)")
+    return F.aggregate(classes, F.struct(F.lit(0.0).alias("left"), none.alias("given")), settle)["given"]
 
 
 def mixed_documents(
@@ -86,47 +125,43 @@ def mixed_documents(
     and share the corpus' total size by weight (see ``token_targets``). Returns one row per input
     row: ``doc`` (a struct of the columns in ``keep``, all by default), ``size``, ``source_size``,
     ``target``, ``rate`` and ``copies`` (0 to 3). Which documents get the odd copy depends on a hash
-    of the id, so reruns agree. Documents without a source form one source; null and wordless texts
-    have size 0 and take part with the whole part of their source's rate. An empty table gives none.
+    of the id and on the table's size, so reruns agree. Documents without a source form one source; null and wordless texts
+    have size 0 and are taken once. An empty table gives none.
     """
+    size = F.size(words(docs[text_column])).cast("bigint")
+    size_class = F.when(size <= _EXACT_SIZES, size).otherwise(_EXACT_SIZES + F.ceil(64 * F.log(size / _EXACT_SIZES)))
     rows = stored(
         docs.select(
             F.struct(*(docs[c] for c in keep or docs.columns)).alias("doc"),
             docs[source_column].alias("source"),
-            F.size(words(docs[text_column])).cast("bigint").alias("size"),
+            F.xxhash64(docs[source_column], F.lit("no")).alias("source_no"),
+            size.alias("size"),
+            size_class.cast("int").alias("class"),
             F.xxhash64(docs[id_column]).alias("draw"),
         ),
         "mix-sizes",
     )
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    sources = token_targets(cyclic_weights(sources)).withColumn("rate", balanced_rate(F.col("source_size"), F.col("target")))
-    sources = stored(
-        sources.withColumn("source_no", F.xxhash64("source", F.lit("no"))).withColumn("part", F.col("rate") - F.floor("rate")), "rates"
-    )
-    size_class = F.when(F.col("size") <= _EXACT_SIZES, F.col("size")).otherwise(
-        _EXACT_SIZES + F.ceil(64 * F.log(F.col("size") / _EXACT_SIZES))
-    )
     # a source may hold a third of all rows, and all of them may be equally long
-    spread = F.pmod(F.col("draw"), F.lit(max(64, rows.count() >> 20)))
-    known = sources.withColumnRenamed("source", "known")
-    rows = (
-        rows.join(known, F.col("source").eqNullSafe(F.col("known")))
-        .drop("known")
-        .withColumn("class", size_class.cast("int"))
-        .withColumn("bin", spread.cast("int"))
-    )
-    bins = stored(rows.groupBy("source_no", "part", "class", "bin").agg(F.count("*").alias("n"), F.sum("size").alias("tokens")), "mix-bins")
-    classes = bins.groupBy("source_no", "part", "class").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
-    extra = _extra_by_class(classes).withColumnRenamed("n", "class_n")
+    rows = rows.withColumn("bin", F.pmod("draw", F.lit(max(64, rows.count() >> 20))).cast("int"))
+    cell = [F.min("source").alias("source"), F.count("*").alias("n"), F.sum("size").alias("tokens")]
+    bins = stored(rows.groupBy("source_no", "class", "bin").agg(*cell), "mix-bins")
+    classes = bins.groupBy("source_no", "class").agg(F.min("source").alias("source"), F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
+    # the number of size classes is bounded by the logarithm of the longest text
+    each = F.sort_array(F.collect_list(F.struct("class", "n", "tokens")), asc=False).alias("classes")
+    sources = stored(classes.groupBy("source_no").agg(F.min("source").alias("source"), F.sum("tokens").alias("source_size"), each), "mix-sources")
+    solved = token_targets(cyclic_weights(sources)).withColumn("exponent", balancing_exponent(F.col("classes"), F.col("target")))
+    solved = stored(solved, "mix-exponents")
+    given = solved.select("source_no", "source_size", "target", F.inline(_copies_by_class(F.col("classes"), F.col("exponent"))))
     upto = F.sum("n").over(Window.partitionBy("source_no", "class").orderBy("bin"))
     share = lambda c: F.floor(F.col("extra") * c / F.col("class_n"))
     quota = (
         bins.withColumn("upto", upto)
-        .join(extra, ["source_no", "class"])
-        .select("source_no", "class", "bin", (share(F.col("upto")) - share(F.col("upto") - F.col("n"))).alias("quota"))
+        .join(given, ["source_no", "class"])
+        .withColumn("quota", share(F.col("upto")) - share(F.col("upto") - F.col("n")))
+        .select("source_no", "class", "bin", "source_size", "target", "rate", "whole", "quota")
     )
     nth = F.row_number().over(Window.partitionBy("source_no", "class", "bin").orderBy("draw", "size"))
-    copies = F.floor("rate") + (F.col("nth") <= F.col("quota")).cast("bigint")
+    copies = F.col("whole") + (F.col("nth") <= F.col("quota")).cast("bigint")
     return (
         rows.withColumn("nth", nth)
         .join(quota, ["source_no", "class", "bin"])

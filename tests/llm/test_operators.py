@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small, odd texts, most of them invented here."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -148,6 +149,21 @@ def test_mixing(docs, empty, rows):
     assert mixed_documents(empty).count() == 0
 
 
+def test_mixing_tilts_rates_by_what_documents_weigh(spark):
+    """Sources of many texts meet their targets, with the rates that entropy balancing gives."""
+    rng = random.Random(3)
+    made = [(i, "word " * rng.choice([0, 3, 30, 300, 3000]), source) for i, source in enumerate("aaaaabbbc" * 300)]
+    found = mixed_documents(spark.createDataFrame(made, "doc_id bigint, text string, source string")).collect()
+    for source in "abc":
+        own = [r for r in found if r.doc.source == source]
+        target, taken, total = own[0].target, sum(r.size * r.copies for r in own), own[0].source_size
+        assert total == sum(r.size for r in own) and abs(taken - target) <= 3
+        assert abs(sum(r.size * r.rate for r in own) - target) <= 1e-5 * target
+        exponents = {round(math.log(r.rate) * (r.size + 100) / r.size, 3) for r in own if r.size and r.rate < 3}
+        assert len(exponents) <= 1 and all(r.rate == 1 for r in own if not r.size)
+        assert all(abs(r.copies - r.rate) < 2 for r in own)
+
+
 def without_strings(texts):
     """Id, size, removed bytes, removed runs and digest of the rest, by counting all 200-byte strings."""
     often = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
