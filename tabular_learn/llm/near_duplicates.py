@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_learn.llm.links import components
-from tabular_learn.llm.storage import documents, stored
+from tabular_learn.llm.storage import documents, small_batches, stored
 from tabular_learn.llm.words import NOT_SPACE, hashed_words, mixed, pieces
 
 BANDS, ROWS = 32, 5  # a pair that is 80% alike meets in no band once in 300,000 times
@@ -136,7 +136,8 @@ def near_duplicates(
     ignored. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = stored(_signed(texts, width), "signatures")
+    with small_batches(docs.sparkSession):
+        signed = stored(_signed(texts, width), "signatures")
     found = signed.where("n_shingles > 0 and id is not null")
     classes = found.groupBy("d1", "d2").agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands"))
     buckets = stored(classes.select(F.col("rep").alias("id"), F.explode("bands").alias("bucket")), "bands")
@@ -145,7 +146,8 @@ def near_duplicates(
 
     links = found.join(classes.drop("bands"), ["d1", "d2"]).where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
     if not members.isEmpty():
-        sets = stored(_full_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), width), "shingle-sets")
+        with small_batches(docs.sparkSession):
+            sets = stored(_full_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), width), "shingle-sets")
         links = links.union(_links(members, sets, percent))
     groups = components(links)
     own = F.coalesce("component", "id")
