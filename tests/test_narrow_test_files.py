@@ -8,6 +8,7 @@ from tests.helpers import lines_df, write_tables
 # Each job and the values of its first column: request ids, or the lines of the test file.
 JOBS = [
     (experiments.experiment_validation, {1, 2, 3, 4, 5}),
+    (experiments.experiment_batch, {1, 2, 3, 4, 5}),
 ]
 
 
