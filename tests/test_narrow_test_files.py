@@ -9,6 +9,7 @@ from tests.helpers import lines_df, write_tables
 JOBS = [
     (experiments.experiment_validation, {1, 2, 3, 4, 5}),
     (experiments.experiment_batch, {1, 2, 3, 4, 5}),
+    (experiments.experiment_failures, {5}),
 ]
 
 
