@@ -10,6 +10,7 @@ JOBS = [
     (experiments.experiment_validation, {1, 2, 3, 4, 5}),
     (experiments.experiment_batch, {1, 2, 3, 4, 5}),
     (experiments.experiment_failures, {5}),
+    (experiments.experiment_confusion_cells, {1, 2}),
 ]
 
 
