@@ -11,6 +11,7 @@ JOBS = [
     (experiments.experiment_batch, {1, 2, 3, 4, 5}),
     (experiments.experiment_failures, {5}),
     (experiments.experiment_confusion_cells, {1, 2}),
+    (experiments.experiment_label_balance, {1, 2, 4, 5}),
 ]
 
 
