@@ -12,6 +12,7 @@ JOBS = [
     (experiments.experiment_failures, {5}),
     (experiments.experiment_confusion_cells, {1, 2}),
     (experiments.experiment_label_balance, {1, 2, 4, 5}),
+    (experiments.experiment_report, {1, 2}),
 ]
 
 
