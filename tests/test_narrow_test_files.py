@@ -3,6 +3,7 @@
 import pytest
 
 from tabular_learn.plans import experiments
+from tabular_learn.streaming.requests import experiment_request_stream
 from tests.helpers import lines_df, write_tables
 
 # Each job and the values of its first column: request ids, or the lines of the test file.
@@ -13,6 +14,7 @@ JOBS = [
     (experiments.experiment_confusion_cells, {1, 2}),
     (experiments.experiment_label_balance, {1, 2, 4, 5}),
     (experiments.experiment_report, {1, 2}),
+    (experiment_request_stream, {1, 2, 3, 4, 5}),
 ]
 
 
