@@ -15,6 +15,7 @@ JOBS = [
     (experiments.experiment_label_balance, {1, 2, 4, 5}),
     (experiments.experiment_report, {1, 2}),
     (experiment_request_stream, {1, 2, 3, 4, 5}),
+    (experiments.experiment_test_rows, {2, 4}),
 ]
 
 
