@@ -16,6 +16,7 @@ JOBS = [
     (experiments.experiment_report, {1, 2}),
     (experiment_request_stream, {1, 2, 3, 4, 5}),
     (experiments.experiment_test_rows, {2, 4}),
+    (experiments.experiment_training_rows, {1, 2, 4, 5}),
 ]
 
 
