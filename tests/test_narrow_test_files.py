@@ -17,6 +17,7 @@ JOBS = [
     (experiment_request_stream, {1, 2, 3, 4, 5}),
     (experiments.experiment_test_rows, {2, 4}),
     (experiments.experiment_training_rows, {1, 2, 4, 5}),
+    (experiments.holdout_experiment, {2}),
 ]
 
 
