@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabular_learn.plans import experiments
+from tabular_learn.plans import experiments, file_studies
 from tabular_learn.streaming.requests import experiment_request_stream
 from tests.helpers import lines_df, write_tables
 
@@ -18,6 +18,7 @@ JOBS = [
     (experiments.experiment_test_rows, {2, 4}),
     (experiments.experiment_training_rows, {1, 2, 4, 5}),
     (experiments.holdout_experiment, {2}),
+    (file_studies.holdout_file_check, {2, 4}),
 ]
 
 
