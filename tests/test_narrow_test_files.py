@@ -19,6 +19,7 @@ JOBS = [
     (experiments.experiment_training_rows, {1, 2, 4, 5}),
     (experiments.holdout_experiment, {2}),
     (file_studies.holdout_file_check, {2, 4}),
+    (experiments.relabel_test_file, set(range(2, 42))),
 ]
 
 
