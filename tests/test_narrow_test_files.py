@@ -20,6 +20,7 @@ JOBS = [
     (experiments.holdout_experiment, {2}),
     (file_studies.holdout_file_check, {2, 4}),
     (experiments.relabel_test_file, set(range(2, 42))),
+    (experiments.score_unlabeled_file, {4}),
 ]
 
 
