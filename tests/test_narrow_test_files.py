@@ -21,6 +21,7 @@ JOBS = [
     (file_studies.holdout_file_check, {2, 4}),
     (experiments.relabel_test_file, set(range(2, 42))),
     (experiments.score_unlabeled_file, {4}),
+    (experiments.split_experiment, {1}),
 ]
 
 
