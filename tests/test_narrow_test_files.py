@@ -22,6 +22,7 @@ JOBS = [
     (experiments.relabel_test_file, set(range(2, 42))),
     (experiments.score_unlabeled_file, {4}),
     (experiments.split_experiment, {1}),
+    (experiments.train_test_split_random, {1, 5}),
 ]
 
 
