@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabular_learn.sources.tables import read_table_stream
 
 
-def source(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A table read as a stream of arriving Parquet files, a few files per micro-batch."""
+def source(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of arriving Parquet files, many small ones in one micro-batch."""
     return read_table_stream(spark, base_dir, name, max_files_per_trigger)
 
 

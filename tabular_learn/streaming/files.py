@@ -11,7 +11,7 @@ from tabular_learn.streaming.common import run_available, source
 
 
 def tsv_stream_ingest(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parsed rows of every clean file, kept current while lines arrive in any order.
 

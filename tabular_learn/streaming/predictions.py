@@ -15,7 +15,7 @@ KEYS = ["run_id", "label", "prediction"]
 
 
 def prediction_stream_metrics(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Confusion cells per classification run, updated per micro-batch.
 

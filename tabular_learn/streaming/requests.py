@@ -10,7 +10,7 @@ from tabular_learn.streaming.common import run_available, source
 
 
 def experiment_request_stream(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Route each streamed request to the training queue or the rejection log.
 

@@ -17,7 +17,7 @@ from tabular_learn.streaming.common import run_available, source
 
 
 def site_stream_ingest(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the latest version of every site while deliveries stream in, in any order.
 
@@ -50,7 +50,7 @@ def saved_forest(spark: SparkSession, base_dir: str, models_dir: str) -> RandomF
 
 
 def site_scoring_stream(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep every site's predicted conservation current while site rows stream in, in any order.
 
