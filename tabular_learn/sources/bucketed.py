@@ -1,13 +1,17 @@
-"""A keyed Parquet table that keeps the newest row per key and rewrites only what a merge touches.
+"""A keyed Parquet table that keeps the newest row per key and seldom rewrites what it has.
 
-Rows lie in hash buckets of their key. A merge writes new folders for the buckets that its rows fall
-into and leaves the others where they are; then a small log entry names the current folder of every
-bucket. The log entry is the commit: without its ``_SUCCESS`` a merge never happened. Every past
+Rows lie in hash buckets of their key. A merge adds a folder of its own rows to each bucket that they
+fall into, and reading takes the newest row per key from a bucket's folders. Once ``FAN`` folders of a
+bucket have been merged equally often, they become one, so a row is rewritten only as often as the
+number of merges has digits to the base ``FAN``. Then a small log entry names the current folders of
+every bucket. The log entry is the commit: without its ``_SUCCESS`` a merge never happened. Every past
 state stays readable by its number.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from tabular_learn.operators.versions import latest_versions
 from tabular_learn.sources import fs
 from tabular_learn.sources.versioned import SnapshotTable
 
+FAN = 8
+
 
 class BucketedTable:
     """``key`` identifies a row and the greatest ``order`` wins. ``buckets`` must stay the same for a
@@ -27,36 +33,48 @@ class BucketedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def _folders(self, version: int | None = None) -> dict[int, str]:
-        """The folder of each bucket that has rows; at most one entry for each bucket."""
+    def _folders(self, version: int | None = None) -> dict[int, list[tuple[int, str]]]:
+        """The folders of each bucket that has rows, each with how often its rows were rewritten."""
         entries = self.log.read(version)
-        return {} if entries is None else {r["bucket"]: r["folder"] for r in entries.collect()}
+        found: dict[int, list[tuple[int, str]]] = {}
+        for r in [] if entries is None else sorted(entries.collect()):
+            found.setdefault(r["bucket"], []).append((r["level"] if "level" in r else 0, r["folder"]))
+        return found
 
     def _rows(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.root}/data/{folder}" for folder in folders))
+        return self.spark.read.parquet(*(f"{self.root}/data/{folder}" for folder in sorted(folders)))
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """All rows as of a merge, the last one by default; null before the first."""
-        folders = self._folders(version)
-        return self._rows(sorted(folders.values())) if folders else None
+        folders = self._folders(version).values()
+        if not folders:
+            return None
+        rows = self._rows([folder for own in folders for _, folder in own])
+        return rows if all(len(own) == 1 for own in folders) else latest_versions(rows, self.key, self.order)
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Write the newest row per key; returns the new folder of each bucket that has any."""
+        name = fs.fresh_dir(self.spark, "merge").rsplit("/", 1)[1]
+        newest = latest_versions(rows, self.key, self.order).withColumn("_bucket", self._bucket())
+        newest.write.partitionBy("_bucket").parquet(f"{self.root}/data/{name}")
+        written = [d for d in fs.list_dirs(self.spark, f"{self.root}/data/{name}") if d.startswith("_bucket=")]
+        return {int(d.removeprefix("_bucket=")): f"{name}/{d}" for d in written}
 
     def merge(self, batch: DataFrame) -> int | None:
         """Take in rows in any order, repeats and outdated ones included; returns the merge's number.
 
         Merging the same rows again changes no content. An empty batch commits nothing.
         """
-        staged = fs.fresh_dir(self.spark, "merge")
-        latest_versions(batch, self.key, self.order).withColumn("_bucket", self._bucket()).write.parquet(staged)
-        rows = self.spark.read.parquet(staged)
-        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if not touched:
+        added, level = self._write(batch), 0
+        if not added:
             return None
         folders = self._folders()
-        old = [folders[b] for b in touched if b in folders]
-        if old:
-            current = self._rows(old).withColumn("_bucket", self._bucket())
-            rows = latest_versions(current.unionByName(rows), self.key, self.order)
-        name = staged.rsplit("/", 1)[1]
-        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.root}/data/{name}")
-        folders |= {b: f"{name}/_bucket={b}" for b in touched}
-        return self.log.commit(self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1))
+        while added:
+            for b, folder in added.items():
+                folders.setdefault(b, []).append((level, folder))
+            full = [b for b in added if Counter(at for at, _ in folders[b])[level] >= FAN]
+            old = [folder for b in full for at, folder in folders[b] if at == level]
+            folders |= {b: [own for own in folders[b] if own[0] != level] for b in full}
+            added, level = self._write(self._rows(old)) if old else {}, level + 1
+        entries = [(b, at, folder) for b, own in sorted(folders.items()) for at, folder in own]
+        return self.log.commit(self.spark.createDataFrame(entries, "bucket int, level int, folder string").coalesce(1))

@@ -1,12 +1,19 @@
 """Streams, merges and fits whose work must grow with the data, not with the number of files, merges or settings."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
+
+from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.predictions import prediction_stream_metrics
+from tabular_learn.streaming.sites import site_stream_ingest
 
+T0 = dt.datetime(2026, 1, 1)
 STREAMS = [
     (prediction_stream_metrics, "predictions"),
+    (site_stream_ingest, "site_features"),
 ]
 
 
@@ -17,3 +24,15 @@ def test_small_files_share_a_micro_batch(spark, sf0001, tmp_path, job, table):
     job(spark, f"{tmp_path}/in", state_dir=f"{tmp_path}/state")
     commits = [c for c in os.listdir(f"{tmp_path}/state/checkpoint/commits") if c.isdigit()]
     assert len(commits) == 1
+
+
+def test_many_merges_seldom_rewrite_a_row(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), buckets=2)
+    n = FAN + 2
+    for i in range(n):
+        new = spark.range(i * 100, (i + 1) * 100).select(F.col("id").alias("site_id"), F.lit(T0).alias("loaded_at"), F.lit(i).alias("v"))
+        late = spark.createDataFrame([(0, T0 + dt.timedelta(days=(i * 3) % n), i)], "site_id bigint, loaded_at timestamp, v int")
+        table.merge(new.where("site_id > 0").union(late))
+    assert table.read().count() == n * 100 and table.read(3).count() == 300
+    assert table.read().where("site_id = 0").first().v == max(range(n), key=lambda i: (i * 3) % n)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/t/data").count() < 2 * n * 100
