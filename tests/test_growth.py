@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.predictions import prediction_stream_metrics
-from tabular_learn.streaming.sites import site_stream_ingest
+from tabular_learn.streaming.sites import site_scoring_stream, site_stream_ingest
 
 T0 = dt.datetime(2026, 1, 1)
 STREAMS = [
     (prediction_stream_metrics, "predictions"),
     (site_stream_ingest, "site_features"),
+    (site_scoring_stream, "site_features"),
 ]
 
 
