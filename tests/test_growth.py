@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabular_learn.sources.bucketed import FAN, BucketedTable
+from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
 from tabular_learn.streaming.sites import site_scoring_stream, site_stream_ingest
 
@@ -15,6 +16,7 @@ STREAMS = [
     (prediction_stream_metrics, "predictions"),
     (site_stream_ingest, "site_features"),
     (site_scoring_stream, "site_features"),
+    (tsv_stream_ingest, "tsv_lines"),
 ]
 
 
