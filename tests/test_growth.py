@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tabular_learn.plans import site_models
 from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
@@ -39,3 +40,16 @@ def test_many_merges_seldom_rewrite_a_row(spark, tmp_path):
     assert table.read().count() == n * 100 and table.read(3).count() == 300
     assert table.read().where("site_id = 0").first().v == max(range(n), key=lambda i: (i * 3) % n)
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/t/data").count() < 2 * n * 100
+
+
+def test_forests_of_a_grid_share_one_layout(spark, sf0001, monkeypatch):
+    owner = next(c for c in type(spark.range(1)).__mro__ if "repartition" in vars(c))
+    real, calls = owner.repartition, []
+    monkeypatch.setattr(owner, "repartition", lambda self, *a: calls.append(a) or real(self, *a))
+    split = site_models.classification_split(spark, sf0001)
+    grid = site_models.forest_param_grid(spark, sf0001, num_trees=(3, 5), max_depths=(2, 4)).collect()
+    assert len(calls) == 1
+    settings = site_models.FOREST.with_defaults(num_trees=5, max_depth=4)
+    scored = site_models.fit_and_score(split, settings)[1]
+    alone = scored.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0]
+    assert abs(next(r.test_error for r in grid if (r.num_trees, r.max_depth) == (5, 4)) - alone) < 1e-12
