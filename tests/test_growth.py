@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tabular_learn.plans import site_models
+from tabular_learn.plans import site_models, sites
 from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
@@ -42,6 +42,13 @@ def test_many_merges_seldom_rewrite_a_row(spark, tmp_path):
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/t/data").count() < 2 * n * 100
 
 
+def test_monthly_merges_write_each_row_once(spark, sf0001, tmp_path):
+    rows = sites.sites(spark, sf0001)
+    merged = sites.site_merge_upsert(spark, sf0001, table_dir=f"{tmp_path}/t")
+    assert merged.count() == rows.select("site_id").distinct().count()
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/t/data").count() <= rows.count()
+
+
 def test_forests_of_a_grid_share_one_layout(spark, sf0001, monkeypatch):
     owner = next(c for c in type(spark.range(1)).__mro__ if "repartition" in vars(c))
     real, calls = owner.repartition, []
