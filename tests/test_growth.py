@@ -60,3 +60,12 @@ def test_forests_of_a_grid_share_one_layout(spark, sf0001, monkeypatch):
     scored = site_models.fit_and_score(split, settings)[1]
     alone = scored.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0]
     assert abs(next(r.test_error for r in grid if (r.num_trees, r.max_depth) == (5, 4)) - alone) < 1e-12
+
+
+def test_learners_compared_share_one_layout(spark, sf0001, monkeypatch):
+    owner = next(c for c in type(spark.range(1)).__mro__ if "repartition" in vars(c))
+    real, calls = owner.repartition, []
+    monkeypatch.setattr(owner, "repartition", lambda self, *a: calls.append(a) or real(self, *a))
+    monkeypatch.setattr(site_models, "COMPARED", (site_models.FOREST, site_models.BOOSTED.with_defaults(max_iter=2)))
+    found = site_models.algorithm_comparison_sites(spark, sf0001).collect()
+    assert len(calls) == 1 and len(found) == 2 and all(r.error_message is None for r in found)
