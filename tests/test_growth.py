@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabular_learn.plans import site_models, sites
+from tabular_learn.operators.learners import Settings, fit
+from tabular_learn.plans import experiments, site_models, sites
 from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
@@ -69,3 +71,29 @@ def test_learners_compared_share_one_layout(spark, sf0001, monkeypatch):
     monkeypatch.setattr(site_models, "COMPARED", (site_models.FOREST, site_models.BOOSTED.with_defaults(max_iter=2)))
     found = site_models.algorithm_comparison_sites(spark, sf0001).collect()
     assert len(calls) == 1 and len(found) == 2 and all(r.error_message is None for r in found)
+
+
+def test_a_slow_experiment_holds_up_no_other():
+    last, n = Event(), 100
+    seen = []
+
+    def run(request):
+        if request == 0:
+            assert last.wait(30)  # ends only after all others
+        seen.append(request)
+        if len(seen) == n - 1:
+            last.set()
+
+    experiments._run_all(run, iter(range(n)), 2)
+    assert sorted(seen) == list(range(n)) and seen[-1] == 0
+
+
+@pytest.mark.parametrize("algorithm, trees", [
+    ("Random Forest for Classification", 7), ("Random Forest for Regression", 7),
+    ("Gradient Boosted Trees for Classification", 2), ("Gradient Boosted Trees for Regression", 2),
+])
+def test_a_fit_makes_no_object_per_tree(spark, algorithm, trees):
+    rows = spark.range(60).select("id", (F.col("id") % 2).cast("double").alias("label"), F.array(F.col("id").cast("double")).alias("features"))
+    model = fit(rows, Settings(algorithm, num_trees=7, max_iter=2), key_col="id")
+    assert "trees" not in vars(model)
+    assert len(model.trees) == model.getNumTrees == trees
