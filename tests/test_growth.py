@@ -13,6 +13,7 @@ from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
 from tabular_learn.streaming.sites import site_scoring_stream, site_stream_ingest
+from tests.helpers import lines_df
 
 T0 = dt.datetime(2026, 1, 1)
 STREAMS = [
@@ -97,3 +98,24 @@ def test_a_fit_makes_no_object_per_tree(spark, algorithm, trees):
     model = fit(rows, Settings(algorithm, num_trees=7, max_iter=2), key_col="id")
     assert "trees" not in vars(model)
     assert len(model.trees) == model.getNumTrees == trees
+
+
+def test_results_of_many_experiments_are_written_together(spark, tmp_path, monkeypatch):
+    n, base, state = 4, str(tmp_path / "in"), str(tmp_path / "state")
+    lines_df(spark, {1: "a\ty\n" + "\n".join(f"{i % 7}\t{i % 2}" for i in range(60))}).write.parquet(f"{base}/tsv_lines.parquet")
+    spark.createDataFrame([(1, "/x/1.tsv")], "file_id bigint, path string").write.parquet(f"{base}/tsv_files.parquet")
+    algorithms = ["Random Forest for Classification", "Linear model for Regression"]
+    spark.createDataFrame(
+        [(i, 1, None, "y", algorithms[i % 2], [], None) for i in range(n)],
+        "experiment_id bigint, train_file_id bigint, test_file_id bigint, label_name string, algorithm string, "
+        "params array<struct<name string, value string>>, test_labeled boolean",
+    ).write.parquet(f"{base}/experiments.parquet")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(experiments, "_record", lambda *a: 1 / 0)
+        rows = experiments.experiment_batch(spark, base, state).collect()
+        assert len(rows) == n and all(r.n_test and r.test_error is None and r.mse is None for r in rows)
+    monkeypatch.setattr(experiments, "fit", None)  # what was scored before the stop isn't trained again
+    rows = experiments.experiment_batch(spark, base, state).collect()
+    assert sorted((r.experiment_id, r.test_error is None, r.mse is None) for r in rows) == [(i, i % 2 == 1, i % 2 == 0) for i in range(n)]
+    assert len(os.listdir(f"{state}/results")) == 1
