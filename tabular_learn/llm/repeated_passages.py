op8_repeated_passages: hash and search texts with fewer array passes

Symptom: finding repeated passages took 998 CPU seconds per GB of text, 803 of them in Python.
Evidence: at 0.51 GB three steps took most of the task time: hashing all 64-byte strings, done in two scans (126 s and 114 s), and the suffix search (181 s), which went over the whole block again for each of 200 prefix lengths.
Fix: hashes are mixed once instead of at every doubling; the search carries the ends of its intervals along, in 32-bit arrays; a stretch that is alone is searched only if its anchor recurs in it.
Effect: at 0.6 GB of input CPU 1197 -> 859 s, shuffle 2.61 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.49 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 16930 -> 6616 s, shuffle 38.85 -> 38.90 GB, spill 0.00 -> 0.00 GB, read 66.57 -> 66.49 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 0.6 GB of input CPU 567 -> 478 s, shuffle 0.81 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -45,25 +45,28 @@ def _least(values: np.ndarray, window: int) -> np.ndarray:
 
 
 def _gram_hashes(data: np.ndarray, gram: int, seed: np.uint64 = _ODD) -> np.ndarray:
-    """Hashes of all ``gram``-byte strings, joined from those of 1, 2, 4, .. bytes."""
-    power, width, have, total = mixed(data.astype(np.uint64) + seed), 1, 0, None
-    while True:
+    """Hashes of all ``gram``-byte strings, joined from those of 1, 2, 4, .. bytes.
+
+    Each width has a factor of its own, so the place of every byte counts.
+    """
+    factors = mixed(np.arange(256, 256 + gram.bit_length(), dtype=np.uint64) + seed) | np.uint64(3)
+    power, width, have, total = mixed(np.arange(256, dtype=np.uint64) + seed)[data], 1, 0, None
+    for factor in factors:
         if gram & width:
-            total = power if total is None else total[: len(power) - have] * _ODD + power[have:]
+            total = power if total is None else total[: len(power) - have] * factor + power[have:]
             have += width
-        if have == gram:
-            return mixed(total)
-        power = mixed(power[:-width] * _ODD + power[width:])
-        width *= 2
+        if have < gram:
+            power = power[:-width] * factor + power[width:]
+            width *= 2
+    return mixed(total)
 
 
 def _close_pairs(grams: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Anchors that occur twice so close together that a stretch may repeat itself."""
-    window = len(grams) - len(anchor) + 1
-    edge = np.zeros(window - 1, dtype=np.uint64)
-    used = np.flatnonzero(~_least(~np.concatenate([edge, anchor, edge]), window) == grams)
-    value = grams[used]
-    return value[1:][(value[1:] == value[:-1]) & (np.diff(used) <= window)]
+    """Places of anchors that the next string has too, though it starts behind them.
+
+    They occur twice. A stretch that repeats itself has one before its last start.
+    """
+    return np.flatnonzero((grams[: len(anchor) - 1] == anchor[:-1]) & (anchor[1:] == anchor[:-1]))
 
 
 def _stretches(
@@ -75,15 +78,16 @@ def _stretches(
         return empty.astype(np.uint64), empty, empty, empty
     if anchor is None:
         anchor = _least(_gram_hashes(data, gram), length - gram + 1)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(anchor)]
-    whole = np.arange(len(anchor)) + length <= bounds[1:][text]
     new = np.ones(len(anchor), dtype=bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])
+    new[1:] = anchor[1:] != anchor[:-1]
+    edges = np.append(bounds[:-1], np.maximum(bounds[1:] - length + 1, bounds[:-1]))  # strings run over a text's end from here
+    new[edges[edges < len(anchor)]] = True
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(anchor)) - 1
-    keep = whole[first]
-    first, last = first[keep], last[keep]
-    return anchor[first], text[first], first, last
+    text = np.searchsorted(bounds, first, side="right") - 1
+    keep = first + length <= bounds[text + 1]
+    text, first, last = text[keep], first[keep], last[keep]
+    return anchor[first], text, first, last
 
 
 def _sieve(texts: DataFrame, length: int) -> np.ndarray:
@@ -95,7 +99,7 @@ def _sieve(texts: DataFrame, length: int) -> np.ndarray:
                 data, bounds = text_buffer(piece.column(0))
                 grams = _gram_hashes(data, GRAM)
                 anchor = _least(grams, length - GRAM + 1)
-                own = _close_pairs(grams, anchor)
+                own = anchor[_close_pairs(grams, anchor)]
                 anchor, n = np.unique(np.append(_stretches(data, bounds, length, GRAM, anchor)[0], own), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
@@ -123,7 +127,7 @@ def _marked(marks: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 
 
 def _candidates(texts: DataFrame, length: int) -> DataFrame:
-    """The stretches that pass the sieve: anchor, bytes, text key and place in the text."""
+    """The stretches that pass the sieve: anchor, bytes, whether they may repeat themselves, text key and place."""
     sieve = texts.sparkSession.sparkContext.broadcast(_sieve(texts, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,40 +135,46 @@ def _candidates(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch, "text", _PIECE):
                 data, bounds = text_buffer(piece.column("text"))
-                anchor, text, first, last = _stretches(data, bounds, length, GRAM)
+                grams = _gram_hashes(data, GRAM)
+                anchor = _least(grams, length - GRAM + 1)
+                close = _close_pairs(grams, anchor)
+                anchor, text, first, last = _stretches(data, bounds, length, GRAM, anchor)
                 some = _marked(marks, anchor)
+                again = np.searchsorted(close, last[some]) > np.searchsorted(close, first[some])
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchor[some].view(np.int64)),
                         pa.array([raw[a : b + length] for a, b in zip(first[some], last[some])], pa.binary()),
+                        pa.array(again),
                         piece.column("k1").take(pa.array(text[some])),
                         piece.column("k2").take(pa.array(text[some])),
                         pa.array(first[some] - bounds[text[some]]),
                     ],
-                    ["anchor", "bytes", "k1", "k2", "start"],
+                    ["anchor", "bytes", "again", "k1", "k2", "start"],
                 )
 
-    return texts.mapInArrow(cut, "anchor bigint, bytes binary, k1 bigint, k2 bigint, start bigint")
+    return texts.mapInArrow(cut, "anchor bigint, bytes binary, again boolean, k1 bigint, k2 bigint, start bigint")
 
 
 def _suffix_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes of ``text``, read as a ring, by their first ``length`` symbols at least."""
-    n = len(text)
-    padded = np.append(text, np.resize(text, 4)).astype(np.uint64)
-    key = padded[:n] << np.uint64(48) | padded[1 : n + 1] << np.uint64(32) | padded[2 : n + 2] << np.uint64(16) | padded[3 : n + 3]
-    order = np.argsort(key)
-    rank = np.zeros(n, dtype=np.int64)  # place of the first suffix with the same known prefix
+    """Suffixes of ``text``, read as a ring, by their first ``length`` symbols (0 to 511) at least."""
+    n, known = len(text), 7  # symbols of 9 bits that fit into a key
+    padded = np.append(text, np.resize(text, known)).astype(np.uint64)
+    key = padded[:n]
+    for k in range(1, known):
+        key = key << np.uint64(9) | padded[k : n + k]
+    order = np.argsort(key).astype(np.int32)
+    rank = np.zeros(n, dtype=np.int32)  # place of the first suffix with the same known prefix
     new = np.ones(n, dtype=bool)
     new[1:] = key[order][1:] != key[order][:-1]
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    known = 4
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n, dtype=np.int32), 0))
     while known < length:
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
         if not len(tied):
             break
         own = order[tied]
-        key = rank[own].astype(np.uint64) << np.uint64(32) | rank[(own + known) % n].astype(np.uint64)
+        key = rank[own].astype(np.uint64) << np.uint64(32) | rank.take(own + known, mode="wrap").astype(np.uint64)
         by = np.argsort(key)
         order[tied], key = own[by], key[by]
         new[tied[1:]] = key[1:] != key[:-1]
@@ -177,34 +187,37 @@ def _suffix_order(text: np.ndarray, length: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order, and for each suffix the prefix it shares with the one before, up to ``length``.
 
-    Where suffix ``i`` departs from the one before after ``v`` symbols, the first suffixes from ``i`` on
-    that follow a given symbol depart from theirs after ``v + 1``, unless they did so sooner.
+    Where suffix ``i`` departs from the one before after ``v`` symbols, an interval of suffixes that share
+    ``v + 1`` begins. Those in it that follow a given symbol are an interval too once that symbol is put in
+    front. Its first suffix departs from the one before after ``v + 1`` symbols, unless it did so sooner.
     """
     n = len(text)
     order = _suffix_order(text, length)
     before = text[order - 1]  # the transform
     back = np.argsort(before, kind="stable")
-    ahead = np.empty(n, dtype=np.int64)  # place of a suffix once the symbol before it is put in front
-    ahead[back] = np.arange(n)
-    same = np.full(n, -1, dtype=np.int64)  # the last earlier place with the same symbol
+    ahead = np.empty(n, dtype=np.int32)  # place of a suffix once the symbol before it is put in front
+    ahead[back] = np.arange(n, dtype=np.int32)
     again = before[back[1:]] == before[back[:-1]]
-    same[back[1:][again]] = back[:-1][again]
-    shared = np.full(n + 1, length, dtype=np.int64)
-    shared[n] = 0
+    earlier, later = back[:-1][again], back[1:][again]
+    last_same, next_same = np.full(n, -1, dtype=np.int32), np.full(n, n, dtype=np.int32)  # places with the same symbol
+    last_same[later], next_same[earlier] = earlier, later
+    shared = np.full(n, length, dtype=np.int32)
     front = text[order]
-    new = np.flatnonzero(np.append(True, front[1:] != front[:-1]))
-    shared[new] = 0
+    begin = np.flatnonzero(np.append(True, front[1:] != front[:-1]))
+    end = np.append(begin[1:], n)
+    shared[begin] = 0
     for value in range(1, length):
-        cuts = np.flatnonzero(shared < length)
-        size = cuts[np.searchsorted(cuts, new) + 1] - new
-        begin = np.repeat(new, size)
-        place = np.arange(len(begin)) - np.repeat(np.cumsum(size) - size, size) + begin
-        to = ahead[place[same[place] < begin]]
-        new = np.sort(to[shared[to] == length])
-        if not len(new):
+        size = end - begin
+        place = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        # the intervals don't overlap, so sorting pairs their first and last places
+        first = np.sort(ahead[place[last_same[place] < np.repeat(begin, size)]])
+        last = np.sort(ahead[place[next_same[place] >= np.repeat(end, size)]])
+        new = shared[first] == length
+        begin, end = first[new], last[new] + 1
+        if not len(begin):
             break
-        shared[new] = value
-    return order, shared[:n]
+        shared[begin] = value
+    return order, shared
 
 
 def _repeats(stretches: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -293,11 +306,11 @@ def repeated_passages(docs: DataFrame, length: int = 200, text_column: str = "te
     texts = docs.select(F.col(text_column).alias("text"), *text_keys(F.col(text_column))).where(F.octet_length("text") >= length)
     seg = F.xxhash64("anchor", "bytes").alias("seg")
     found = stored(_candidates(texts, length), "stretches")
-    distinct = found.groupBy("anchor", "bytes").agg(F.count("*").alias("n"))
-    distinct = stored(distinct.select("anchor", "bytes", "n", seg), "distinct-stretches")
+    distinct = found.groupBy("anchor", "bytes", "again").agg(F.count("*").alias("n"))  # the bytes decide on again
+    distinct = stored(distinct.select("anchor", "bytes", "again", "n", seg), "distinct-stretches")
     by_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum(F.octet_length("bytes")).alias("size"))
-    # a stretch that is alone may still repeat itself; one that occurs twice as it is needs no search
-    shared = distinct.join(by_anchor, "anchor").where("forms > 1 or n = 1")
+    # a stretch that is alone can only repeat itself; one that occurs twice as it is needs no search
+    shared = distinct.join(by_anchor, "anchor").where("forms > 1 or (n = 1 and again)")
     frequent = stored(shared.where(F.col("size") > HOT_BYTES).select("bytes", "seg"), "frequent-stretches")
     apart = _compare(shared.where(F.col("size") <= HOT_BYTES), length)
     if not frequent.isEmpty():

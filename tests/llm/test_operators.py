@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +210,36 @@ def test_line_repeated_in_one_text(spark):
     assert {tuple(r) for r in found} == without_strings([(i, t.encode()) for i, t in texts])
 
 
+def test_only_stretches_that_may_repeat_are_searched(spark, monkeypatch):
+    """However many anchors the sieve lets pass, texts without a repeat don't reach the search."""
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    texts = [(i, letters(700)) for i in range(40)] + [(40, (letters(120) + "\n") * 5), (41, None), (42, "")]
+    compare, searched = repeated_passages._compare, []
+
+    def counted(stretches, length):
+        searched.append({bytes(r[0]) for r in stretches.select("bytes").collect()})
+        return compare(stretches, length)
+
+    monkeypatch.setattr(repeated_passages, "_marked", lambda marks, anchor: np.arange(len(anchor)))
+    monkeypatch.setattr(repeated_passages, "_compare", counted)
+    found = without_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).withColumn("rest", F.sha2("rest", 256)).collect()
+    assert {tuple(r) for r in found} == without_strings([(i, (t or "").encode()) for i, t in texts])
+    assert searched[0] and all(s in texts[40][1].encode() for s in searched[0])
+
+
+@pytest.mark.parametrize("symbols", [1, 2, 5, 256])
+def test_common_prefixes(symbols):
+    rng = np.random.default_rng(symbols)
+    for size, length in ((1, 5), (3, 8), (90, 1), (90, 20), (400, 60)):
+        text = np.append(rng.integers(1, symbols + 1, size), 0).astype(np.uint16)
+        ring = [tuple(np.roll(text, -k)[:length]) for k in range(len(text))]
+        order, shared = repeated_passages.common_prefixes(text, length)
+        assert sorted(order) == list(range(len(text))) and [ring[k] for k in order] == sorted(ring)
+        for i, (a, b) in enumerate(zip(order, order[1:]), 1):
+            assert shared[i] == next((k for k, (x, y) in enumerate(zip(ring[a], ring[b])) if x != y), length)
+
+
 def test_token_counts(docs, empty, rows):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
