site_feature_profile: count distinct values apart from the other aggregates

Symptom: the profile shuffled 263 MB for 80 MB of site rows.
Evidence: 170 MB of that were the 5 million distinct values, each sent with its column's name and the buffers of seven other aggregates.
Fix: distinct values are counted in an aggregate of their own, over column positions in place of names.
Effect: at 1 GB of input CPU 418 -> 289 s, shuffle 2.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 1424 -> 1092 s, shuffle 14.87 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 705 -> 504 MB; with hot keys, at 1 GB of input CPU 452 -> 363 s, shuffle 2.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -182,13 +182,12 @@ FROM x GROUP BY "column"
 def site_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage, NaN, range, mean, spread and distinct count of each numeric column."""
     latest = latest_versions(sites(spark, base_dir).select("site_id", "loaded_at", *SITE_NUMERIC))
-    long = latest.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in SITE_NUMERIC])
-        ).alias("kv")
-    ).select("kv.column", "kv.v")
+    # A column goes by its position: its name would travel with every value.
+    long = latest.select(F.posexplode(F.array(*SITE_NUMERIC)).alias("i", "v"))
     ok = F.when(F.col("v").isNotNull() & ~F.isnan("v"), F.col("v"))
-    return long.groupBy("column").agg(
+    # Counted apart: beside the other aggregates, every distinct value would travel with their buffers.
+    distinct = long.groupBy("i").agg(F.count_distinct(ok).alias("n_distinct"))
+    profile = long.groupBy("i").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("v").isNull()).alias("n_null"),
         F.count_if(F.isnan("v")).alias("n_nan"),
@@ -196,8 +195,9 @@ def site_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(ok).alias("max"),
         F.avg(ok).alias("mean"),
         F.stddev_samp(ok).alias("stddev"),
-        F.count_distinct(ok).alias("n_distinct"),
-    )
+    ).join(distinct, "i")
+    name = F.element_at(F.array(*[F.lit(c) for c in SITE_NUMERIC]), F.col("i") + 1)
+    return profile.select(name.alias("column"), *profile.columns[1:])
 
 
 CLASS_BALANCE_BY_CHROM_SQL = f"""

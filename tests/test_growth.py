@@ -7,13 +7,14 @@ from threading import Event
 import pytest
 from pyspark.sql import functions as F
 
+from tabular_learn.operators.features import SITE_NUMERIC
 from tabular_learn.operators.learners import Settings, fit
 from tabular_learn.plans import experiments, site_models, sites
 from tabular_learn.sources.bucketed import FAN, BucketedTable
 from tabular_learn.streaming.files import tsv_stream_ingest
 from tabular_learn.streaming.predictions import prediction_stream_metrics
 from tabular_learn.streaming.sites import site_scoring_stream, site_stream_ingest
-from tests.helpers import lines_df
+from tests.helpers import lines_df, write_tables
 
 T0 = dt.datetime(2026, 1, 1)
 STREAMS = [
@@ -52,6 +53,19 @@ def test_monthly_merges_write_each_row_once(spark, sf0001, tmp_path):
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/t/data").count() <= rows.count()
 
 
+def test_profile_deals_out_values_apart_from_other_aggregates(spark):
+    depths = [None, float("nan"), 0.0, -0.0, float("inf"), 2.0, 2.0]
+    rows = [(i, T0, d) for i, d in enumerate(depths)] + [(6, T0, 2.0), (5, T0 - dt.timedelta(days=1), 9.0)]
+    others = [F.lit(None).cast("double").alias(c) for c in SITE_NUMERIC if c != "depth"]
+    table = spark.createDataFrame(rows, "site_id bigint, loaded_at timestamp, depth double").select("*", *others)
+    profile = sites.site_feature_profile(spark, write_tables(spark, {"site_features": table}))
+    found = {r["column"]: (r.n, r.n_null, r.n_nan, r.min, r.max, r.n_distinct) for r in profile.collect()}
+    assert found == {c: (7, 7, 0, None, None, 0) for c in SITE_NUMERIC} | {"depth": (7, 1, 1, 0.0, float("inf"), 3)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("count(distinct " in step and "stddev_samp(" in step for step in plan)
+    assert sites.site_feature_profile(spark, write_tables(spark, {"site_features": table.limit(0)})).isEmpty()
+
+
 def test_forests_of_a_grid_share_one_layout(spark, sf0001, monkeypatch):
     owner = next(c for c in type(spark.range(1)).__mro__ if "repartition" in vars(c))
     real, calls = owner.repartition, []
